@@ -18,9 +18,15 @@ from pyspark.sql import functions as F
 _FIRST = "_first"
 
 
+def nulls_last(c: Column) -> list[Column]:
+    """Order fields that sort ``c`` ascending with NULLs after every value."""
+    return [c.isNull(), c]
+
+
 def bronze_arrival_order() -> list[Column]:
-    """Arrival order of bronze rows: ingestion time, landing file, line id."""
-    return [F.col("_ingested_at"), F.col("_source_file"), F.col("id").try_cast("long")]
+    """Arrival order of bronze rows: ingestion time, landing file, then the
+    row's position ``id`` as an integer (rows without a position last)."""
+    return [F.col("_ingested_at"), F.col("_source_file"), *nulls_last(F.col("id").try_cast("long"))]
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 
 from clickvault.functions.masks import USER_COLUMNS, mask_users
 from clickvault.functions.parse import type_events
-from clickvault.operators.dedup import dedup_first_arrival
+from clickvault.operators.dedup import bronze_arrival_order, keep_first
 from clickvault.operators.quality import SILVER_RULES, expect_or_drop
 
 USER_ATTRIBUTES = [c for c in USER_COLUMNS if c != "user_id"]
+# Lineage columns some bronze tables carry for ordering; not part of silver.
+LINEAGE_COLUMNS = ("_file_modified_at", "_line_no")
 
 
 def masked_dimension(users: DataFrame) -> DataFrame:
@@ -46,19 +48,25 @@ def enrich(events: DataFrame, users: DataFrame) -> DataFrame:
 
 def silver_columns(bronze_columns: list[str]) -> list[str]:
     """Output column order: event_id, other bronze columns, user attributes."""
-    rest = [c for c in bronze_columns if c != "event_id"]
+    rest = [c for c in bronze_columns if c != "event_id" and c not in LINEAGE_COLUMNS]
     return ["event_id", *rest, *USER_ATTRIBUTES]
 
 
-def silver_candidates(bronze: DataFrame, users: DataFrame) -> DataFrame:
-    """Deduplicated, enriched and typed rows: what the silver rules judge."""
-    deduped = dedup_first_arrival(bronze, ["event_id"])
+def silver_candidates(bronze: DataFrame, users: DataFrame, order: list[Column] | None = None) -> DataFrame:
+    """Deduplicated, enriched and typed rows: what the silver rules judge.
+
+    ``order`` is the arrival order that decides which copy of an event is
+    first; by default ingestion time, landing file, then position ``id``.
+    """
+    deduped = keep_first(bronze, ["event_id"], order if order is not None else bronze_arrival_order())
     typed = type_events(enrich(deduped, users))
     return typed.select(*silver_columns(bronze.columns))
 
 
-def silver_batch(bronze: DataFrame, users: DataFrame, clock: Column | None = None) -> DataFrame:
+def silver_batch(
+    bronze: DataFrame, users: DataFrame, clock: Column | None = None, order: list[Column] | None = None
+) -> DataFrame:
     """The silver table as a batch: candidates that pass every rule, stamped."""
-    kept = expect_or_drop(silver_candidates(bronze, users), SILVER_RULES)
+    kept = expect_or_drop(silver_candidates(bronze, users, order), SILVER_RULES)
     stamp = clock if clock is not None else F.current_timestamp()
     return kept.withColumn("processing_timestamp", stamp)
