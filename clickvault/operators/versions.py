@@ -238,3 +238,49 @@ def attach_version_as_of(
         joined = events.withColumn("_day", utc_date(ts)).join(days, ["_day"], "left")
         joined = joined.filter(F.col("version").isNull() | in_step).drop("_day")
     return joined.drop("valid_from", "valid_to").withColumnRenamed("version", "snapshot_version")
+
+
+def apply_changes_in_place(spark, target_path: str, changes: DataFrame) -> None:
+    """Merge a change feed into the table at ``target_path``.
+
+    The merged rows are written to a staging folder and swapped into place,
+    so readers see the old or the new table, never a partial one.  Applying
+    the same changes again leaves the table as it is.
+    """
+    import uuid
+
+    from clickvault.session import FileSystem
+
+    fs = FileSystem(spark)
+    run = uuid.uuid4().hex
+    staging = f"{target_path.rstrip('/')}.merge-{run}"
+    apply_changes(spark.read.parquet(target_path), changes).write.parquet(staging)
+    fs.rename(target_path, f"{target_path.rstrip('/')}.replaced-{run}")
+    fs.rename(staging, target_path)
+
+
+def append_snapshot(
+    spark, users: DataFrame, snapshots_path: str, commits_path: str, table_name: str = "dim_users"
+) -> int:
+    """Record ``users`` as the next version of the snapshot history; returns the version.
+
+    The next version is one more than the newest version of ``table_name`` in
+    the commit log.  Rows are appended as a new ``version`` partition (earlier
+    versions are untouched) and a WRITE commit with the row count is appended
+    to the log.
+    """
+    commits = spark.read.parquet(commits_path)
+    latest = versions_of(commits, table_name).agg(F.max("version").alias("v")).first()["v"]
+    version = 0 if latest is None else int(latest) + 1
+    rows = users.select(F.lit(version).cast("long").alias("version"), *USER_COLUMNS)
+    rows.write.mode("append").partitionBy("version").parquet(snapshots_path)
+    written = spark.read.parquet(snapshots_path).filter(F.col("version") == version).count()
+    entry = spark.range(1).select(
+        F.lit(table_name).alias("table_name"),
+        F.lit(version).cast("long").alias("version"),
+        F.current_timestamp().alias("committed_at"),
+        F.lit("WRITE").alias("operation"),
+        F.lit(written).cast("long").alias("num_rows"),
+    )
+    entry.write.mode("append").parquet(commits_path)
+    return version

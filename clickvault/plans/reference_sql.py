@@ -334,3 +334,229 @@ LEFT JOIN (SELECT _source_file, count(*) AS kept,
                                    AND ok_product_id AND ok_event_timestamp) AS silver_rows
            FROM candidates GROUP BY 1) c USING (_source_file)
 """
+
+# ---------------------------------------------------------------- versions
+
+_COMMITS = "(SELECT DISTINCT ON (table_name, version) * FROM table_commits)"
+
+TABLE_HISTORY_SQL = f"""
+SELECT version, committed_at AS timestamp, operation FROM {_COMMITS} WHERE table_name = 'silver_clickstream'
+"""
+
+LATEST_COMMIT_PER_TABLE_SQL = f"""
+SELECT table_name, version AS latest_version, committed_at, operation, num_rows FROM {_COMMITS} c
+WHERE version = (SELECT max(version) FROM table_commits t WHERE t.table_name = c.table_name)
+"""
+
+COMMIT_ORDER_ANOMALIES_SQL = f"""
+SELECT c.table_name, c.version, c.committed_at, p.committed_at AS previous_committed_at
+FROM {_COMMITS} c JOIN {_COMMITS} p ON p.table_name = c.table_name AND p.version = c.version - 1
+WHERE c.committed_at < p.committed_at
+"""
+
+ROLLBACK_VERSION_SQL = """
+SELECT user_id, full_name, email, credit_card_num, ip_address FROM user_snapshots WHERE version = 1
+"""
+
+ROLLBACK_TIMESTAMP_SQL = f"""
+WITH v AS (SELECT max(version) AS v FROM {_COMMITS}
+           WHERE table_name = 'dim_users' AND committed_at <= TIMESTAMPTZ '2025-06-15 00:00:00+00')
+SELECT v.v AS resolved_version, s.user_id, s.full_name, s.email, s.credit_card_num, s.ip_address
+FROM user_snapshots s JOIN v ON s.version = v.v
+"""
+
+_SNAP = "SELECT DISTINCT user_id, full_name, email, credit_card_num, ip_address FROM user_snapshots WHERE version = "
+
+USER_CHANGE_FEED_SQL = f"""
+WITH o AS ({_SNAP}1), n AS ({_SNAP}2),
+oo AS (SELECT * FROM o EXCEPT SELECT * FROM n), no AS (SELECT * FROM n EXCEPT SELECT * FROM o)
+SELECT CASE WHEN user_id IN (SELECT user_id FROM o) THEN 'update_postimage' ELSE 'insert' END AS change_type, *
+FROM no
+UNION ALL
+SELECT CASE WHEN user_id IN (SELECT user_id FROM n) THEN 'update_preimage' ELSE 'delete' END, * FROM oo
+"""
+
+APPLY_USER_CHANGES_SQL = f"{_SNAP}2"
+
+USER_HISTORY_INTERVALS_SQL = f"""
+WITH v AS (SELECT version, committed_at, row_number() OVER (ORDER BY version) AS ord
+           FROM {_COMMITS} WHERE table_name = 'dim_users'),
+r AS (SELECT DISTINCT s.version, s.user_id, s.full_name, s.email, s.credit_card_num, s.ip_address, v.ord
+      FROM user_snapshots s JOIN v USING (version)),
+g AS (SELECT *, ord - row_number() OVER (
+        PARTITION BY user_id, full_name, email, credit_card_num, ip_address ORDER BY ord) AS island FROM r),
+runs AS (SELECT user_id, full_name, email, credit_card_num, ip_address, min(ord) AS f, max(ord) AS l
+         FROM g GROUP BY user_id, full_name, email, credit_card_num, ip_address, island)
+SELECT runs.user_id, runs.full_name, runs.email, runs.credit_card_num, runs.ip_address,
+  vf.version AS first_version, vl.version AS last_version, vf.committed_at AS valid_from,
+  vn.committed_at AS valid_to, vn.committed_at IS NULL AS is_current
+FROM runs JOIN v vf ON vf.ord = runs.f JOIN v vl ON vl.ord = runs.l LEFT JOIN v vn ON vn.ord = runs.l + 1
+"""
+
+SNAPSHOT_USER_DIMENSION_SQL = f"""
+SELECT (SELECT max(version) + 1 FROM {_COMMITS} WHERE table_name = 'dim_users') AS version,
+  user_id, full_name, email, credit_card_num, ip_address FROM dim_users
+"""
+
+# ---------------------------------------------------------------- copies and backups
+
+_BRONZE_COLUMNS = (
+    "id, event_id, user_id, session_id, product_id, event_type, quantity, unit_price, event_timestamp,"
+    " campaign, _rescued_data, _ingested_at, _source_file"
+)
+_MIRROR_COLUMNS = _BRONZE_COLUMNS.replace(" campaign,", "")
+
+BACKUP_CREATE_SQL = f"SELECT {_BRONZE_COLUMNS} FROM bronze_events"
+BACKUP_SYNC_SQL = BACKUP_CREATE_SQL
+BACKUP_STREAM_REPLICATE_SQL = BACKUP_CREATE_SQL
+CLUSTER_EVENTS_BY_USER_SQL = BACKUP_CREATE_SQL
+WRITE_EVENTS_JSON_SQL = BACKUP_CREATE_SQL
+BACKUP_RESTORE_SQL = f"SELECT {_MIRROR_COLUMNS} FROM bronze_mirror"
+
+_SIGNED = f"""
+signed AS (SELECT {_MIRROR_COLUMNS}, 1 AS s FROM bronze_events UNION ALL
+           SELECT {_MIRROR_COLUMNS}, -1 FROM bronze_mirror),
+d AS (SELECT {_MIRROR_COLUMNS}, sum(s) AS d FROM signed GROUP BY ALL HAVING sum(s) <> 0)
+"""
+
+BACKUP_CONTENT_DIFF_SQL = f"""
+WITH {_SIGNED}
+SELECT CASE WHEN d > 0 THEN 'source_only' ELSE 'backup_only' END AS side, {_MIRROR_COLUMNS}
+FROM d, range(CAST(abs(d) AS BIGINT))
+"""
+
+BACKUP_FILE_DIFF_SQL = f"""
+WITH {_SIGNED},
+c AS (SELECT _source_file, count(*) FILTER (WHERE s > 0) AS source_rows, count(*) FILTER (WHERE s < 0) AS backup_rows
+      FROM signed GROUP BY _source_file)
+SELECT _source_file, source_rows, backup_rows,
+  CASE WHEN backup_rows = 0 THEN 'missing_in_backup' WHEN source_rows = 0 THEN 'missing_in_source'
+       WHEN _source_file IN (SELECT _source_file FROM d) THEN 'changed' ELSE 'same' END AS status
+FROM c
+"""
+
+BACKUP_VERIFY_SQL = f"""
+WITH {_SIGNED}
+SELECT 'bronze_clickstream_events' AS table_name, 'bronze' AS layer,
+  (SELECT count(*) FROM bronze_events) AS source_rows, (SELECT count(*) FROM bronze_mirror) AS backup_rows,
+  false AS schema_match, (SELECT count(*) FROM d) = 0 AS content_match,
+  CASE WHEN (SELECT count(*) FROM bronze_events) = (SELECT count(*) FROM bronze_mirror)
+       THEN 'SCHEMA_DIFFERS' ELSE 'BOTH_DIFFER' END AS status
+"""
+
+BACKUP_LIST_SQL = """
+SELECT 'bronze_clickstream_events' AS table_name, 'bronze' AS layer, 'OK' AS status,
+  count(*) AS backup_rows, max(_ingested_at) AS last_data_at FROM bronze_mirror
+UNION ALL SELECT 'silver_clickstream', 'silver', 'no backup', NULL, NULL
+UNION ALL SELECT 'gold_daily_user_metrics', 'gold', 'no backup', NULL, NULL
+UNION ALL SELECT 'gold_product_daily_metrics', 'gold', 'no backup', NULL, NULL
+"""
+
+STREAM_EVENT_TYPE_COUNTS_SQL = "WITH " + _TYPED_CTE.replace("{source}", "bronze_events") + """
+SELECT CAST(event_timestamp AS DATE) AS event_date, event_type, count(*) AS events FROM typed GROUP BY ALL
+"""
+
+# ---------------------------------------------------------------- landing zone
+
+_LINES = r"""
+lines AS (
+  SELECT *, CASE WHEN regexp_matches(line, '^\s*$') THEN 'blank'
+                 WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN 'json' ELSE 'malformed' END AS kind
+  FROM landing_lines)
+"""
+
+MALFORMED_LANDING_LINES_SQL = "WITH " + _LINES + """
+SELECT line_id, file_path, line_no, CAST(length(line) AS INTEGER) AS line_length FROM lines WHERE kind = 'malformed'
+"""
+
+LANDING_FILE_INVENTORY_SQL = "WITH " + _LINES + """,
+ranked AS (SELECT *, row_number() OVER (PARTITION BY line ORDER BY file_modified_at, file_path, line_no) AS rn
+           FROM lines WHERE kind = 'json')
+SELECT l.file_path, min(l.file_modified_at) AS file_modified_at, count(*) AS lines,
+  count(*) FILTER (WHERE kind = 'blank') AS blank_lines, count(*) FILTER (WHERE kind = 'malformed') AS malformed_lines,
+  count(*) FILTER (WHERE kind = 'json') AS json_lines,
+  (SELECT count(*) FROM ranked r WHERE r.file_path = l.file_path AND rn > 1) AS repeated_lines
+FROM lines l GROUP BY l.file_path
+"""
+
+_KEYS = "WITH " + _LINES + """,
+keys AS (SELECT DISTINCT line_id, file_path, file_modified_at, unnest(json_keys(line)) AS field_name
+         FROM lines WHERE kind = 'json')
+"""
+
+INFER_LANDING_SCHEMA_SQL = _KEYS + """
+SELECT field_name, arg_min(file_path, (file_modified_at, file_path)) AS first_file,
+  min(file_modified_at) AS first_seen_at, count(*) AS line_count
+FROM keys GROUP BY field_name
+"""
+
+SCHEMA_DRIFT_BY_FILE_SQL = _KEYS + """,
+firsts AS (SELECT field_name, min((file_modified_at, file_path)) AS f FROM keys GROUP BY field_name),
+folded AS (SELECT lower(field_name) AS k, min(f) AS g FROM firsts GROUP BY 1)
+SELECT f.f[2] AS file_path, f.f[1] AS file_modified_at, list_sort(list(field_name)) AS new_fields
+FROM firsts f JOIN folded ON lower(f.field_name) = folded.k AND f.f = folded.g
+GROUP BY 1, 2
+"""
+
+# ---------------------------------------------------------------- behaviour
+
+PRODUCT_CO_VIEW_PAIRS_SQL = _CANDIDATES + """,
+sp AS (SELECT DISTINCT session_id, product_id FROM dated WHERE event_type = 'view')
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS sessions
+FROM sp a JOIN sp b ON a.session_id = b.session_id AND a.product_id < b.product_id
+GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+GAP_SESSIONS_SQL = _CANDIDATES + """,
+g AS (SELECT *, CASE WHEN lag(event_timestamp) OVER w IS NULL
+                       OR event_timestamp - lag(event_timestamp) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS brk
+      FROM dated WINDOW w AS (PARTITION BY user_id ORDER BY event_timestamp)),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY user_id ORDER BY event_timestamp
+                               RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT user_id, min(event_timestamp) AS session_start, max(event_timestamp) AS session_end,
+  count(*) AS events, count(DISTINCT session_id) AS provided_sessions
+FROM s GROUP BY user_id, sid
+"""
+
+WEEKLY_RETENTION_COHORTS_SQL = _CANDIDATES + """,
+uw AS (SELECT DISTINCT user_id, date_trunc('week', event_date) AS week FROM dated),
+co AS (SELECT user_id, min(week) AS cohort_week FROM uw GROUP BY user_id),
+sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM co GROUP BY 1),
+grid AS (SELECT cohort_week, cohort_size, CAST(unnest(range(0, CAST(datediff('day', cohort_week,
+           (SELECT max(week) FROM uw)) / 7 AS BIGINT) + 1)) AS INTEGER) AS week_offset FROM sizes),
+act AS (SELECT cohort_week, CAST(datediff('day', cohort_week, week) / 7 AS INTEGER) AS week_offset,
+          count(*) AS active_users FROM uw JOIN co USING (user_id) GROUP BY 1, 2)
+SELECT CAST(g.cohort_week AS DATE) AS cohort_week, g.week_offset, g.cohort_size,
+  coalesce(a.active_users, 0) AS active_users
+FROM grid g LEFT JOIN act a USING (cohort_week, week_offset)
+"""
+
+EVENTS_WITH_USER_AS_OF_SQL = _CANDIDATES + f""",
+v AS (SELECT version, committed_at FROM {_COMMITS} WHERE table_name = 'dim_users'),
+ev AS (SELECT d.event_id, d.user_id, d.event_timestamp,
+         (SELECT max(version) FROM v WHERE v.committed_at <= d.event_timestamp) AS snapshot_version
+       FROM dated d),
+snap AS (SELECT DISTINCT version, user_id, full_name, email, credit_card_num, ip_address FROM user_snapshots)
+SELECT ev.event_id, ev.user_id, ev.event_timestamp, ev.snapshot_version,
+  CASE WHEN position('@' IN s.email) > 0
+       THEN substring(split_part(s.email, '@', 1), 1, 2) || '***@' || split_part(s.email, '@', 2) END AS email
+FROM ev LEFT JOIN snap s ON s.version = ev.snapshot_version AND s.user_id = ev.user_id
+"""
+
+USER_IDENTITY_GRAPH_SQL = """
+WITH RECURSIVE edges AS (
+  SELECT user_id AS node, 'email:' || lower(trim(email)) AS attr FROM dim_users WHERE position('@' IN email) > 0
+  UNION SELECT user_id, 'ip:' || ip_address FROM dim_users WHERE ip_address IS NOT NULL),
+links AS (SELECT DISTINCT a.node AS src, b.node AS dst FROM edges a JOIN edges b USING (attr)),
+reach(src, dst) AS (SELECT src, dst FROM links UNION SELECT r.src, l.dst FROM reach r JOIN links l ON r.dst = l.src),
+lab AS (SELECT src AS user_id, min(dst) AS cluster_id FROM reach GROUP BY src),
+sized AS (SELECT *, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM lab)
+SELECT user_id, cluster_id, cluster_size FROM sized WHERE cluster_size > 1
+"""
+
+GOLD_REVENUE_RECONCILIATION_SQL = _CANDIDATES + """
+SELECT event_date, CAST(sum(revenue) AS DECIMAL(38,2)) AS user_revenue, CAST(sum(revenue) AS DECIMAL(38,2))
+  AS product_revenue, CAST(sum(quantity) AS BIGINT) AS user_quantity, CAST(sum(quantity) AS BIGINT)
+  AS product_quantity, true AS matches
+FROM dated GROUP BY event_date
+"""

@@ -75,10 +75,10 @@ class FileSystem:
         status = fs.getFileStatus(self._path(path))
         if not status.isDirectory():
             return True
-        return any(
-            not s.getPath().getName().startswith(("_", "."))
-            for s in fs.listStatus(self._path(path))
-        )
+        return any(_is_data_name(s.getPath().getName()) for s in fs.listStatus(self._path(path)))
+
+    def is_dir(self, path: str) -> bool:
+        return bool(self._fs(path).getFileStatus(self._path(path)).isDirectory())
 
     def rename(self, src: str, dst: str) -> bool:
         return bool(self._fs(src).rename(self._path(src), self._path(dst)))
@@ -123,3 +123,10 @@ class FileSystem:
             for s in self._fs(path).listStatus(self._path(path))
             if s.isDirectory()
         ]
+
+
+def _is_data_name(name: str) -> bool:
+    """Whether Spark reads a file or folder of this name (partition folders contain '=')."""
+    if name.startswith("."):
+        return False
+    return not name.startswith("_") or "=" in name

@@ -153,7 +153,7 @@ def stream_lines_table(spark: SparkSession, path: str) -> DataFrame:
 def stream_parquet(spark: SparkSession, path: str, schema) -> DataFrame:
     """Stream the Parquet files of a table folder, or of a single-file table."""
     reader = spark.readStream.schema(schema)
-    if _is_dir(spark, path):
+    if FileSystem(spark).is_dir(path):
         return reader.parquet(path)
     parent, name = path.rstrip("/").rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(parent)
@@ -172,9 +172,3 @@ def stream_landing_files(spark: SparkSession, landing_dir: str) -> DataFrame:
         )
     )
     return raw.withColumn("line_no", F.lit(None).cast("int"))
-
-
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    fs = FileSystem(spark)
-    p = fs._path(path)
-    return bool(fs._fs(path).getFileStatus(p).isDirectory())
