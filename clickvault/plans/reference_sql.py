@@ -560,3 +560,40 @@ SELECT event_date, CAST(sum(revenue) AS DECIMAL(38,2)) AS user_revenue, CAST(sum
   AS product_quantity, true AS matches
 FROM dated GROUP BY event_date
 """
+
+# ---------------------------------------------------------------- ingestion
+
+_LANDING_KEYS = (
+    "id", "event_id", "user_id", "session_id", "product_id", "event_type", "quantity", "unit_price",
+    "event_timestamp", "campaign", "device",
+)
+
+_LANDING_BRONZE_CTE = r"""
+parsed AS (
+  SELECT *, CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN line END AS j
+  FROM landing_lines WHERE NOT regexp_matches(line, '^\s*$')),
+landing_bronze AS (
+  SELECT """ + ",\n    ".join(
+    f"json_extract_string(j, '$.{k}') AS {k}" for k in _LANDING_KEYS
+) + r""",
+    CASE WHEN j IS NULL THEN line
+         WHEN json_exists(j, '$.Quantity')
+         THEN CAST(json_object('Quantity', json_extract_string(j, '$.Quantity')) AS VARCHAR) END
+      AS _rescued_data,
+    file_path AS _source_file, file_modified_at AS _file_modified_at, line_no AS _line_no,
+    file_modified_at AS _ingested_at
+  FROM parsed)
+"""
+
+INGEST_LANDING_TO_BRONZE_SQL = "WITH " + _LANDING_BRONZE_CTE + f"""
+SELECT {", ".join(_LANDING_KEYS)}, _rescued_data, _source_file FROM landing_bronze
+"""
+
+# The user-day gold table of a refresh: silver from landing bronze, first arrival by
+# file arrival time, file path and line number.
+MEDALLION_REFRESH_SQL = DAILY_USER_METRICS_SQL.replace(
+    "WITH \nfirst_rows AS (", "WITH " + _LANDING_BRONZE_CTE + ",\nfirst_rows AS (", 1
+).replace(
+    """ORDER BY _ingested_at, _source_file, TRY_CAST(id AS BIGINT),""",
+    """ORDER BY _file_modified_at, _source_file, _line_no, TRY_CAST(id AS BIGINT),""",
+).replace("FROM bronze_events) WHERE rn = 1", "FROM landing_bronze) WHERE rn = 1")
