@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,12 +37,21 @@ def write_clustered(
     mode: str = "overwrite",
     num_partitions: int | None = None,
 ) -> None:
-    """Write ``df`` as Parquet with files ordered and range-split by ``cluster_by``."""
+    """Write ``df`` as Parquet with files ordered and range-split by ``cluster_by``.
+
+    Range partitioning first samples its input to choose split points; the
+    input is persisted (memory, spilling to disk) for the duration of the
+    write so that sampling does not run the upstream plan a second time.
+    """
     keys = [*partition_by, *cluster_by]
-    writer = clustered(df, keys, num_partitions).write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        writer = clustered(staged, keys, num_partitions).write.mode(mode)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+    finally:
+        staged.unpersist()
 
 
 def skipping_report(table: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
