@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from clickvault.functions.masks import USER_COLUMNS, mask_users
 from clickvault.functions.parse import type_events
 from clickvault.operators.dedup import bronze_arrival_order, keep_first
+from clickvault.operators.joins import salted_join
 from clickvault.operators.quality import SILVER_RULES, expect_or_drop
 
 USER_ATTRIBUTES = [c for c in USER_COLUMNS if c != "user_id"]
@@ -36,16 +37,25 @@ def masked_dimension(users: DataFrame) -> DataFrame:
 
 
 def enrich(events: DataFrame, users: DataFrame) -> DataFrame:
-    """Left-join masked user attributes on the exact ``user_id``.
+    """Left-join masked user attributes on the exact ``user_id`` (streaming form).
 
-    The join strategy is left to Spark: the dimension grows with the data, so
-    it is broadcast only when the planner measures it under the broadcast
-    threshold; otherwise a sort-merge join whose skewed partitions (one heavy
-    user) adaptive execution splits at run time.
+    Used for stream-static joins, where each micro-batch is joined on its
+    own; the dimension is broadcast only when the planner measures it under
+    the broadcast threshold.
     """
     return events.join(masked_dimension(users), "user_id", "left")
 
 
+def enrich_batch(events: DataFrame, users: DataFrame, key_counts_from: DataFrame | None = None) -> DataFrame:
+    """Batch form of ``enrich`` that spreads heavy users over several tasks.
+
+    The dimension grows with the data and is not broadcast by force; a user
+    holding a large share of the events would otherwise make one task of the
+    shuffle join do that share of the work (see ``operators.joins``).
+    """
+    return salted_join(events, masked_dimension(users), "user_id", "left", key_counts_from)
+
+
 def silver_columns(bronze_columns: list[str]) -> list[str]:
     """Output column order: event_id, other bronze columns, user attributes."""
     rest = [c for c in bronze_columns if c != "event_id" and c not in LINEAGE_COLUMNS]
@@ -59,7 +69,7 @@ def silver_candidates(bronze: DataFrame, users: DataFrame, order: list[Column] |
     first; by default ingestion time, landing file, then position ``id``.
     """
     deduped = keep_first(bronze, ["event_id"], order if order is not None else bronze_arrival_order())
-    typed = type_events(enrich(deduped, users))
+    typed = type_events(enrich_batch(deduped, users, key_counts_from=bronze.select("user_id")))
     return typed.select(*silver_columns(bronze.columns))
 
 
