@@ -21,6 +21,7 @@ from clickvault.operators.layout import write_clustered
 from clickvault.operators.quality import (
     GOLD_USER_RULES,
     SILVER_RULES,
+    expect_or_drop,
     observation_rows,
     observe_rules,
 )
@@ -88,15 +89,13 @@ def mask_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- silver and gold
 
 
-def write_silver(spark: SparkSession, silver_df: DataFrame, candidates: DataFrame, target: str) -> list[tuple]:
+def write_silver(spark: SparkSession, candidates: DataFrame, target: str) -> list[tuple]:
     """Write silver clustered by user and event time; return per-rule drop counts.
 
     The rule counts are observed on the rows the rules judge while the write
     runs, so they cost no extra pass.
     """
     observed, observation = observe_rules(candidates, SILVER_RULES, "silver_rules")
-    from clickvault.operators.quality import expect_or_drop
-
     kept = expect_or_drop(observed, SILVER_RULES).withColumn(
         "processing_timestamp", F.current_timestamp()
     )
@@ -113,7 +112,7 @@ def silver_clickstream_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     bronze_df, users_df = _bronze(spark, tables_dir), _users(spark, tables_dir)
     candidates = silver.silver_candidates(bronze_df, users_df)
     target = new_run_dir(spark, "silver") + "/silver_clickstream"
-    write_silver(spark, None, candidates, target)
+    write_silver(spark, candidates, target)
     cols = silver.silver_columns(bronze_df.columns) + ["processing_timestamp"]
     return spark.read.parquet(target).select(*cols)
 

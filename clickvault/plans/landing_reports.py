@@ -84,9 +84,11 @@ def landing_file_inventory(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("kind") == "json").alias("json_lines"),
     )
     order = F.struct(F.col("file_modified_at"), F.col("file_path"), F.col("line_no"))
+    # Texts are grouped by their SHA-256 digest: the shuffle carries 32 bytes
+    # per line instead of the whole line.
     first_seen = (
         kinds.filter(F.col("kind") == "json")
-        .groupBy("line")
+        .groupBy(F.sha2(F.col("line"), 256).alias("digest"))
         .agg(F.min(order).alias("first"))
         .groupBy(F.col("first.file_path").alias("file_path"))
         .agg(F.count(F.lit(1)).alias("_firsts"))

@@ -23,6 +23,7 @@ from clickvault.operators.layout import write_clustered
 from clickvault.operators.quality import GOLD_USER_RULES, SILVER_RULES, expect_or_drop, observe_rules
 from clickvault.plans import gold
 from clickvault.plans.silver import silver_candidates
+from clickvault.sources.catalog import register_table
 from clickvault.streaming.ingest import BronzeIngestion
 
 
@@ -58,17 +59,38 @@ class Environment:
         )
 
 
+# Catalog names, comments and properties of the tables a refresh publishes.
+PUBLISHED_TABLES = (
+    ("silver_clickstream", "silver", "Cleaned silver layer with enriched clickstream events",
+     {"quality": "silver"}, False),
+    ("gold_daily_user_metrics", "gold_user_day", "Daily user-level metrics",
+     {"quality": "gold", "layer": "analytics"}, True),
+    ("gold_product_daily_metrics", "gold_product_day", "Daily product-level metrics",
+     {"quality": "gold", "layer": "analytics"}, True),
+)
+
+
+def register_layers(spark: SparkSession, env: Environment) -> None:
+    """Register the silver and gold folders of ``env`` as catalog tables."""
+    for name, attr, comment, props, partitioned in PUBLISHED_TABLES:
+        register_table(spark, name, getattr(env, attr), comment, props, partitioned)
+
+
 def landing_arrival_order():
     """Arrival order of ingested lines: file arrival time, file path, line number."""
     return [F.col("_file_modified_at"), F.col("_source_file"), *nulls_last(F.col("_line_no"))]
 
 
-def refresh(spark: SparkSession, root: str, landing_lines: DataFrame, users: DataFrame) -> dict:
+def refresh(
+    spark: SparkSession, root: str, landing_lines: DataFrame, users: DataFrame, register: bool = False
+) -> dict:
     """Ingest new landing lines, rebuild silver, replace both gold tables.
 
     ``landing_lines`` is a streaming DataFrame of landing lines (see
     ``clickvault.sources.landing``); files already ingested under this root
-    are skipped through the ingest checkpoint.
+    are skipped through the ingest checkpoint.  With ``register`` the silver
+    and gold folders are also registered as catalog tables with their comment
+    and quality properties.
     """
     env = Environment(root)
     ingestion = env.ingestion(spark)
@@ -87,6 +109,8 @@ def refresh(spark: SparkSession, root: str, landing_lines: DataFrame, users: Dat
     write_clustered(
         gold.daily_product_metrics(silver_table), env.gold_product_day, ["product_id"], partition_by=["event_date"]
     )
+    if register:
+        register_layers(spark, env)
     return {
         "silver_rule_failures": dict(observation.get),
         "gold_user_rule_failures": dict(user_obs.get),

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickvault.functions.masks import USER_COLUMNS, mask_users
-from clickvault.functions.parse import type_events
+from clickvault.functions.parse import TYPED_COLUMNS, type_events
 from clickvault.operators.dedup import bronze_arrival_order, keep_first
 from clickvault.operators.joins import salted_join
 from clickvault.operators.quality import SILVER_RULES, expect_or_drop
@@ -62,21 +62,39 @@ def silver_columns(bronze_columns: list[str]) -> list[str]:
     return ["event_id", *rest, *USER_ATTRIBUTES]
 
 
-def silver_candidates(bronze: DataFrame, users: DataFrame, order: list[Column] | None = None) -> DataFrame:
+def valid_raw_rows(bronze: DataFrame) -> DataFrame:
+    """Bronze rows whose typed values pass every silver rule, kept as raw text."""
+    raw = {c: f"_raw_{c}" for c in TYPED_COLUMNS}
+    typed = type_events(bronze.withColumns({v: F.col(k) for k, v in raw.items()}))
+    valid = expect_or_drop(typed, SILVER_RULES)
+    return valid.withColumns({k: F.col(v) for k, v in raw.items()}).select(*bronze.columns)
+
+
+def silver_candidates(
+    bronze: DataFrame, users: DataFrame, order: list[Column] | None = None, validate_first: bool = False
+) -> DataFrame:
     """Deduplicated, enriched and typed rows: what the silver rules judge.
 
     ``order`` is the arrival order that decides which copy of an event is
     first; by default ingestion time, landing file, then position ``id``.
+    By default the rules judge the first arrival, so an invalid first copy
+    hides later valid ones; with ``validate_first`` rows failing a rule are
+    removed before deduplication and the first valid copy is kept.
     """
-    deduped = keep_first(bronze, ["event_id"], order if order is not None else bronze_arrival_order())
+    source = valid_raw_rows(bronze) if validate_first else bronze
+    deduped = keep_first(source, ["event_id"], order if order is not None else bronze_arrival_order())
     typed = type_events(enrich_batch(deduped, users, key_counts_from=bronze.select("user_id")))
     return typed.select(*silver_columns(bronze.columns))
 
 
 def silver_batch(
-    bronze: DataFrame, users: DataFrame, clock: Column | None = None, order: list[Column] | None = None
+    bronze: DataFrame,
+    users: DataFrame,
+    clock: Column | None = None,
+    order: list[Column] | None = None,
+    validate_first: bool = False,
 ) -> DataFrame:
     """The silver table as a batch: candidates that pass every rule, stamped."""
-    kept = expect_or_drop(silver_candidates(bronze, users, order), SILVER_RULES)
+    kept = expect_or_drop(silver_candidates(bronze, users, order, validate_first), SILVER_RULES)
     stamp = clock if clock is not None else F.current_timestamp()
     return kept.withColumn("processing_timestamp", stamp)

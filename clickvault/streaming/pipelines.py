@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickvault.functions.parse import parse_event_timestamp, type_events
-from clickvault.functions.timeparts import utc_date
+from clickvault.functions.timeparts import utc_date, utc_midnight
+from clickvault.operators.layout import clustered
 from clickvault.operators.quality import SILVER_RULES, expect_or_drop
 from clickvault.plans import gold
 from clickvault.plans.silver import enrich, silver_columns
@@ -29,9 +30,16 @@ ALLOWED_LATENESS = "5 minutes"
 
 
 def silver_stream(bronze_stream: DataFrame, users: DataFrame, lateness: str = ALLOWED_LATENESS,
-                  clock: Column | None = None) -> DataFrame:
-    """Streaming silver rows: enrich, type, watermark, dedup within the watermark, rules."""
+                  clock: Column | None = None, validate_first: bool = False) -> DataFrame:
+    """Streaming silver rows: enrich, type, watermark, dedup within the watermark, rules.
+
+    With ``validate_first`` the rules run before the watermark and the
+    deduplication, so invalid rows neither hide valid copies nor advance the
+    watermark (a far-future invalid time would otherwise make later rows late).
+    """
     typed = type_events(enrich(bronze_stream, users)).select(*silver_columns(bronze_stream.columns))
+    if validate_first:
+        typed = expect_or_drop(typed, SILVER_RULES)
     deduped = typed.withWatermark("event_timestamp", lateness).dropDuplicatesWithinWatermark(["event_id"])
     stamp = clock if clock is not None else F.current_timestamp()
     return expect_or_drop(deduped, SILVER_RULES).withColumn("processing_timestamp", stamp)
@@ -59,16 +67,26 @@ class GoldUserDayStream:
         self.checkpoint = checkpoint
 
     def refresh_days(self, batch: DataFrame, batch_id: int) -> None:
-        """Recompute and replace the gold days touched by one micro-batch of silver rows."""
-        days = batch.select(utc_date(F.col("event_timestamp")).alias("event_date")).distinct()
+        """Recompute and replace the gold days touched by one micro-batch of silver rows.
+
+        The touched days (at most one per calendar day, so a short list) are
+        collected to build literal filters: a time range that Parquet can use
+        to skip files, and the exact set of days.
+        """
+        days = sorted(
+            r["d"] for r in batch.select(utc_date(F.col("event_timestamp")).alias("d")).distinct().collect()
+            if r["d"] is not None
+        )
+        if not days:
+            return
         silver_all = self.spark.read.parquet(self.silver_path)
-        touched = silver_all.withColumn("_d", utc_date(F.col("event_timestamp"))).join(
-            days.withColumnRenamed("event_date", "_d"), "_d", "left_semi"
-        ).drop("_d")
+        ts = F.col("event_timestamp")
+        touched = silver_all.filter(
+            (ts >= utc_midnight(F.lit(days[0]))) & (ts < utc_midnight(F.date_add(F.lit(days[-1]), 1)))
+        ).filter(utc_date(ts).isin(days))
         table = gold.daily_user_metrics(touched)
         (
-            table.repartition("event_date")
-            .sortWithinPartitions("user_id")
+            clustered(table, ["event_date", "user_id"])
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("event_date")

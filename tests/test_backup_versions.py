@@ -137,3 +137,16 @@ def test_append_snapshot_adds_next_version(spark, scratch_dir):
     assert spark.read.parquet(snaps).filter("version = 0").count() == 1
     log = spark.read.parquet(commits).filter("version = 2").first()
     assert (log["operation"], log["num_rows"]) == ("WRITE", 2)
+
+
+def test_refresh_registers_tables_with_properties(spark, sf0001, scratch_dir):
+    from clickvault.plans.medallion import refresh
+    from clickvault.sources.landing import stream_lines_table
+
+    refresh(spark, scratch_dir, stream_lines_table(spark, f"{sf0001}/landing_lines.parquet"),
+            spark.read.parquet(f"{sf0001}/dim_users.parquet"), register=True)
+    props = {r["key"]: r["value"] for r in spark.sql("SHOW TBLPROPERTIES gold_daily_user_metrics").collect()}
+    assert props["quality"] == "gold" and props["layer"] == "analytics"
+    assert spark.table("gold_daily_user_metrics").count() == spark.read.parquet(
+        f"{scratch_dir}/gold/gold_daily_user_metrics").count()
+    assert spark.table("silver_clickstream").count() > 0

@@ -115,3 +115,12 @@ def test_bronze_filters_reach_the_scan(spark, sf001):
     pushed = plan[plan.index("PushedFilters"):].split("\n")[0]
     assert "In(product_id" in pushed and "EqualTo(event_type,purchase)" in pushed
     assert "ReadSchema: struct<session_id:string,product_id:string,event_type:string,quantity:string,unit_price:string>" in plan
+
+
+def test_validate_first_keeps_the_first_valid_copy(spark):
+    rows = [
+        bronze_row(0, "E1", qty="-5", file="a", ingested=T0),
+        bronze_row(1, "E1", qty="2", file="b", ingested=T0 + dt.timedelta(hours=1)),
+    ]
+    out = silver_batch(bronze(spark, rows), users(spark), validate_first=True).collect()
+    assert [(r["event_id"], r["quantity"]) for r in out] == [("E1", 2)]
