@@ -160,7 +160,8 @@ def top_products_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = _silver(spark, tables_dir).cache()
+    """Both gold aggregates over one silver plan (its shuffles are reused), compared per day."""
+    s = _silver(spark, tables_dir)
     return reports.gold_revenue_reconciliation(gold.daily_user_metrics(s), gold.daily_product_metrics(s))
 
 
@@ -566,3 +567,8 @@ def backup_stream_replicate(spark: SparkSession, tables_dir: str) -> DataFrame:
     query.awaitTermination()
     streams.stop()
     return spark.read.parquet(replica).select(*_bronze(spark, tables_dir).columns)
+
+
+def bronze_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bronze text column: rows, NULLs, blank values and approximate distinct values."""
+    return reports.column_profile(_bronze(spark, tables_dir))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickvault.functions.masks import mask_email
-from clickvault.functions.money import half_up_ratio
+from clickvault.functions.money import half_up_ratio, safe_rate
 from clickvault.functions.parse import (
     parse_event_timestamp,
     parse_quantity,
@@ -48,8 +48,6 @@ def daily_active_users(silver: DataFrame) -> DataFrame:
 
 def daily_funnel_summary(silver: DataFrame) -> DataFrame:
     """Per UTC day: view, cart, purchase and other counts with step rates."""
-    from clickvault.functions.money import safe_rate
-
     rows = silver.withColumn("event_date", utc_date(F.col("event_timestamp")))
     agg = rows.groupBy("event_date").agg(
         _count_type("view").alias("view_count"),
@@ -535,3 +533,36 @@ def ingest_file_audit(bronze: DataFrame, candidates: DataFrame) -> DataFrame:
         (F.col("_kept") - F.col("silver_rows")).alias("rejected_rows"),
         F.col("silver_rows").cast("long"),
     )
+
+
+def column_profile(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.02) -> DataFrame:
+    """Per text column: rows, NULLs, blank values and approximate distinct values.
+
+    One aggregate pass computes every column's counts (map-side combined; the
+    distinct estimate is a HyperLogLog++ sketch of a few kilobytes per column),
+    then the single result row is unpivoted to one row per column.
+    """
+    cols = list(columns) if columns is not None else [c for c, t in df.dtypes if t == "string"]
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, c in enumerate(cols):
+        aggs += [
+            F.count_if(F.col(c).isNull()).alias(f"_null{i}"),
+            F.count_if(F.col(c).rlike(r"^\s*$")).alias(f"_blank{i}"),
+            F.approx_count_distinct(c, rsd).alias(f"_distinct{i}"),
+        ]
+    per_column = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(c).alias("column_name"),
+                    F.col(f"_null{i}").alias("null_count"),
+                    F.col(f"_blank{i}").alias("blank_count"),
+                    F.col(f"_distinct{i}").alias("approx_distinct"),
+                )
+                for i, c in enumerate(cols)
+            ]
+        )
+    )
+    return df.agg(*aggs).select(F.col("_rows").alias("rows"), per_column.alias("p")).select(
+        "p.column_name", "rows", "p.null_count", "p.blank_count", "p.approx_distinct"
+    )

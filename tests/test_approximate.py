@@ -64,3 +64,15 @@ def test_clustered_layout_lets_a_filter_skip_files(spark, sf001, scratch_dir):
     assert report["pruned_pct"] >= 75.0
     raw = skipping_report(bronze, "product_id", ["PROD_10"]).first()
     assert raw["files_read"] + raw["files_pruned"] == raw["files_total"]
+
+
+def test_column_profile_counts(spark, sf001):
+    bronze = spark.read.parquet(f"{sf001}/bronze_events.parquet")
+    got = {r["column_name"]: r for r in jobs.bronze_column_profile(spark, sf001).collect()}
+    assert set(got) == {c for c, t in bronze.dtypes if t == "string"}
+    for c, r in got.items():
+        assert r["rows"] == bronze.count()
+        assert r["null_count"] == bronze.filter(F.col(c).isNull()).count()
+        assert r["blank_count"] == bronze.filter(F.col(c).rlike(r"^\s*$")).count()
+        exact = bronze.select(c).distinct().filter(F.col(c).isNotNull()).count()
+        assert abs(r["approx_distinct"] - exact) <= max(2, 0.06 * exact)
