@@ -8,10 +8,11 @@ Components are found by minimum-label propagation: every user starts with
 its own id; each round, every attribute takes the smallest label among its
 users, then every user the smallest label among its attributes.  Both steps
 are ``groupBy ... min`` aggregates, which combine on the map side, so a
-popular attribute is reduced before the shuffle.  Rounds repeat until no
-label changes (at most the component diameter); labels are checkpointed to
-the session's checkpoint folder every round, which bounds the lineage and
-lets a lost executor recompute from the last round.
+popular attribute is reduced before the shuffle.  Each round then jumps
+pointers: a node's label is replaced by its label's label when smaller, which
+shortens long chains geometrically.  Rounds repeat until no label changes;
+labels are checkpointed to the session's checkpoint folder every round, which
+bounds the lineage and lets a lost executor recompute from the last round.
 """
 
 from __future__ import annotations
@@ -19,23 +20,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickvault.operators.joins import hot_keys, salted_join
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+
+def connected_components(edges: DataFrame, max_rounds: int = 1000, rows_per_task: int = 2_000_000) -> DataFrame:
     """Component label (smallest member id) per node of a bipartite edge list.
 
     ``edges`` has columns ``node`` (a user id) and ``attr`` (a linking value).
-    Returns ``node, label`` for every node with at least one edge.
+    Returns ``node, label`` for every node with at least one edge.  Joins on
+    a popular attribute or on the shared label of a large component are
+    salted (see ``operators.joins``).
     """
     edges = edges.select("node", "attr").distinct().checkpoint()
+    hot_attrs = hot_keys(edges, "attr", rows_per_task).checkpoint()
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):
         attr_labels = edges.join(labels, "node").groupBy("attr").agg(F.min("label").alias("label"))
-        proposed = edges.join(attr_labels, "attr").groupBy("node").agg(F.min("label").alias("proposed"))
-        merged = labels.join(proposed, "node", "left").select(
+        proposed = (
+            salted_join(edges, attr_labels, "attr", "inner", hot=hot_attrs)
+            .groupBy("node")
+            .agg(F.min("label").alias("proposed"))
+        )
+        stepped = labels.join(proposed, "node", "left").select(
             "node",
+            F.col("label").alias("old"),
             F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
-            (F.col("proposed") < F.col("label")).alias("changed"),
-        ).checkpoint()
+        )
+        parents = stepped.select(F.col("node").alias("label"), F.col("label").alias("parent_label"))
+        merged = salted_join(stepped, parents, "label", "left", rows_per_task=rows_per_task).select(
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("parent_label"), F.col("label"))).alias("label"),
+            "old",
+        )
+        merged = merged.withColumn("changed", F.col("label") < F.col("old")).drop("old").checkpoint()
         changed = merged.filter(F.col("changed")).limit(1).count()
         labels = merged.drop("changed")
         if not changed:

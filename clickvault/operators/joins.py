@@ -33,48 +33,63 @@ SALT = "_salt"
 SALTS = "_salts"
 
 
-def hot_keys(keys: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+def _any_null(keys: list[str]):
+    cond = F.lit(False)
+    for k in keys:
+        cond = cond | F.col(k).isNull()
+    return cond
+
+
+def hot_keys(keys: DataFrame, key: str | list[str], rows_per_task: int) -> DataFrame:
     """Keys of ``keys`` with more than ``rows_per_task`` rows, with their salt counts."""
-    counts = keys.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    names = [key] if isinstance(key, str) else list(key)
+    counts = keys.filter(~_any_null(names)).groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
     return counts.filter(F.col("_n") > F.lit(rows_per_task)).select(
-        key, F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int").alias(SALTS)
+        *names, F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int").alias(SALTS)
     )
 
 
 def salted_join(
     facts: DataFrame,
     dim: DataFrame,
-    key: str,
+    key: str | list[str],
     how: str = "left",
     key_counts_from: DataFrame | None = None,
     rows_per_task: int = 2_000_000,
     null_salts: int = 64,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """``facts.join(dim, key, how)`` with hot keys and NULL keys spread over several tasks.
 
     ``key_counts_from`` is where keys are counted (default ``facts``); pass a
     cheap projection of the raw input to avoid evaluating ``facts`` twice.
+    ``hot`` may give the result of ``hot_keys`` computed earlier, for joins
+    repeated over the same facts.
     """
     if how not in ("left", "inner"):
         raise ValueError("salted_join supports 'left' and 'inner'")
-    counted = key_counts_from if key_counts_from is not None else facts.select(key)
-    hot = F.broadcast(hot_keys(counted, key, rows_per_task))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.col(SALTS))
+    names = [key] if isinstance(key, str) else list(key)
+    if hot is None:
+        counted = key_counts_from if key_counts_from is not None else facts.select(*names)
+        hot = hot_keys(counted, names, rows_per_task)
+    hot = F.broadcast(hot)
+    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
+    spread = F.pmod(row_hash, F.col(SALTS))
     salted_facts = (
-        facts.join(hot, key, "left")
+        facts.join(hot, names, "left")
         .withColumn(
             SALT,
-            F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(null_salts)))
+            F.when(_any_null(names), F.pmod(row_hash, F.lit(null_salts)))
             .when(F.col(SALTS).isNotNull(), spread)
             .otherwise(F.lit(0))
             .cast("int"),
         )
         .drop(SALTS)
     )
-    salted_dim = dim.join(hot, key, "left").select(
+    salted_dim = dim.join(hot, names, "left").select(
         *[F.col(c) for c in dim.columns],
         F.explode(
             F.when(F.col(SALTS).isNotNull(), F.sequence(F.lit(0), F.col(SALTS) - 1)).otherwise(F.array(F.lit(0)))
         ).alias(SALT),
     )
-    return salted_facts.join(salted_dim, [key, SALT], how).drop(SALT)
+    return salted_facts.join(salted_dim, [*names, SALT], how).drop(SALT)

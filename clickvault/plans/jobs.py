@@ -363,7 +363,10 @@ def events_with_user_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
         .distinct()
         .select("snapshot_version", "user_id", mask_email("email").alias("email"))
     )
-    return dated.join(snaps, ["snapshot_version", "user_id"], "left").select(
+    from clickvault.operators.joins import salted_join
+
+    joined = salted_join(dated, snaps, ["snapshot_version", "user_id"], "left")
+    return joined.select(
         "event_id", "user_id", "event_timestamp", "snapshot_version", "email"
     )
 

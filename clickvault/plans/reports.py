@@ -21,6 +21,7 @@ from clickvault.functions.parse import (
     parse_unit_price,
 )
 from clickvault.functions.timeparts import MICROS_PER_HOUR, utc_date, utc_hour_start, week_start
+from clickvault.operators.joins import salted_join
 from clickvault.operators.quality import SILVER_RULES, all_pass, expectation_report, failed_rules
 from clickvault.plans.gold import with_date_and_revenue
 
@@ -443,7 +444,8 @@ def late_arrival_report(bronze: DataFrame, lateness_minutes: int = 5) -> DataFra
 
     Files are ordered by ingestion time, then path.  The running maximum runs
     over one row per file; each row is then compared with its file's
-    watermark through a join on the file path.
+    watermark through a join on the file path, salted so that a file holding
+    a large share of the rows is spread over several tasks.
     """
     rows = bronze.select("_source_file", "_ingested_at", parse_event_timestamp("event_timestamp").alias("ts"))
     files = rows.groupBy("_source_file").agg(
@@ -457,7 +459,7 @@ def late_arrival_report(bronze: DataFrame, lateness_minutes: int = 5) -> DataFra
         F.max("max_ts").over(earlier) - F.expr(f"INTERVAL {int(lateness_minutes)} MINUTES"),
     )
     late = (
-        rows.join(marks.select("_source_file", "watermark"), "_source_file")
+        salted_join(rows, marks.select("_source_file", "watermark"), "_source_file", "inner")
         .groupBy("_source_file")
         .agg(F.count_if(F.col("ts").isNotNull() & (F.col("ts") <= F.col("watermark"))).alias("late_rows"))
     )

@@ -24,3 +24,22 @@ def test_hot_keys_are_bounded_by_rows_per_task(spark):
     keys = spark.createDataFrame([("a",)] * 30 + [("b",)] * 10 + [("c",)] * 3 + [(None,)] * 50, "k string")
     got = {r["k"]: r["_salts"] for r in hot_keys(keys, "k", 9).collect()}
     assert got == {"a": 4, "b": 2}
+
+
+def test_salted_join_on_two_keys(spark):
+    facts = spark.createDataFrame([("a", 1, i) for i in range(50)] + [("a", 2, 0), (None, 1, 0)], "k string, v int, i int")
+    dim = spark.createDataFrame([("a", 1, "x"), ("a", 1, "y"), ("a", 2, "z")], "k string, v int, attr string")
+    got = salted_join(facts, dim, ["k", "v"], "left", rows_per_task=4)
+    want = facts.join(dim, ["k", "v"], "left")
+    assert sorted(got.select("k", "v", "i", "attr").collect(), key=str) == sorted(
+        want.select("k", "v", "i", "attr").collect(), key=str)
+
+
+def test_components_of_a_long_chain(spark):
+    from clickvault.operators.graph import connected_components
+
+    edges = spark.createDataFrame([(f"u{i:03d}", f"a{i}") for i in range(60)] + [(f"u{i + 1:03d}", f"a{i}") for i in range(60)]
+                                  + [("v1", "b"), ("v2", "b")], "node string, attr string")
+    labels = {r["node"]: r["label"] for r in connected_components(edges, max_rounds=20, rows_per_task=3).collect()}
+    assert set(labels[f"u{i:03d}"] for i in range(61)) == {"u000"}
+    assert labels["v2"] == "v1"
