@@ -43,3 +43,19 @@ def test_components_of_a_long_chain(spark):
     labels = {r["node"]: r["label"] for r in connected_components(edges, max_rounds=20, rows_per_task=3).collect()}
     assert set(labels[f"u{i:03d}"] for i in range(61)) == {"u000"}
     assert labels["v2"] == "v1"
+
+
+def test_gap_sessions_break_only_beyond_the_gap(spark):
+    import datetime as dt
+
+    from clickvault.operators.sessions import gap_sessions
+
+    t = dt.datetime(2025, 6, 1, 10, 0)
+    m = dt.timedelta(minutes=1)
+    rows = [("u", "s1", t), ("u", "s1", t), ("u", "s2", t + 30 * m), ("u", "s2", t + 60 * m + dt.timedelta(microseconds=1)),
+            ("u", "s3", t + 89 * m), ("v", "x", t + 29 * m), ("v", "x", t + 31 * m), ("w", None, t)]
+    df = spark.createDataFrame(rows, "user_id string, session_id string, event_timestamp timestamp")
+    got = sorted((r["user_id"], r["session_start"], r["events"], r["provided_sessions"])
+                 for r in gap_sessions(df).collect())
+    assert got == [("u", t, 3, 2), ("u", t + 60 * m + dt.timedelta(microseconds=1), 2, 2),
+                   ("v", t + 29 * m, 2, 1), ("w", t, 1, 0)]
