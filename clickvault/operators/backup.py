@@ -211,13 +211,10 @@ def sync_backup(spark: SparkSession, source_path: str, backup_path: str) -> dict
         return {"action": "created", "rewritten": None, "removed": 0}
     if FILE_COLUMN not in source.columns:
         backup = read_backup(spark, backup_path)
-        if multiplicity_diff(source, backup, source.columns).limit(1).count() == 0 and set(
-            backup.columns
-        ) == set(source.columns):
+        same_columns = set(backup.columns) == set(source.columns)
+        if same_columns and multiplicity_diff(source, backup, source.columns).limit(1).count() == 0:
             return {"action": "unchanged", "rewritten": 0, "removed": 0}
-        staging = f"{backup_path}.sync-{uuid.uuid4().hex}"
-        source.write.parquet(staging)
-        spark.read.parquet(staging).write.mode("overwrite").parquet(backup_path)
+        source.write.mode("overwrite").parquet(backup_path)
         return {"action": "overwritten", "rewritten": None, "removed": 0}
 
     backup = spark.read.option("mergeSchema", "true").parquet(backup_path)
@@ -312,3 +309,27 @@ def list_backups(spark: SparkSession, backups: dict) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def run_backups(spark: SparkSession, tables: dict, backup_root: str) -> DataFrame:
+    """Back up a set of tables ``{name: (layer, table_path)}`` and verify the result.
+
+    Missing backups are created and existing ones synced; each table is then
+    verified against its backup (after the sync, so the check reflects the
+    copy just made).  One row per table: the verify columns plus ``action``.
+    """
+    fs = FileSystem(spark)
+    parts = []
+    for name, (layer, path) in tables.items():
+        target = backup_location(backup_root, layer, name)
+        if not fs.is_table(path):
+            action = "skipped: source missing"
+        elif not fs.exists(target):
+            action = create_backup(spark, name, layer, path, backup_root).status.lower()
+        else:
+            action = sync_backup(spark, path, target)["action"]
+        parts.append(verify_backup(spark, name, layer, path, target).withColumn("action", F.lit(action)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

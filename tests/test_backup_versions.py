@@ -150,3 +150,15 @@ def test_refresh_registers_tables_with_properties(spark, sf0001, scratch_dir):
     assert spark.table("gold_daily_user_metrics").count() == spark.read.parquet(
         f"{scratch_dir}/gold/gold_daily_user_metrics").count()
     assert spark.table("silver_clickstream").count() > 0
+
+
+def test_run_backups_creates_then_syncs_then_verifies(spark, scratch_dir):
+    src, root = f"{scratch_dir}/src", f"{scratch_dir}/backups"
+    _table(spark, src, [bronze_row(0, "E0", file="f1")])
+    tables = {"t": ("bronze", src), "absent": ("silver", f"{scratch_dir}/nothing")}
+    first = {r["table_name"]: r for r in backup.run_backups(spark, tables, root).collect()}
+    assert first["t"]["action"] == "created" and first["t"]["status"] == "OK" and first["t"]["content_match"]
+    assert first["absent"]["status"] == "SKIP"
+    _table(spark, src, [bronze_row(0, "E0", file="f1"), bronze_row(1, "E1", file="f2")])
+    second = {r["table_name"]: r for r in backup.run_backups(spark, tables, root).collect()}
+    assert second["t"]["action"] == "synced" and second["t"]["status"] == "OK" and second["t"]["backup_rows"] == 2
