@@ -200,8 +200,9 @@ def sync_backup(spark: SparkSession, source_path: str, backup_path: str) -> dict
     Creates the backup when absent.  Otherwise the files whose rows differ (or
     that only one side has) are found with one signed aggregation; partitions
     of changed and new files are replaced through a dynamic partition
-    overwrite, partitions of files gone from the source are deleted, and the
-    backup's schema grows to the source's.  A second run finds no difference
+    overwrite, partitions of files gone from the source are moved into the
+    hidden ``_retired/<run>`` folder of the backup (readers skip it; nothing is
+    deleted), and the backup's schema grows to the source's.  A second run finds no difference
     and writes nothing.  Tables without ``_source_file`` are overwritten whole.
     """
     fs = FileSystem(spark)
@@ -239,8 +240,12 @@ def sync_backup(spark: SparkSession, source_path: str, backup_path: str) -> dict
             .partitionBy(FILE_KEY)
             .parquet(backup_path)
         )
-    for key in removed:
-        fs.delete(f"{backup_path.rstrip('/')}/{FILE_KEY}={key}")
+    if removed:
+        retired = f"{backup_path.rstrip('/')}/_retired/{uuid.uuid4().hex}"
+        fs.mkdirs(retired)
+        for key in removed:
+            name = f"{FILE_KEY}={key}"
+            fs.rename(f"{backup_path.rstrip('/')}/{name}", f"{retired}/{name}")
     return {"action": "synced", "rewritten": n_changed, "removed": len(removed)}
 
 

@@ -83,10 +83,6 @@ class FileSystem:
     def rename(self, src: str, dst: str) -> bool:
         return bool(self._fs(src).rename(self._path(src), self._path(dst)))
 
-    def delete(self, path: str) -> bool:
-        """Delete ``path`` recursively.  Callers only pass folders they created."""
-        return bool(self._fs(path).delete(self._path(path), True))
-
     def mkdirs(self, path: str) -> bool:
         return bool(self._fs(path).mkdirs(self._path(path)))
 
