@@ -18,13 +18,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and written tables.
 
     Uses ``spark.checkpoint.dir`` or the context's checkpoint directory.  When
-    neither is set (a local session), a fresh local folder is created and
-    registered as the checkpoint directory.
+    neither is set, a local session gets a fresh local folder, registered as
+    its checkpoint directory; a cluster session raises, since a folder on the
+    driver's disk is not visible to executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         root = tempfile.mkdtemp(prefix="clickvault-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
