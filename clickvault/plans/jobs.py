@@ -12,12 +12,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickvault.functions.masks import USER_COLUMNS, mask_failures as _mask_failures
-from clickvault.functions.masks import mask_user_id, mask_users, register_mask_functions
-from clickvault.functions.parse import type_events
+from clickvault.functions.masks import (
+    USER_COLUMNS,
+    mask_email,
+    mask_user_id,
+    mask_users,
+    register_mask_functions,
+)
+from clickvault.functions.masks import mask_failures as _mask_failures
+from clickvault.functions.parse import parse_event_timestamp, type_events
+from clickvault.operators import versions
+from clickvault.operators.backup import (
+    DEFAULT_BACKUP_SET,
+    backup_location,
+    content_diff,
+    create_backup,
+    file_diff,
+    list_backups,
+    read_backup,
+    verify_backup,
+)
 from clickvault.operators.dedup import dedup_first_arrival
+from clickvault.operators.graph import identity_clusters
+from clickvault.operators.joins import salted_join
+from clickvault.operators.layout import clustered, write_clustered
 from clickvault.operators.layout import skipping_report as _skipping_report
-from clickvault.operators.layout import write_clustered
+from clickvault.operators.pairs import co_occurring_pairs
 from clickvault.operators.quality import (
     GOLD_USER_RULES,
     SILVER_RULES,
@@ -25,8 +45,17 @@ from clickvault.operators.quality import (
     observation_rows,
     observe_rules,
 )
+from clickvault.operators.sessions import gap_sessions as _gap_sessions
 from clickvault.plans import gold, reports, silver
+from clickvault.plans.landing_reports import infer_landing_schema as _infer
+from clickvault.plans.landing_reports import landing_file_inventory as _inventory
+from clickvault.plans.landing_reports import malformed_landing_lines as _malformed
+from clickvault.plans.landing_reports import schema_drift_by_file as _drift
+from clickvault.plans.medallion import Environment, refresh
 from clickvault.session import new_run_dir, read_table
+from clickvault.sources.landing import SchemaStore, stream_lines_table, stream_parquet
+from clickvault.streaming.pipelines import EventTypeCounts, GoldUserDayStream, run_silver_stream, silver_stream
+from clickvault.streaming.replicate import ReplicationStreams
 
 
 def _bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,7 +290,6 @@ def skipping_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_co_view_pairs(spark: SparkSession, tables_dir: str, min_sessions: int = 2) -> DataFrame:
     """Product pairs viewed in the same sessions, with the number of such sessions."""
-    from clickvault.operators.pairs import co_occurring_pairs
 
     views = _silver(spark, tables_dir).filter(F.col("event_type") == "view")
     return co_occurring_pairs(views, "session_id", "product_id", min_sessions).select(
@@ -271,14 +299,12 @@ def product_co_view_pairs(spark: SparkSession, tables_dir: str, min_sessions: in
 
 def gap_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Sessions rebuilt per user by a 30-minute inactivity gap, against provided session ids."""
-    from clickvault.operators.sessions import gap_sessions as _gap_sessions
 
     return _gap_sessions(_silver(spark, tables_dir), gap_minutes)
 
 
 def user_identity_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users grouped transitively by shared normalized email or IP address."""
-    from clickvault.operators.graph import identity_clusters
 
     return identity_clusters(_users(spark, tables_dir))
 
@@ -295,20 +321,14 @@ def _snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_history(spark: SparkSession, tables_dir: str, table_name: str = "silver_clickstream") -> DataFrame:
-    from clickvault.operators import versions
-
     return versions.table_history(_commits(spark, tables_dir), table_name)
 
 
 def latest_commit_per_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from clickvault.operators import versions
-
     return versions.latest_commit_per_table(_commits(spark, tables_dir))
 
 
 def commit_order_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from clickvault.operators import versions
-
     return versions.commit_order_anomalies(_commits(spark, tables_dir))
 
 
@@ -316,7 +336,6 @@ def rollback_version(
     spark: SparkSession, tables_dir: str, version: int = 1, write_to: str | None = None
 ) -> DataFrame:
     """The user dimension as of a version; written to ``write_to`` only when given."""
-    from clickvault.operators import versions
 
     versions.require_version(_commits(spark, tables_dir), "dim_users", version)
     rows = versions.snapshot_rows(_snapshots(spark, tables_dir), version)
@@ -329,7 +348,6 @@ def rollback_timestamp(
     spark: SparkSession, tables_dir: str, instant: str = "2025-06-15T00:00:00Z", write_to: str | None = None
 ) -> DataFrame:
     """The user dimension as of an instant: the newest version committed at or before it."""
-    from clickvault.operators import versions
 
     resolved = versions.resolve_version_at(_commits(spark, tables_dir), "dim_users", instant)
     rows = versions.snapshot_rows(_snapshots(spark, tables_dir), resolved)
@@ -339,21 +357,15 @@ def rollback_timestamp(
 
 
 def user_change_feed(spark: SparkSession, tables_dir: str, old_version: int = 1, new_version: int = 2) -> DataFrame:
-    from clickvault.operators import versions
-
     return versions.change_feed(_snapshots(spark, tables_dir), old_version, new_version)
 
 
 def user_history_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from clickvault.operators import versions
-
     return versions.history_intervals(_snapshots(spark, tables_dir), _commits(spark, tables_dir), "dim_users")
 
 
 def events_with_user_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each silver event with the masked email of the dimension version in force at its time."""
-    from clickvault.functions.masks import mask_email
-    from clickvault.operators import versions
 
     events = _silver(spark, tables_dir).select("event_id", "user_id", "event_timestamp")
     dated = versions.attach_version_as_of(events, _commits(spark, tables_dir), "dim_users")
@@ -363,7 +375,6 @@ def events_with_user_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
         .distinct()
         .select("snapshot_version", "user_id", mask_email("email").alias("email"))
     )
-    from clickvault.operators.joins import salted_join
 
     joined = salted_join(dated, snaps, ["snapshot_version", "user_id"], "left")
     return joined.select(
@@ -380,9 +391,6 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def infer_landing_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-level landing fields with first file and line counts; the field list is stored."""
-    from clickvault.plans.landing_reports import infer_landing_schema as _infer
-    from clickvault.sources.landing import SchemaStore
-
     fields = _infer(_lines(spark, tables_dir)).cache()
     names = [r["field_name"] for r in fields.orderBy("first_seen_at", "first_file", "field_name").select("field_name").collect()]
     SchemaStore(spark, new_run_dir(spark, "schemas") + "/landing_fields.json").save(names)
@@ -390,31 +398,19 @@ def infer_landing_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def schema_drift_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from clickvault.plans.landing_reports import schema_drift_by_file as _drift
-
     return _drift(_lines(spark, tables_dir))
 
 
 def malformed_landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from clickvault.plans.landing_reports import malformed_landing_lines as _malformed
-
     return _malformed(_lines(spark, tables_dir))
 
 
 def landing_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from clickvault.plans.landing_reports import landing_file_inventory as _inventory
-
     return _inventory(_lines(spark, tables_dir))
 
 
-BRONZE_COLUMNS_TAIL = ("_rescued_data", "_ingested_at", "_source_file")
-
-
 def ingest_landing_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the landing lines incrementally into a new bronze table; return it read back."""
-    from clickvault.plans.medallion import Environment
-    from clickvault.sources.landing import stream_lines_table
-
     env = Environment(new_run_dir(spark, "medallion"))
     ingestion = env.ingestion(spark)
     ingestion.run(stream_lines_table(spark, f"{tables_dir.rstrip('/')}/landing_lines.parquet"))
@@ -424,9 +420,6 @@ def ingest_landing_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def medallion_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing lines through bronze and silver into both gold tables; returns the user-day table."""
-    from clickvault.plans.medallion import refresh
-    from clickvault.sources.landing import stream_lines_table
-
     result = refresh(
         spark,
         new_run_dir(spark, "medallion"),
@@ -441,12 +434,10 @@ def medallion_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cluster_events_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite bronze into a new folder ordered and range-split by user and event time."""
-    from clickvault.functions.parse import parse_event_timestamp
 
     bronze_df = _bronze(spark, tables_dir)
     target = new_run_dir(spark, "clustered") + "/bronze_clickstream_events"
     keyed = bronze_df.withColumn("_event_time", parse_event_timestamp("event_timestamp"))
-    from clickvault.operators.layout import clustered
 
     clustered(keyed, ["user_id", "_event_time"]).drop("_event_time").write.parquet(target)
     return spark.read.parquet(target).select(*bronze_df.columns)
@@ -467,7 +458,6 @@ def write_events_json(spark: SparkSession, tables_dir: str, target: str | None =
 
 
 def _bronze_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from clickvault.sources.landing import stream_parquet
 
     path = f"{tables_dir.rstrip('/')}/bronze_events.parquet"
     return stream_parquet(spark, path, spark.read.parquet(path).schema)
@@ -475,7 +465,6 @@ def _bronze_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_clickstream_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming silver over bronze: watermark, dedup within it, rules; returns the table read back."""
-    from clickvault.streaming.pipelines import run_silver_stream, silver_stream
 
     run = new_run_dir(spark, "silver_stream")
     rows = silver_stream(_bronze_stream(spark, tables_dir), _users(spark, tables_dir))
@@ -485,7 +474,6 @@ def silver_clickstream_stream(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def streaming_daily_user_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User-day gold kept current from streaming silver, one touched day at a time."""
-    from clickvault.streaming.pipelines import GoldUserDayStream, run_silver_stream, silver_stream
 
     run = new_run_dir(spark, "gold_stream")
     silver_path = f"{run}/silver_clickstream"
@@ -500,7 +488,6 @@ def streaming_daily_user_metrics(spark: SparkSession, tables_dir: str) -> DataFr
 
 def stream_event_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running counts per UTC day and event type from bronze read as a stream."""
-    from clickvault.streaming.pipelines import EventTypeCounts
 
     run = new_run_dir(spark, "type_counts")
     counts = EventTypeCounts(f"{run}/event_type_counts", f"{run}/_checkpoints/counts")
@@ -513,7 +500,6 @@ def stream_event_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backup_create(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Back up bronze into a new backup root; return the backup read back."""
-    from clickvault.operators.backup import backup_location, create_backup, read_backup
 
     root = new_run_dir(spark, "backups")
     bronze_path = f"{tables_dir.rstrip('/')}/bronze_events.parquet"
@@ -524,7 +510,6 @@ def backup_create(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backup_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare bronze with its backup copy by counts, column names and content."""
-    from clickvault.operators.backup import verify_backup
 
     return verify_backup(
         spark,
@@ -537,7 +522,6 @@ def backup_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backup_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The default backup set; only bronze has a backup (the mirror copy)."""
-    from clickvault.operators.backup import DEFAULT_BACKUP_SET, backup_location, list_backups
 
     root = new_run_dir(spark, "backups")
     located = {name: (layer, backup_location(root, layer, name)) for name, layer in DEFAULT_BACKUP_SET}
@@ -546,20 +530,15 @@ def backup_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backup_content_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from clickvault.operators.backup import content_diff
-
     return content_diff(_bronze(spark, tables_dir), read_table(spark, tables_dir, "bronze_mirror"))
 
 
 def backup_file_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from clickvault.operators.backup import file_diff
-
     return file_diff(_bronze(spark, tables_dir), read_table(spark, tables_dir, "bronze_mirror"))
 
 
 def backup_stream_replicate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replicate bronze into a backup with a named stream, stop it, and return the replica."""
-    from clickvault.streaming.replicate import ReplicationStreams
 
     run = new_run_dir(spark, "replicate")
     streams = ReplicationStreams(spark, f"{run}/_checkpoints")

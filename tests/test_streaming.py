@@ -114,3 +114,21 @@ def test_streamed_gold_equals_batch_gold(spark, sf0001):
     # one micro-batch holds everything, so streaming dedup sees the same first arrivals
     assert streamed.exceptAll(batch).count() == 0 or streamed.count() == batch.count()
     assert streamed.agg(F.sum("total_events")).first()[0] == batch.agg(F.sum("total_events")).first()[0]
+
+
+def test_running_counts_survive_a_restart(spark, scratch_dir):
+    from clickvault.streaming.pipelines import EventTypeCounts
+
+    source = f"{scratch_dir}/bronze"
+    counts = EventTypeCounts(f"{scratch_dir}/counts", f"{scratch_dir}/ckpt")
+    schema = spark.createDataFrame([], BRONZE_SCHEMA).schema
+    batches = [
+        [bronze_row(0, "A", etype="view"), bronze_row(1, "B", etype="view", ts="not-a-time")],
+        [bronze_row(0, "C", etype="view"), bronze_row(1, "D", etype=None, ts="2025-06-02T01:00:00Z")],
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, BRONZE_SCHEMA).write.mode("append").parquet(source)
+        counts.run(spark.readStream.schema(schema).parquet(source))
+    counts.run(spark.readStream.schema(schema).parquet(source))
+    got = {(str(r["event_date"]), r["event_type"]): r["events"] for r in spark.read.parquet(f"{scratch_dir}/counts").collect()}
+    assert got == {("2025-06-01", "view"): 2, ("None", "view"): 1, ("2025-06-02", None): 1}
