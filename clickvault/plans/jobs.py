@@ -52,9 +52,9 @@ from clickvault.plans.landing_reports import landing_file_inventory as _inventor
 from clickvault.plans.landing_reports import malformed_landing_lines as _malformed
 from clickvault.plans.landing_reports import schema_drift_by_file as _drift
 from clickvault.plans.medallion import Environment, refresh
-from clickvault.session import new_run_dir, read_table
+from clickvault.session import new_run_dir, read_table, table_path
 from clickvault.sources.landing import SchemaStore, stream_lines_table, stream_parquet
-from clickvault.streaming.pipelines import EventTypeCounts, GoldUserDayStream, run_silver_stream, silver_stream
+from clickvault.streaming.pipelines import EventTypeCounts, GoldUserDayStream, SilverStream, silver_stream
 from clickvault.streaming.replicate import ReplicationStreams
 
 
@@ -464,21 +464,22 @@ def _bronze_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_clickstream_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streaming silver over bronze: watermark, dedup within it, rules; returns the table read back."""
-
+    """Streaming silver over bronze: watermark, dedup within it, enrichment, rules; read back."""
     run = new_run_dir(spark, "silver_stream")
-    rows = silver_stream(_bronze_stream(spark, tables_dir), _users(spark, tables_dir))
-    run_silver_stream(rows, f"{run}/silver_clickstream", f"{run}/_checkpoints/silver")
-    return spark.read.parquet(f"{run}/silver_clickstream")
+    stream = SilverStream(
+        spark, table_path(tables_dir, "dim_users"), f"{run}/silver_clickstream", f"{run}/_checkpoints/silver"
+    )
+    stream.run(silver_stream(_bronze_stream(spark, tables_dir)))
+    return stream.read()
 
 
 def streaming_daily_user_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User-day gold kept current from streaming silver, one touched day at a time."""
-
     run = new_run_dir(spark, "gold_stream")
     silver_path = f"{run}/silver_clickstream"
-    rows = silver_stream(_bronze_stream(spark, tables_dir), _users(spark, tables_dir))
-    run_silver_stream(rows, silver_path, f"{run}/_checkpoints/silver")
+    SilverStream(spark, table_path(tables_dir, "dim_users"), silver_path, f"{run}/_checkpoints/silver").run(
+        silver_stream(_bronze_stream(spark, tables_dir))
+    )
     gold_path = f"{run}/gold_daily_user_metrics"
     GoldUserDayStream(spark, silver_path, gold_path, f"{run}/_checkpoints/gold").run(
         spark.read.parquet(silver_path).schema

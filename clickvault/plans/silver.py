@@ -36,18 +36,8 @@ def masked_dimension(users: DataFrame) -> DataFrame:
     return mask_users(users.select(*USER_COLUMNS))
 
 
-def enrich(events: DataFrame, users: DataFrame) -> DataFrame:
-    """Left-join masked user attributes on the exact ``user_id`` (streaming form).
-
-    Used for stream-static joins, where each micro-batch is joined on its
-    own; the dimension is broadcast only when the planner measures it under
-    the broadcast threshold.
-    """
-    return events.join(masked_dimension(users), "user_id", "left")
-
-
 def enrich_batch(events: DataFrame, users: DataFrame, key_counts_from: DataFrame | None = None) -> DataFrame:
-    """Batch form of ``enrich`` that spreads heavy users over several tasks.
+    """Left-join masked user attributes on the exact ``user_id``, spreading heavy users.
 
     The dimension grows with the data and is not broadcast by force; a user
     holding a large share of the events would otherwise make one task of the

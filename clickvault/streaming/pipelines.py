@@ -1,10 +1,10 @@
 """Streaming silver, streaming gold and running event counts.
 
-* ``silver_stream``: bronze read as a stream, enriched with the masked user
-  dimension (a stream-static join; the dimension is re-read on every run),
-  typed, deduplicated by ``event_id`` within a five-minute event-time
-  watermark, filtered by the silver rules and stamped.  State for a key is
-  dropped once the watermark passes it, so state stays bounded.
+* ``silver_stream`` and ``SilverStream``: bronze read as a stream, typed and
+  deduplicated by ``event_id`` within a five-minute event-time watermark
+  (state for a key is dropped once the watermark passes it, so state stays
+  bounded); each micro-batch is then enriched with the masked user dimension,
+  filtered by the silver rules, stamped and written.
 * ``GoldUserDayStream``: keeps the user-day gold table current from silver
   read as a stream.  Each micro-batch names the days it touches; only those
   days are recomputed from silver and replaced through a dynamic partition
@@ -16,7 +16,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickvault.functions.parse import parse_event_timestamp, type_events
@@ -24,37 +25,84 @@ from clickvault.functions.timeparts import utc_date, utc_midnight
 from clickvault.operators.layout import clustered
 from clickvault.operators.quality import SILVER_RULES, expect_or_drop
 from clickvault.plans import gold
-from clickvault.plans.silver import enrich, silver_columns
+from clickvault.operators.joins import salted_join
+from clickvault.plans.silver import masked_dimension, silver_columns
 
 ALLOWED_LATENESS = "5 minutes"
 
 
-def silver_stream(bronze_stream: DataFrame, users: DataFrame, lateness: str = ALLOWED_LATENESS,
-                  clock: Column | None = None, validate_first: bool = False) -> DataFrame:
-    """Streaming silver rows: enrich, type, watermark, dedup within the watermark, rules.
+def silver_stream(bronze_stream: DataFrame, lateness: str = ALLOWED_LATENESS, validate_first: bool = False) -> DataFrame:
+    """The stateful part of streaming silver: type, watermark, dedup within the watermark.
 
     With ``validate_first`` the rules run before the watermark and the
     deduplication, so invalid rows neither hide valid copies nor advance the
     watermark (a far-future invalid time would otherwise make later rows late).
+    Enrichment and the rules follow per micro-batch (``SilverStream``); the
+    join is one-to-one, so running it after deduplication gives the same rows.
     """
-    typed = type_events(enrich(bronze_stream, users)).select(*silver_columns(bronze_stream.columns))
+    typed = type_events(bronze_stream)
     if validate_first:
         typed = expect_or_drop(typed, SILVER_RULES)
-    deduped = typed.withWatermark("event_timestamp", lateness).dropDuplicatesWithinWatermark(["event_id"])
-    stamp = clock if clock is not None else F.current_timestamp()
-    return expect_or_drop(deduped, SILVER_RULES).withColumn("processing_timestamp", stamp)
+    return typed.withWatermark("event_timestamp", lateness).dropDuplicatesWithinWatermark(["event_id"])
 
 
-def run_silver_stream(silver_rows: DataFrame, silver_path: str, checkpoint: str) -> None:
-    """Append streaming silver to a Parquet table, processing all available input."""
-    (
-        silver_rows.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(silver_path)
-        .awaitTermination()
-    )
+BATCH_COLUMN = "_batch_id"
+
+
+class SilverStream:
+    """Streaming silver: deduplicated bronze, enriched and filtered per micro-batch.
+
+    Each micro-batch is enriched with the masked user dimension, re-read per
+    batch so new dimension files are seen.  The batch's distinct users are
+    counted first: up to ``broadcast_keys`` of them, the dimension is filtered
+    to those users and broadcast (a checked size, and neither side is
+    shuffled); beyond that the batch is joined with hot users salted
+    (``operators.joins``).  Rows failing a rule are dropped, and the batch is
+    written sorted by user and event time to ``<silver>/_batch_id=<n>`` with
+    overwrite, so a retried batch replaces its own output.
+    """
+
+    def __init__(self, spark: SparkSession, users_path: str, silver_path: str, checkpoint: str,
+                 broadcast_keys: int = 1_000_000):
+        self.spark = spark
+        self.users_path = users_path
+        self.silver_path = silver_path.rstrip("/")
+        self.checkpoint = checkpoint
+        self.broadcast_keys = broadcast_keys
+
+    def enrich_batch(self, batch: DataFrame) -> DataFrame:
+        users = masked_dimension(self.spark.read.parquet(self.users_path))
+        keys = batch.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
+        if keys.count() <= self.broadcast_keys:
+            wanted = users.join(F.broadcast(keys), "user_id", "left_semi")
+            return batch.join(F.broadcast(wanted), "user_id", "left")
+        return salted_join(batch, users, "user_id", "left")
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        staged = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            enriched = self.enrich_batch(staged).select(*silver_columns(staged.columns))
+            rows = expect_or_drop(enriched, SILVER_RULES).withColumn("processing_timestamp", F.current_timestamp())
+            (
+                rows.sortWithinPartitions("user_id", "event_timestamp")
+                .write.mode("overwrite")
+                .parquet(f"{self.silver_path}/{BATCH_COLUMN}={batch_id}")
+            )
+        finally:
+            staged.unpersist()
+
+    def run(self, deduped_stream: DataFrame) -> None:
+        """Process all available input, then stop; resumes from the checkpoint."""
+        (
+            deduped_stream.writeStream.foreachBatch(self.write_batch)
+            .option("checkpointLocation", self.checkpoint)
+            .trigger(availableNow=True)
+            .start()
+            .awaitTermination()
+        )
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.silver_path).drop(BATCH_COLUMN)
 
 
 class GoldUserDayStream:
@@ -79,12 +127,12 @@ class GoldUserDayStream:
         )
         if not days:
             return
-        silver_all = self.spark.read.parquet(self.silver_path)
+        silver_all = self.spark.read.parquet(self.silver_path).drop(BATCH_COLUMN)
         ts = F.col("event_timestamp")
         touched = silver_all.filter(
             (ts >= utc_midnight(F.lit(days[0]))) & (ts < utc_midnight(F.date_add(F.lit(days[-1]), 1)))
         ).filter(utc_date(ts).isin(days))
-        table = gold.daily_user_metrics(touched)
+        table = gold.daily_user_metrics(touched.drop(BATCH_COLUMN))
         (
             clustered(table, ["event_date", "user_id"])
             .write.mode("overwrite")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickvault.sources.landing import LINES_SCHEMA, stream_landing_files, stream_lines_table
 from clickvault.streaming.ingest import BronzeIngestion
-from clickvault.streaming.pipelines import run_silver_stream, silver_stream
+from clickvault.streaming.pipelines import SilverStream, silver_stream
 from helpers import BRONZE_SCHEMA, T0, bronze_row, users
 
 
@@ -20,6 +20,8 @@ def _ts(hhmm):
 def test_watermark_dedup_trace(spark, scratch_dir):
     """Five runs on one checkpoint: late rows, state expiry, an idle run and a NULL event time."""
     source, sink, ckpt = f"{scratch_dir}/bronze", f"{scratch_dir}/silver", f"{scratch_dir}/ckpt"
+    users(spark).write.parquet(f"{scratch_dir}/users")
+    silver = SilverStream(spark, f"{scratch_dir}/users", sink, ckpt)
     runs = [
         [("a", "10:00", "1"), ("a", "10:01", "2"), ("bad", "10:00", "-1"), ("bad", "10:01", "3"), ("z", "10:10", "4")],
         [("late", "10:04", "5"), ("edge", "10:05", "6"), ("in", "10:06", "7"), ("z", "10:11", "8"),
@@ -36,8 +38,8 @@ def test_watermark_dedup_trace(spark, scratch_dir):
             data = [bronze_row(i, k, qty=q, ts=_ts(t), ingested=T0 + dt.timedelta(hours=n)) for i, (k, t, q) in enumerate(rows)]
             spark.createDataFrame(data, BRONZE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
         stream = spark.readStream.schema(schema).parquet(source)
-        run_silver_stream(silver_stream(stream, users(spark)), sink, ckpt)
-        out = {(r["event_id"], str(r["quantity"])) for r in spark.read.parquet(sink).collect()} if n or rows else set()
+        silver.run(silver_stream(stream))
+        out = {(r["event_id"], str(r["quantity"])) for r in silver.read().collect()}
         assert out - seen == want, f"run {n + 1}"
         seen = out
 
@@ -132,3 +134,19 @@ def test_running_counts_survive_a_restart(spark, scratch_dir):
     counts.run(spark.readStream.schema(schema).parquet(source))
     got = {(str(r["event_date"]), r["event_type"]): r["events"] for r in spark.read.parquet(f"{scratch_dir}/counts").collect()}
     assert got == {("2025-06-01", "view"): 2, ("None", "view"): 1, ("2025-06-02", None): 1}
+
+
+def test_stream_enrichment_paths_agree(spark, sf0001, scratch_dir):
+    """The broadcast path (few users per batch) and the salted fallback give the same silver."""
+    from clickvault.sources.landing import stream_parquet
+
+    bronze_path = f"{sf0001}/bronze_events.parquet"
+    schema = spark.read.parquet(bronze_path).schema
+    outs = []
+    for limit in (1_000_000, 0):
+        run = f"{scratch_dir}/limit{limit}"
+        stream = SilverStream(spark, f"{sf0001}/dim_users.parquet", f"{run}/silver", f"{run}/ckpt", broadcast_keys=limit)
+        stream.run(silver_stream(stream_parquet(spark, bronze_path, schema)))
+        outs.append(stream.read().drop("processing_timestamp"))
+    assert outs[0].count() == outs[1].count() > 0
+    assert outs[0].exceptAll(outs[1]).count() == 0
