@@ -59,3 +59,23 @@ def test_gap_sessions_break_only_beyond_the_gap(spark):
                  for r in gap_sessions(df).collect())
     assert got == [("u", t, 3, 2), ("u", t + 60 * m + dt.timedelta(microseconds=1), 2, 2),
                    ("v", t + 29 * m, 2, 1), ("w", t, 1, 0)]
+
+
+def test_pairs_from_split_baskets_equal_plain_pairs(spark):
+    import itertools
+    from collections import Counter
+
+    from clickvault.operators.pairs import co_occurring_pairs
+
+    baskets = {"big1": [f"p{i:02d}" for i in range(40)], "big2": [f"p{i:02d}" for i in range(10, 50)],
+               "small": ["p01", "p02", "p45"], "one": ["p99"], "dup": ["p01", "p01", "p02"]}
+    rows = [(b, i) for b, items in baskets.items() for i in items] + [(None, "p01"), ("x", None)]
+    df = spark.createDataFrame(rows, "basket string, item string")
+    want = Counter()
+    for items in baskets.values():
+        for p in itertools.combinations(sorted(set(items)), 2):
+            want[p] += 1
+    want = {p: n for p, n in want.items() if n >= 2}
+    for block_size in (3, 2000):
+        got = {(r["item_a"], r["item_b"]): r["baskets"] for r in co_occurring_pairs(df, "basket", "item", 2, block_size).collect()}
+        assert got == want
