@@ -177,14 +177,17 @@ def daily_product_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: distinct users, sessions and purchasers, and events, from silver."""
     return reports.daily_active_users(_silver(spark, tables_dir))
 
 
 def daily_funnel_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: view, cart, purchase and other counts with view-to-cart and cart-to-purchase rates."""
     return reports.daily_funnel_summary(_silver(spark, tables_dir))
 
 
 def top_products_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products with the highest revenue on each UTC day."""
     return reports.top_products_by_revenue(_silver(spark, tables_dir))
 
 
@@ -195,34 +198,42 @@ def gold_revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per session: user, time span, funnel counts, revenue, conversion and cart abandonment."""
     return reports.session_summary(_silver(spark, tables_dir))
 
 
 def user_lifetime_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user over all time: activity span, active days, events, purchases and revenue."""
     return reports.user_lifetime_summary(_silver(spark, tables_dir))
 
 
 def hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and distinct users per UTC hour and event type."""
     return reports.hourly_event_counts(_silver(spark, tables_dir))
 
 
 def campaign_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and campaign value: purchases, purchasers and revenue."""
     return reports.campaign_daily_revenue(_silver(spark, tables_dir))
 
 
 def weekly_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users by the week of their first event, active in each later week."""
     return reports.weekly_retention_cohorts(_silver(spark, tables_dir))
 
 
 def approx_daily_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct users and sessions per UTC day and product."""
     return reports.approx_daily_reach(_silver(spark, tables_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of purchase revenue per UTC day."""
     return reports.approx_order_value_quantiles(_silver(spark, tables_dir))
 
 
 def anomalous_user_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Robust outlier score per user-day, flagging automated or heavy users."""
     return reports.anomalous_user_days(_silver(spark, tables_dir))
 
 
@@ -230,18 +241,22 @@ def anomalous_user_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passed and failed counts per silver rule over the deduplicated rows."""
     return reports.data_quality_report(_candidates(spark, tables_dir))
 
 
 def rejected_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated rows that fail a silver rule, with every rule they fail."""
     return reports.rejected_events(_candidates(spark, tables_dir))
 
 
 def ingest_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file: bronze rows and rows deduplicated, rejected or kept in silver."""
     return reports.ingest_file_audit(_bronze(spark, tables_dir), _candidates(spark, tables_dir))
 
 
 def dedup_events_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze deduplicated by event_id, keeping each event's first arrival."""
     return dedup_first_arrival(_bronze(spark, tables_dir), ["event_id"])
 
 
@@ -249,34 +264,42 @@ def dedup_events_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_purchase_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases of chosen products from raw bronze: sessions, quantity and mean price."""
     return reports.product_purchase_summary(_bronze(spark, tables_dir))
 
 
 def user_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per known user from raw bronze: events, latest event time, purchase spend, masked email."""
     return reports.user_spend(_bronze(spark, tables_dir), _users(spark, tables_dir))
 
 
 def top_users_by_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 users with the most raw events and their share of all rows."""
     return reports.top_users_by_activity(_bronze(spark, tables_dir))
 
 
 def rescued_field_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze rows per rescued field name."""
     return reports.rescued_field_counts(_bronze(spark, tables_dir))
 
 
 def duplicate_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event ids held by several bronze rows, with file counts and payload conflicts."""
     return reports.duplicate_event_report(_bronze(spark, tables_dir))
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file: rows at or behind the watermark set by earlier files."""
     return reports.late_arrival_report(_bronze(spark, tables_dir))
 
 
 def orphan_user_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze user ids missing from the dimension, with counts and event-time range."""
     return reports.orphan_user_events(_bronze(spark, tables_dir), _users(spark, tables_dir))
 
 
 def cast_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw quantity, price and time values that fail typing, with row counts."""
     return reports.cast_failure_report(_bronze(spark, tables_dir))
 
 
@@ -321,14 +344,17 @@ def _snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_history(spark: SparkSession, tables_dir: str, table_name: str = "silver_clickstream") -> DataFrame:
+    """Versions of a table with commit time and operation."""
     return versions.table_history(_commits(spark, tables_dir), table_name)
 
 
 def latest_commit_per_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest version of every table with its commit details."""
     return versions.latest_commit_per_table(_commits(spark, tables_dir))
 
 
 def commit_order_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commits stamped earlier than the previous version of the same table."""
     return versions.commit_order_anomalies(_commits(spark, tables_dir))
 
 
@@ -357,10 +383,12 @@ def rollback_timestamp(
 
 
 def user_change_feed(spark: SparkSession, tables_dir: str, old_version: int = 1, new_version: int = 2) -> DataFrame:
+    """Row-level changes of the user dimension between two snapshot versions."""
     return versions.change_feed(_snapshots(spark, tables_dir), old_version, new_version)
 
 
 def user_history_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity intervals of each distinct user row across snapshot versions."""
     return versions.history_intervals(_snapshots(spark, tables_dir), _commits(spark, tables_dir), "dim_users")
 
 
@@ -398,14 +426,17 @@ def infer_landing_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def schema_drift_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file, the fields it adds to the schema known from earlier files."""
     return _drift(_lines(spark, tables_dir))
 
 
 def malformed_landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing lines that are not one complete JSON object."""
     return _malformed(_lines(spark, tables_dir))
 
 
 def landing_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file: line counts by kind, re-sent lines and arrival time."""
     return _inventory(_lines(spark, tables_dir))
 
 
@@ -531,10 +562,12 @@ def backup_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backup_content_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row-level multiset difference between bronze and its backup copy."""
     return content_diff(_bronze(spark, tables_dir), read_table(spark, tables_dir, "bronze_mirror"))
 
 
 def backup_file_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file: how bronze and its backup copy differ."""
     return file_diff(_bronze(spark, tables_dir), read_table(spark, tables_dir, "bronze_mirror"))
 
 
