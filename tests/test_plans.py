@@ -34,3 +34,12 @@ def test_silver_scan_reads_only_needed_columns(spark, sf0001):
     plan = jobs.user_spend(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.split("\n") if "ReadSchema" in line and "bronze_events" in line]
     assert scans and all("campaign" not in line and "_rescued_data" not in line for line in scans)
+
+
+def test_command_line_lists_every_job(capsys):
+    from clickvault.__main__ import available_jobs, main
+
+    registry = available_jobs()
+    assert {"daily_user_metrics", "ingest_landing_to_bronze", "backup_verify"} <= set(registry)
+    assert main(["--list"]) == 0
+    assert all(name in capsys.readouterr().out for name in registry)
