@@ -42,4 +42,5 @@ def test_command_line_lists_every_job(capsys):
     registry = available_jobs()
     assert {"daily_user_metrics", "ingest_landing_to_bronze", "backup_verify"} <= set(registry)
     assert main(["--list"]) == 0
-    assert all(name in capsys.readouterr().out for name in registry)
+    listed = capsys.readouterr().out
+    assert all(name in listed for name in registry)
