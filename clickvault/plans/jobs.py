@@ -151,6 +151,10 @@ def write_gold_user_day(spark: SparkSession, silver_df: DataFrame, target: str)
     table = gold.daily_user_metrics(silver_df)
     observed, observation = observe_rules(table, GOLD_USER_RULES, "gold_user_rules")
     write_clustered(observed, target, ["user_id"], partition_by=["event_date"])
+    counts = observation_rows(observation, GOLD_USER_RULES)
+    spark.createDataFrame(counts, "rule string, action string, passed long, failed long").coalesce(1).write.mode(
+        "overwrite"
+    ).json(target.rstrip("/") + "_rule_counts")
     return dict(observation.get)
 
 

@@ -29,6 +29,8 @@ OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
 FIELDS = "_fields"
 RESCUED = "_rescued_data"
 LINEAGE = ("_file_modified_at", "_line_no")
+# Most columns a bronze table may grow to; further keys stay in _rescued_data.
+MAX_COLUMNS = 1000
 
 
 def parsed_fields(line: Column) -> Column:
@@ -54,19 +56,31 @@ def with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def discover_columns(parsed: DataFrame, known: list[str], order: list[Column]) -> list[str]:
+def discover_columns(
+    parsed: DataFrame, known: list[str], order: list[Column], max_columns: int = MAX_COLUMNS
+) -> list[str]:
     """Columns after this batch: ``known`` plus its new keys.
 
     A key is new when no known column or earlier new key equals it ignoring
     case.  New keys are ordered as they appear in the batch's first JSON line
-    (in ``order``), then by name.  Only distinct key names reach the driver.
+    (in ``order``), then by name.  At most ``max_columns`` columns exist;
+    later keys stay in ``_rescued_data``.  Only distinct key names reach the
+    driver, and at most a bounded number of them (earliest first).
     """
+    budget = max_columns - len(known)
+    if budget <= 0:
+        return list(known)
     keyed = parsed.filter(F.col("_keys").isNotNull()).select(
         F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)]).alias("_at"),
         F.posexplode("_keys").alias("pos", "key"),
     )
     firsts = keyed.groupBy("key").agg(F.min(F.struct("_at", "pos")).alias("first"))
-    rows = firsts.select("key", "first._at", "first.pos").collect()
+    rows = (
+        firsts.select("key", "first._at", "first.pos")
+        .orderBy("_at", "pos", "key")
+        .limit(len(known) + 4 * budget)
+        .collect()
+    )
     if not rows:
         return list(known)
     earliest = min(r["_at"] for r in rows)
@@ -79,6 +93,8 @@ def discover_columns(parsed: DataFrame, known: list[str], order: list[Column]) -
     chosen: dict[str, object] = {c.lower(): None for c in known}
     new = []
     for r in ordered:
+        if len(new) >= budget:
+            break
         if r["key"].lower() not in chosen:
             chosen[r["key"].lower()] = r
             new.append(r)
@@ -119,6 +135,7 @@ def lines_to_bronze(
     lines: DataFrame,
     known: list[str],
     ingested_at: Column | None = None,
+    max_columns: int = MAX_COLUMNS,
 ) -> tuple[DataFrame, list[str]]:
     """Turn a batch of landing lines into bronze rows.
 
@@ -135,7 +152,7 @@ def lines_to_bronze(
     )
     parsed = with_fields(staged)
     order = [F.col("_file_modified_at"), F.col("_source_file"), F.col("_line_no")]
-    columns = discover_columns(parsed, known, order)
+    columns = discover_columns(parsed, known, order, max_columns)
     stamp = ingested_at if ingested_at is not None else F.current_timestamp()
     out = project_bronze(parsed, columns).withColumn("_ingested_at", stamp)
     ordered = [*columns, RESCUED, "_ingested_at", "_source_file", *LINEAGE]

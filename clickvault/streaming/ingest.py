@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from clickvault.sources.landing import SchemaStore, lines_to_bronze
+from clickvault.sources.landing import MAX_COLUMNS, SchemaStore, lines_to_bronze
 
 BATCH_COLUMN = "_batch_id"
 
@@ -23,8 +23,10 @@ BATCH_COLUMN = "_batch_id"
 class BronzeIngestion:
     """Load landing lines into bronze incrementally, evolving the schema."""
 
-    def __init__(self, spark: SparkSession, bronze_path: str, checkpoint_path: str, schema_path: str):
+    def __init__(self, spark: SparkSession, bronze_path: str, checkpoint_path: str, schema_path: str,
+                 max_columns: int = MAX_COLUMNS):
         self.spark = spark
+        self.max_columns = max_columns
         self.bronze_path = bronze_path.rstrip("/")
         self.checkpoint_path = checkpoint_path
         self.schemas = SchemaStore(spark, schema_path)
@@ -34,7 +36,7 @@ class BronzeIngestion:
         staged = lines.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             known = self.schemas.load()
-            rows, columns = lines_to_bronze(staged, known)
+            rows, columns = lines_to_bronze(staged, known, max_columns=self.max_columns)
             if columns != known:
                 self.schemas.save(columns)
             rows.write.mode("overwrite").parquet(f"{self.bronze_path}/{BATCH_COLUMN}={batch_id}")

@@ -150,3 +150,17 @@ def test_stream_enrichment_paths_agree(spark, sf0001, scratch_dir):
         outs.append(stream.read().drop("processing_timestamp"))
     assert outs[0].count() == outs[1].count() > 0
     assert outs[0].exceptAll(outs[1]).count() == 0
+
+
+def test_ingestion_caps_columns_and_rescues_the_rest(spark, scratch_dir):
+    lines_path = f"{scratch_dir}/lines"
+    # made-up landing lines whose keys are ids, as some senders write maps
+    _lines(spark, lines_path, "f1", dt.datetime(2025, 6, 1), [
+        json.dumps({"id": 0, "event_id": "E0", "k1": 1, "k2": 2, "k3": 3}),
+    ])
+    ing = BronzeIngestion(spark, f"{scratch_dir}/bronze", f"{scratch_dir}/ckpt", f"{scratch_dir}/schema.json",
+                          max_columns=3)
+    ing.run(stream_lines_table(spark, lines_path))
+    (row,) = ing.read().collect()
+    assert ing.schemas.load() == ["id", "event_id", "k1"]
+    assert json.loads(row["_rescued_data"]) == {"k2": "2", "k3": "3"}
