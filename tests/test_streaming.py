@@ -164,3 +164,32 @@ def test_ingestion_caps_columns_and_rescues_the_rest(spark, scratch_dir):
     (row,) = ing.read().collect()
     assert ing.schemas.load() == ["id", "event_id", "k1"]
     assert json.loads(row["_rescued_data"]) == {"k2": "2", "k3": "3"}
+
+
+def test_medallion_refresh_is_incremental(spark, sf0001, scratch_dir):
+    from clickvault.plans.medallion import Environment, refresh
+
+    lines = spark.read.parquet(f"{sf0001}/landing_lines.parquet")
+    files = sorted(r["file_path"] for r in lines.select("file_path").distinct().collect())
+    first, rest = files[: len(files) // 2], files[len(files) // 2:]
+    landing, users = f"{scratch_dir}/landing_lines", spark.read.parquet(f"{sf0001}/dim_users.parquet")
+    cols = [c for c in spark.read.parquet(f"{sf0001}/landing_lines.parquet").columns]
+
+    def gold(root):
+        return spark.read.parquet(Environment(root).gold_user_day).drop("processed_at").select(
+            "event_date", "user_id", "total_events", "total_revenue", "session_count", "conversion_rate")
+
+    lines.filter(F.col("file_path").isin(first)).select(*cols).write.parquet(f"{landing}/part=1")
+    inc = f"{scratch_dir}/incremental"
+    refresh(spark, inc, stream_lines_table(spark, landing), users)
+    lines.filter(F.col("file_path").isin(rest)).select(*cols).write.parquet(f"{landing}/part=2")
+    refresh(spark, inc, stream_lines_table(spark, landing), users)
+    bronze_rows = Environment(inc).ingestion(spark).read().count()
+    refresh(spark, inc, stream_lines_table(spark, landing), users)
+    assert Environment(inc).ingestion(spark).read().count() == bronze_rows
+
+    whole = f"{scratch_dir}/whole"
+    refresh(spark, whole, stream_lines_table(spark, f"{sf0001}/landing_lines.parquet"), users)
+    a, b = gold(inc), gold(whole)
+    assert a.count() == b.count() > 0
+    assert a.exceptAll(b).count() == 0
