@@ -38,9 +38,7 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
         *[F.col(c) for c in payload],
     )
     first = df.groupBy(*keys).agg(F.min(ordered).alias(_FIRST))
-    return first.select(
-        *[F.col(k) for k in keys], *[F.col(f"{_FIRST}.{c}").alias(c) for c in payload]
-    ).select(*df.columns)
+    return first.select(*[F.col(c) if c in keys else F.col(f"{_FIRST}.{c}").alias(c) for c in df.columns])
 
 
 def dedup_first_arrival(df: DataFrame, keys: Sequence[str] = ("event_id",)) -> DataFrame:

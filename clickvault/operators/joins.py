@@ -75,17 +75,13 @@ def salted_join(
     hot = F.broadcast(hot)
     row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
     spread = F.pmod(row_hash, F.col(SALTS))
-    salted_facts = (
-        facts.join(hot, names, "left")
-        .withColumn(
-            SALT,
-            F.when(_any_null(names), F.pmod(row_hash, F.lit(null_salts)))
-            .when(F.col(SALTS).isNotNull(), spread)
-            .otherwise(F.lit(0))
-            .cast("int"),
-        )
-        .drop(SALTS)
+    salt = (
+        F.when(_any_null(names), F.pmod(row_hash, F.lit(null_salts)))
+        .when(F.col(SALTS).isNotNull(), spread)
+        .otherwise(F.lit(0))
+        .cast("int")
     )
+    salted_facts = facts.join(hot, names, "left").select(*[F.col(c) for c in facts.columns], salt.alias(SALT))
     salted_dim = dim.join(hot, names, "left").select(
         *[F.col(c) for c in dim.columns],
         F.explode(
