@@ -122,3 +122,13 @@ def observation_rows(observation: Observation, rules) -> list[tuple]:
         (r.name, r.action, total - values.get(r.name, 0), values.get(r.name, 0))
         for r in rules
     ]
+
+
+RULE_COUNTS_SCHEMA = "rule string, action string, passed long, failed long"
+
+
+def save_rule_counts(spark, observation: Observation, rules, path: str) -> list[tuple]:
+    """Write a finished observation's per-rule counts as one small JSON file; return them."""
+    counts = observation_rows(observation, rules)
+    spark.createDataFrame(counts, RULE_COUNTS_SCHEMA).coalesce(1).write.mode("overwrite").json(path)
+    return counts

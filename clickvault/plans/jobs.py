@@ -42,8 +42,8 @@ from clickvault.operators.quality import (
     GOLD_USER_RULES,
     SILVER_RULES,
     expect_or_drop,
-    observation_rows,
     observe_rules,
+    save_rule_counts,
 )
 from clickvault.operators.sessions import gap_sessions as _gap_sessions
 from clickvault.plans import gold, reports, silver
@@ -129,11 +129,7 @@ def write_silver(spark: SparkSession, candidates: DataFrame, target: str) -> lis
         "processing_timestamp", F.current_timestamp()
     )
     write_clustered(kept, target, ["user_id", "event_timestamp"])
-    counts = observation_rows(observation, SILVER_RULES)
-    spark.createDataFrame(counts, "rule string, action string, passed long, failed long").coalesce(1).write.mode(
-        "overwrite"
-    ).json(target.rstrip("/") + "_rule_counts")
-    return counts
+    return save_rule_counts(spark, observation, SILVER_RULES, target.rstrip("/") + "_rule_counts")
 
 
 def silver_clickstream_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,10 +147,7 @@ def write_gold_user_day(spark: SparkSession, silver_df: DataFrame, target: str)
     table = gold.daily_user_metrics(silver_df)
     observed, observation = observe_rules(table, GOLD_USER_RULES, "gold_user_rules")
     write_clustered(observed, target, ["user_id"], partition_by=["event_date"])
-    counts = observation_rows(observation, GOLD_USER_RULES)
-    spark.createDataFrame(counts, "rule string, action string, passed long, failed long").coalesce(1).write.mode(
-        "overwrite"
-    ).json(target.rstrip("/") + "_rule_counts")
+    save_rule_counts(spark, observation, GOLD_USER_RULES, target.rstrip("/") + "_rule_counts")
     return dict(observation.get)
 
 

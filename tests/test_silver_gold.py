@@ -124,3 +124,14 @@ def test_validate_first_keeps_the_first_valid_copy(spark):
     ]
     out = silver_batch(bronze(spark, rows), users(spark), validate_first=True).collect()
     assert [(r["event_id"], r["quantity"]) for r in out] == [("E1", 2)]
+
+
+def test_silver_job_records_rule_counts(spark, sf0001):
+    from clickvault.plans.jobs import silver_clickstream_batch
+
+    out = silver_clickstream_batch(spark, sf0001)
+    path = out.inputFiles()[0].rsplit("/silver_clickstream/", 1)[0] + "/silver_clickstream_rule_counts"
+    counts = {r["rule"]: r for r in spark.read.json(path).collect()}
+    assert set(counts) == {r.name for r in SILVER_RULES}
+    rows = {r["passed"] + r["failed"] for r in counts.values()}
+    assert len(rows) == 1 and rows.pop() >= out.count()
