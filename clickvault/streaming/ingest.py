@@ -24,9 +24,11 @@ class BronzeIngestion:
     """Load landing lines into bronze incrementally, evolving the schema."""
 
     def __init__(self, spark: SparkSession, bronze_path: str, checkpoint_path: str, schema_path: str,
-                 max_columns: int = MAX_COLUMNS):
+                 max_columns: int = MAX_COLUMNS, evolve: bool = True):
+        """``evolve=False`` keeps the stored columns fixed: new keys are rescued instead."""
         self.spark = spark
         self.max_columns = max_columns
+        self.evolve = evolve
         self.bronze_path = bronze_path.rstrip("/")
         self.checkpoint_path = checkpoint_path
         self.schemas = SchemaStore(spark, schema_path)
@@ -36,7 +38,8 @@ class BronzeIngestion:
         staged = lines.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             known = self.schemas.load()
-            rows, columns = lines_to_bronze(staged, known, max_columns=self.max_columns)
+            limit = self.max_columns if self.evolve or not known else len(known)
+            rows, columns = lines_to_bronze(staged, known, max_columns=limit)
             if columns != known:
                 self.schemas.save(columns)
             rows.write.mode("overwrite").parquet(f"{self.bronze_path}/{BATCH_COLUMN}={batch_id}")

@@ -193,3 +193,16 @@ def test_medallion_refresh_is_incremental(spark, sf0001, scratch_dir):
     a, b = gold(inc), gold(whole)
     assert a.count() == b.count() > 0
     assert a.exceptAll(b).count() == 0
+
+
+def test_ingestion_without_evolution_rescues_new_keys(spark, scratch_dir):
+    lines_path = f"{scratch_dir}/lines"
+    _lines(spark, lines_path, "f1", dt.datetime(2025, 6, 1), [json.dumps({"id": 0, "event_id": "E0"})])
+    ing = BronzeIngestion(spark, f"{scratch_dir}/bronze", f"{scratch_dir}/ckpt", f"{scratch_dir}/schema.json",
+                          evolve=False)
+    ing.run(stream_lines_table(spark, lines_path))
+    _lines(spark, lines_path, "f2", dt.datetime(2025, 6, 2), [json.dumps({"id": 0, "event_id": "E1", "campaign": "c"})])
+    ing.run(stream_lines_table(spark, lines_path))
+    rows = {r["event_id"]: r for r in ing.read().collect()}
+    assert ing.schemas.load() == ["id", "event_id"] and "campaign" not in ing.read().columns
+    assert json.loads(rows["E1"]["_rescued_data"]) == {"campaign": "c"}
