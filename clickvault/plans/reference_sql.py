@@ -243,7 +243,8 @@ PRODUCT_PURCHASE_SUMMARY_SQL = "WITH " + _TYPED_CTE.replace("{source}", "bronze_
 SELECT product_id, event_type, count(DISTINCT session_id) AS unique_sessions,
   CAST(sum(quantity) AS BIGINT) AS total_qty,
   CASE WHEN bool_or(isnan(unit_price)) THEN CAST('NaN' AS DOUBLE)
-       ELSE CAST({_half_up('sum(CAST(unit_price AS DECIMAL(30,6)))', 'count(unit_price)', 2)} AS DOUBLE) END
+       ELSE CAST({_half_up('sum(CAST(CASE WHEN NOT isnan(unit_price) THEN unit_price END AS DECIMAL(30,6)))',
+                           'count(unit_price)', 2)} AS DOUBLE) END
     AS avg_unit_price
 FROM typed WHERE product_id IN ('PROD_10', 'PROD_25', 'PROD_50') AND event_type = 'purchase'
 GROUP BY product_id, event_type
@@ -255,7 +256,8 @@ SELECT t.user_id, any_value(m.email) AS email, count(t.event_id) AS total_user_e
   CASE WHEN bool_or(t.event_type = 'purchase' AND t.quantity IS NOT NULL AND isnan(t.unit_price))
        THEN CAST('NaN' AS DOUBLE)
        ELSE CAST(ROUND(sum(CASE WHEN t.event_type = 'purchase'
-                                THEN t.quantity * CAST(t.unit_price AS DECIMAL(30,6)) ELSE 0 END), 2) AS DOUBLE) END
+                                THEN t.quantity * CAST(CASE WHEN NOT isnan(t.unit_price) THEN t.unit_price END AS DECIMAL(30,6))
+                                ELSE 0 END), 2) AS DOUBLE) END
     AS total_spend
 FROM typed t JOIN masked m ON t.user_id = m.user_id
 GROUP BY t.user_id
