@@ -585,3 +585,8 @@ def backup_stream_replicate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bronze_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per bronze text column: rows, NULLs, blank values and approximate distinct values."""
     return reports.column_profile(_bronze(spark, tables_dir))
+
+
+def ingestion_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC event day: quantiles of the delay between event time and ingestion."""
+    return reports.ingestion_delay_quantiles(_bronze(spark, tables_dir))

@@ -568,3 +568,32 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None, rsd: flo
     return df.agg(*aggs).select(F.col("_rows").alias("rows"), per_column.alias("p")).select(
         "p.column_name", "rows", "p.null_count", "p.blank_count", "p.approx_distinct"
     )
+
+
+def ingestion_delay_quantiles(bronze: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per UTC event day: how long events took to be ingested, to choose the allowed lateness.
+
+    The delay of a row is ``_ingested_at`` minus its typed event time, in
+    seconds (rows whose time does not parse are left out).  Per day: rows,
+    approximate p50, p95 and p99 of the delay (a bounded quantile sketch per
+    day, rank error at most rows / ``accuracy``), the largest delay, and the
+    share of rows later than five minutes, the silver watermark's lateness.
+    """
+    ts = parse_event_timestamp("event_timestamp")
+    delay = (F.unix_micros("_ingested_at") - F.unix_micros(ts)) / F.lit(1_000_000)
+    rows = bronze.select(utc_date(ts).alias("event_date"), delay.alias("delay")).filter(F.col("delay").isNotNull())
+    agg = rows.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.percentile_approx("delay", [0.5, 0.95, 0.99], accuracy).alias("q"),
+        F.max("delay").alias("max_delay_seconds"),
+        F.count_if(F.col("delay") > 300).alias("_late"),
+    )
+    return agg.select(
+        "event_date",
+        "rows",
+        F.col("q")[0].alias("p50_delay_seconds"),
+        F.col("q")[1].alias("p95_delay_seconds"),
+        F.col("q")[2].alias("p99_delay_seconds"),
+        "max_delay_seconds",
+        (F.col("_late") / F.col("rows")).alias("share_later_than_5_minutes"),
+    )

@@ -76,3 +76,25 @@ def test_column_profile_counts(spark, sf001):
         assert r["blank_count"] == bronze.filter(F.col(c).rlike(r"^\s*$")).count()
         exact = bronze.select(c).distinct().filter(F.col(c).isNotNull()).count()
         assert abs(r["approx_distinct"] - exact) <= max(2, 0.06 * exact)
+
+
+def test_ingestion_delay_quantiles_within_rank_error(spark, sf001):
+    from clickvault.functions.parse import parse_event_timestamp
+
+    bronze = spark.read.parquet(f"{sf001}/bronze_events.parquet")
+    got = {r["event_date"]: r for r in jobs.ingestion_delay_quantiles(spark, sf001).collect()}
+    ts = parse_event_timestamp("event_timestamp")
+    exact = (
+        bronze.select(utc_date(ts).alias("d"), ((F.unix_micros("_ingested_at") - F.unix_micros(ts)) / 1e6).alias("x"))
+        .filter(F.col("x").isNotNull())
+        .groupBy("d").agg(F.sort_array(F.collect_list("x")).alias("v"))
+        .collect()
+    )
+    assert len(got) == len(exact)
+    for r in exact:
+        v, n, row = r["v"], len(r["v"]), got[r["d"]]
+        assert row["rows"] == n and row["max_delay_seconds"] == v[-1]
+        assert row["share_later_than_5_minutes"] == sum(x > 300 for x in v) / n
+        for q, name in ((0.5, "p50_delay_seconds"), (0.95, "p95_delay_seconds"), (0.99, "p99_delay_seconds")):
+            ranks = [i + 1 for i, x in enumerate(v) if x == row[name]]
+            assert ranks and any(abs(k - math.ceil(q * n)) <= max(1, 0.01 * n) for k in ranks)
