@@ -28,9 +28,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
-        root = tempfile.mkdtemp(prefix="clickvault-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clickvault-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
