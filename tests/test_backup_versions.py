@@ -162,3 +162,16 @@ def test_run_backups_creates_then_syncs_then_verifies(spark, scratch_dir):
     _table(spark, src, [bronze_row(0, "E0", file="f1"), bronze_row(1, "E1", file="f2")])
     second = {r["table_name"]: r for r in backup.run_backups(spark, tables, root).collect()}
     assert second["t"]["action"] == "synced" and second["t"]["status"] == "OK" and second["t"]["backup_rows"] == 2
+
+
+def test_restore_all_skips_tables_without_backup(spark, scratch_dir):
+    root = f"{scratch_dir}/backups"
+    table_a, table_b = f"{scratch_dir}/a", f"{scratch_dir}/b"
+    _table(spark, table_a, [bronze_row(0, "A0")])
+    _table(spark, table_b, [bronze_row(0, "B0")])
+    backup.create_backup(spark, "a", "bronze", table_a, root)
+    _table(spark, table_a, [bronze_row(0, "A0"), bronze_row(1, "A1")])
+    result = {s.table_name: s.status for s in backup.restore_all(
+        spark, {"a": ("bronze", table_a), "b": ("silver", table_b)}, root)}
+    assert result == {"a": "OK", "b": "SKIP"}
+    assert spark.read.parquet(table_a).count() == 1 and spark.read.parquet(table_b).count() == 1
