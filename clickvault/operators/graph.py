@@ -20,10 +20,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickvault.operators.joins import hot_keys, salted_join
+from clickvault.operators.joins import ROWS_PER_TASK, hot_keys, salted_join
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000, rows_per_task: int = 2_000_000) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 1000, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Component label (smallest member id) per node of a bipartite edge list.
 
     ``edges`` has columns ``node`` (a user id) and ``attr`` (a linking value).

@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 
 SALT = "_salt"
 SALTS = "_salts"
+# Rows one task handles comfortably; keys with more are salted.
+ROWS_PER_TASK = 2_000_000
 
 
 def _any_null(keys: list[str]):
@@ -55,7 +57,7 @@ def salted_join(
     key: str | list[str],
     how: str = "left",
     key_counts_from: DataFrame | None = None,
-    rows_per_task: int = 2_000_000,
+    rows_per_task: int = ROWS_PER_TASK,
     null_salts: int = 64,
     hot: DataFrame | None = None,
 ) -> DataFrame:

@@ -34,7 +34,7 @@ from clickvault.operators.backup import (
 )
 from clickvault.operators.dedup import dedup_first_arrival
 from clickvault.operators.graph import identity_clusters
-from clickvault.operators.joins import salted_join
+from clickvault.operators.joins import ROWS_PER_TASK, hot_keys, salted_join
 from clickvault.operators.layout import clustered, write_clustered
 from clickvault.operators.layout import skipping_report as _skipping_report
 from clickvault.operators.pairs import co_occurring_pairs
@@ -390,21 +390,24 @@ def user_history_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def events_with_user_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each silver event with the masked email of the dimension version in force at its time."""
+    """Each silver event with the masked email of the dimension version in force at its time.
 
+    Heavy users are found on the raw bronze ``user_id`` column (cheap, and an
+    upper bound of their silver rows); their (version, user) keys are salted
+    in the join with the snapshot rows.
+    """
     events = _silver(spark, tables_dir).select("event_id", "user_id", "event_timestamp")
     dated = versions.attach_version_as_of(events, _commits(spark, tables_dir), "dim_users")
     snaps = (
         _snapshots(spark, tables_dir)
-        .select(F.col("version").alias("snapshot_version"), "user_id", *[c for c in USER_COLUMNS if c != "user_id"])
+        .select(F.col("version").alias("snapshot_version"), *USER_COLUMNS)
         .distinct()
         .select("snapshot_version", "user_id", mask_email("email").alias("email"))
     )
-
-    joined = salted_join(dated, snaps, ["snapshot_version", "user_id"], "left")
-    return joined.select(
-        "event_id", "user_id", "event_timestamp", "snapshot_version", "email"
-    )
+    hot_users = hot_keys(_bronze(spark, tables_dir).select("user_id"), "user_id", ROWS_PER_TASK)
+    hot = snaps.select("snapshot_version", "user_id").distinct().join(F.broadcast(hot_users), "user_id")
+    joined = salted_join(dated, snaps, ["snapshot_version", "user_id"], "left", hot=hot)
+    return joined.select("event_id", "user_id", "event_timestamp", "snapshot_version", "email")
 
 
 # ---------------------------------------------------------------- landing zone
