@@ -47,7 +47,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000, rows_per_task
             F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
         )
         parents = stepped.select(F.col("node").alias("label"), F.col("label").alias("parent_label"))
-        merged = salted_join(stepped, parents, "label", "left", rows_per_task=rows_per_task).select(
+        # Heavy labels are counted on the previous round's checkpointed labels,
+        # so this round's joins are not evaluated twice; salting only affects
+        # how work is spread, never the result.
+        merged = salted_join(
+            stepped, parents, "label", "left", key_counts_from=labels.select("label"), rows_per_task=rows_per_task
+        ).select(
             "node",
             F.least(F.col("label"), F.coalesce(F.col("parent_label"), F.col("label"))).alias("label"),
             "old",
