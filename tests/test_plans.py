@@ -44,3 +44,27 @@ def test_command_line_lists_every_job(capsys):
     assert main(["--list"]) == 0
     listed = capsys.readouterr().out
     assert all(name in listed for name in registry)
+
+
+def test_local_session_without_checkpoint_setting_gets_a_folder(tmp_path, sf0001):
+    """Run in a fresh process whose Spark defaults are empty, so no checkpoint folder is set."""
+    import os
+    import subprocess
+    import sys
+
+    script = (
+        "import sys; sys.path.insert(0, %r)\n"
+        "from pyspark.sql import SparkSession\n"
+        "spark = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+        "from clickvault.session import checkpoint_root\n"
+        "from clickvault.plans import jobs\n"
+        "a, b = checkpoint_root(spark), checkpoint_root(spark)\n"
+        "assert a == b and a\n"
+        "print(jobs.user_identity_graph(spark, %r).count())\n"
+    ) % (os.path.dirname(os.path.dirname(os.path.abspath(__file__))), sf0001)
+    conf_dir = tmp_path / "conf"
+    conf_dir.mkdir()
+    env = dict(os.environ, SPARK_CONF_DIR=str(conf_dir))
+    done = subprocess.run([sys.executable, "-c", script], env=env, capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert done.stdout.strip().split("\n")[-1].isdigit()
