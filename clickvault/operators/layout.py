@@ -41,17 +41,20 @@ def write_clustered(
 
     Range partitioning first samples its input to choose split points; the
     input is persisted (memory, spilling to disk) for the duration of the
-    write so that sampling does not run the upstream plan a second time.
+    write so that sampling does not run the upstream plan a second time.  An
+    input the caller has already cached is used as it is and left cached.
     """
     keys = [*partition_by, *cluster_by]
-    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    owned = not df.is_cached
+    staged = df.persist(StorageLevel.MEMORY_AND_DISK) if owned else df
     try:
         writer = clustered(staged, keys, num_partitions).write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
     finally:
-        staged.unpersist()
+        if owned:
+            staged.unpersist()
 
 
 def skipping_report(table: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
