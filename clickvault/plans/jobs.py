@@ -53,7 +53,7 @@ from clickvault.plans.landing_reports import malformed_landing_lines as _malform
 from clickvault.plans.landing_reports import schema_drift_by_file as _drift
 from clickvault.plans.medallion import Environment, refresh
 from clickvault.session import new_run_dir, read_table, table_path
-from clickvault.sources.landing import SchemaStore, stream_lines_table, stream_parquet
+from clickvault.sources.landing import MAX_COLUMNS, SchemaStore, stream_lines_table, stream_parquet
 from clickvault.streaming.pipelines import EventTypeCounts, GoldUserDayStream, SilverStream, silver_stream
 from clickvault.streaming.replicate import ReplicationStreams
 
@@ -418,10 +418,16 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def infer_landing_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top-level landing fields with first file and line counts; the field list is stored."""
-    fields = _infer(_lines(spark, tables_dir)).cache()
-    names = [r["field_name"] for r in fields.orderBy("first_seen_at", "first_file", "field_name").select("field_name").collect()]
-    SchemaStore(spark, new_run_dir(spark, "schemas") + "/landing_fields.json").save(names)
+    """Top-level landing fields with first file and line counts.
+
+    The earliest fields (at most the ingestion column limit) are stored as the
+    schema that later ingestion runs start from.
+    """
+    fields = _infer(_lines(spark, tables_dir))
+    first = fields.orderBy("first_seen_at", "first_file", "field_name").select("field_name").limit(MAX_COLUMNS)
+    SchemaStore(spark, new_run_dir(spark, "schemas") + "/landing_fields.json").save(
+        [r["field_name"] for r in first.collect()]
+    )
     return fields
 
 
