@@ -206,3 +206,23 @@ def test_ingestion_without_evolution_rescues_new_keys(spark, scratch_dir):
     rows = {r["event_id"]: r for r in ing.read().collect()}
     assert ing.schemas.load() == ["id", "event_id"] and "campaign" not in ing.read().columns
     assert json.loads(rows["E1"]["_rescued_data"]) == {"campaign": "c"}
+
+
+def test_incremental_gold_equals_batch_gold_over_the_same_silver(spark, sf0001, scratch_dir):
+    from clickvault.plans import gold
+    from clickvault.streaming.pipelines import GoldUserDayStream
+
+    bronze = spark.read.parquet(f"{sf0001}/bronze_events.parquet")
+    files = sorted(r["_source_file"] for r in bronze.select("_source_file").distinct().collect())
+    source, silver_path, gold_path = f"{scratch_dir}/bronze", f"{scratch_dir}/silver", f"{scratch_dir}/gold"
+    silver = SilverStream(spark, f"{sf0001}/dim_users.parquet", silver_path, f"{scratch_dir}/ckpt_silver")
+    for part in (files[: len(files) // 2], files[len(files) // 2:]):
+        bronze.filter(F.col("_source_file").isin(part)).write.mode("append").parquet(source)
+        silver.run(silver_stream(spark.readStream.schema(bronze.schema).parquet(source)))
+        GoldUserDayStream(spark, silver_path, gold_path, f"{scratch_dir}/ckpt_gold").run(
+            spark.read.parquet(silver_path).schema)
+    cols = [c for c in gold.USER_DAY_COLUMNS if c != "processed_at"]
+    streamed = spark.read.parquet(gold_path).select(*cols)
+    batch = gold.daily_user_metrics(silver.read()).select(*cols)
+    assert streamed.count() == batch.count() > 0
+    assert streamed.exceptAll(batch).count() == 0
