@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from clickvault.functions.parse import parse_event_timestamp, type_events
 from clickvault.functions.timeparts import utc_date, utc_midnight
 from clickvault.operators.layout import clustered
-from clickvault.operators.quality import SILVER_RULES, expect_or_drop
+from clickvault.operators.quality import SILVER_RULES, expect_or_drop, observe_rules, save_rule_counts
 from clickvault.plans import gold
 from clickvault.operators.joins import salted_join
 from clickvault.plans.silver import masked_dimension, silver_columns
@@ -57,7 +57,8 @@ class SilverStream:
     counted first: up to ``broadcast_keys`` of them, the dimension is filtered
     to those users and broadcast (a checked size, and neither side is
     shuffled); beyond that the batch is joined with hot users salted
-    (``operators.joins``).  Rows failing a rule are dropped, and the batch is
+    (``operators.joins``).  Rows failing a rule are dropped (their counts per
+    rule go to ``<silver>_rule_counts/_batch_id=<n>``), and the batch is
     written sorted by user and event time to ``<silver>/_batch_id=<n>`` with
     overwrite, so a retried batch replaces its own output.
     """
@@ -82,12 +83,16 @@ class SilverStream:
         staged = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             enriched = self.enrich_batch(staged).select(*silver_columns(staged.columns))
-            rows = expect_or_drop(enriched, SILVER_RULES).withColumn("processing_timestamp", F.current_timestamp())
+            observed, observation = observe_rules(enriched, SILVER_RULES, f"silver_rules_{batch_id}")
+            rows = expect_or_drop(observed, SILVER_RULES).withColumn("processing_timestamp", F.current_timestamp())
             (
                 rows.sortWithinPartitions("user_id", "event_timestamp")
                 .write.mode("overwrite")
                 .parquet(f"{self.silver_path}/{BATCH_COLUMN}={batch_id}")
             )
+            save_rule_counts(
+                self.spark, observation, SILVER_RULES, f"{self.silver_path}_rule_counts/{BATCH_COLUMN}={batch_id}"
+            )
         finally:
             staged.unpersist()
 

@@ -226,3 +226,15 @@ def test_incremental_gold_equals_batch_gold_over_the_same_silver(spark, sf0001,
     batch = gold.daily_user_metrics(silver.read()).select(*cols)
     assert streamed.count() == batch.count() > 0
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_stream_records_rule_counts_per_batch(spark, sf0001, scratch_dir):
+    from clickvault.sources.landing import stream_parquet
+
+    bronze_path = f"{sf0001}/bronze_events.parquet"
+    stream = SilverStream(spark, f"{sf0001}/dim_users.parquet", f"{scratch_dir}/silver", f"{scratch_dir}/ckpt")
+    stream.run(silver_stream(stream_parquet(spark, bronze_path, spark.read.parquet(bronze_path).schema)))
+    counts = spark.read.json(f"{scratch_dir}/silver_rule_counts").collect()
+    assert {r["rule"] for r in counts} >= {"valid_quantity", "valid_event_timestamp"}
+    judged = {r["passed"] + r["failed"] for r in counts}
+    assert len(judged) == 1 and judged.pop() >= stream.read().count()
