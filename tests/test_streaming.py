@@ -236,5 +236,9 @@ def test_stream_records_rule_counts_per_batch(spark, sf0001, scratch_dir):
     stream.run(silver_stream(stream_parquet(spark, bronze_path, spark.read.parquet(bronze_path).schema)))
     counts = spark.read.json(f"{scratch_dir}/silver_rule_counts").collect()
     assert {r["rule"] for r in counts} >= {"valid_quantity", "valid_event_timestamp"}
-    judged = {r["passed"] + r["failed"] for r in counts}
-    assert len(judged) == 1 and judged.pop() >= stream.read().count()
+    # a stateful stream may also run empty batches that only advance the watermark
+    judged = {}
+    for r in counts:
+        judged[r["rule"]] = judged.get(r["rule"], 0) + r["passed"] + r["failed"]
+    totals = set(judged.values())
+    assert len(totals) == 1 and totals.pop() >= stream.read().count()
