@@ -242,3 +242,22 @@ def test_stream_records_rule_counts_per_batch(spark, sf0001, scratch_dir):
         judged[r["rule"]] = judged.get(r["rule"], 0) + r["passed"] + r["failed"]
     totals = set(judged.values())
     assert len(totals) == 1 and totals.pop() >= stream.read().count()
+
+
+def test_continuous_replication_reports_status_and_stops(spark, scratch_dir):
+    from clickvault.streaming.replicate import ReplicationStreams
+
+    source, replica = f"{scratch_dir}/src", f"{scratch_dir}/replica"
+    spark.createDataFrame([bronze_row(0, "E0")], BRONZE_SCHEMA).write.parquet(source)
+    streams = ReplicationStreams(spark, f"{scratch_dir}/ckpt")
+    query = streams.start("events", source, replica)
+    try:
+        query.processAllAvailable()
+        spark.createDataFrame([bronze_row(1, "E1")], BRONZE_SCHEMA).write.mode("append").parquet(source)
+        query.processAllAvailable()
+        (status,) = streams.status()
+        assert status.name == "backup_stream_events" and status.active
+    finally:
+        stopped = streams.stop()
+    assert [s.active for s in stopped] == [False]
+    assert sorted(r["event_id"] for r in spark.read.parquet(replica).collect()) == ["E0", "E1"]
