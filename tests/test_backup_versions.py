@@ -175,3 +175,31 @@ def test_restore_all_skips_tables_without_backup(spark, scratch_dir):
         spark, {"a": ("bronze", table_a), "b": ("silver", table_b)}, root)}
     assert result == {"a": "OK", "b": "SKIP"}
     assert spark.read.parquet(table_a).count() == 1 and spark.read.parquet(table_b).count() == 1
+
+
+def test_json_export_replaces_target_contents(spark, sf0001, scratch_dir):
+    from clickvault.plans.jobs import write_events_json
+
+    target = f"{scratch_dir}/json"
+    spark.createDataFrame([bronze_row(0, "OLD")], BRONZE_SCHEMA).write.json(target)
+    back = write_events_json(spark, sf0001, target=target)
+    bronze = spark.read.parquet(f"{sf0001}/bronze_events.parquet")
+    assert back.count() == bronze.count() and back.filter(F.col("event_id") == "OLD").count() == 0
+    assert back.exceptAll(bronze).count() == 0
+    assert len([f for f in back.inputFiles()]) > 1 or bronze.rdd.getNumPartitions() == 1
+
+
+def test_rollback_writes_only_on_request(spark, sf0001, scratch_dir):
+    import os
+
+    from clickvault.plans.jobs import rollback_timestamp, rollback_version
+
+    target = f"{scratch_dir}/dim_users"
+    rows = rollback_version(spark, sf0001, 1)
+    assert rows.count() > 0 and not os.path.exists(target)
+    rollback_version(spark, sf0001, 1, write_to=target)
+    assert spark.read.parquet(target).count() == rows.count()
+    with pytest.raises(ValueError):
+        rollback_version(spark, sf0001, 99)
+    with pytest.raises(ValueError):
+        rollback_timestamp(spark, sf0001, "2020-01-01")
