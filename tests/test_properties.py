@@ -95,3 +95,30 @@ def test_typing_matches_plain_python(spark, values):
             assert g is None and w is None
         else:
             assert g == w or math.isclose(g, w, rel_tol=1e-15)
+
+
+@settings(max_examples=5, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.integers(-(10**12), 10**12), st.integers(1, 10**6), st.sampled_from([2, 4])),
+        min_size=1,
+        max_size=80,
+    )
+)
+def test_half_up_ratio_matches_decimal(spark, cases):
+    from decimal import Decimal
+
+    from clickvault.functions.money import half_up_ratio
+
+    df = spark.createDataFrame(
+        [(i, Decimal(n) / 100, d, s) for i, (n, d, s) in enumerate(cases)], "i int, n decimal(20,2), d long, s int"
+    )
+    got = {}
+    for scale in (2, 4):
+        for r in df.filter(F.col("s") == scale).select("i", half_up_ratio(F.col("n"), F.col("d"), scale).alias("r")).collect():
+            got[r["i"]] = r["r"]
+    for i, (n, d, s) in enumerate(cases):
+        # exact half up of (n / 100) / d to s places, in integers: halves go away from zero
+        units = (2 * abs(n) * 10**s + 100 * d) // (200 * d)
+        want = Decimal(units if n >= 0 else -units).scaleb(-s)
+        assert got[i] == want, (n, d, s, got[i], want)
