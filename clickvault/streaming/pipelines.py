@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickvault.functions.parse import parse_event_timestamp, type_events
-from clickvault.functions.timeparts import utc_date, utc_midnight
+from clickvault.functions.timeparts import utc_date
 from clickvault.operators.layout import clustered
 from clickvault.operators.quality import SILVER_RULES, expect_or_drop, observe_rules, save_rule_counts
 from clickvault.plans import gold
@@ -47,6 +47,8 @@ def silver_stream(bronze_stream: DataFrame, lateness: str = ALLOWED_LATENESS, va
 
 
 BATCH_COLUMN = "_batch_id"
+# Partition column of streamed silver: the UTC day of the event.
+DAY_COLUMN = "_event_day"
 
 
 class SilverStream:
@@ -60,7 +62,9 @@ class SilverStream:
     (``operators.joins``).  Rows failing a rule are dropped (their counts per
     rule go to ``<silver>_rule_counts/_batch_id=<n>``), and the batch is
     written sorted by user and event time to ``<silver>/_batch_id=<n>`` with
-    overwrite, so a retried batch replaces its own output.
+    overwrite, so a retried batch replaces its own output.  Inside a batch
+    folder rows are partitioned by UTC event day (``_event_day``), which lets
+    day-level readers such as ``GoldUserDayStream`` prune to the days they need.
     """
 
     def __init__(self, spark: SparkSession, users_path: str, silver_path: str, checkpoint: str,
@@ -86,8 +90,10 @@ class SilverStream:
             observed, observation = observe_rules(enriched, SILVER_RULES, f"silver_rules_{batch_id}")
             rows = expect_or_drop(observed, SILVER_RULES).withColumn("processing_timestamp", F.current_timestamp())
             (
-                rows.sortWithinPartitions("user_id", "event_timestamp")
+                rows.withColumn(DAY_COLUMN, utc_date(F.col("event_timestamp")))
+                .sortWithinPartitions(DAY_COLUMN, "user_id", "event_timestamp")
                 .write.mode("overwrite")
+                .partitionBy(DAY_COLUMN)
                 .parquet(f"{self.silver_path}/{BATCH_COLUMN}={batch_id}")
             )
             save_rule_counts(
@@ -107,7 +113,7 @@ class SilverStream:
         )
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.silver_path).drop(BATCH_COLUMN)
+        return self.spark.read.parquet(self.silver_path).drop(BATCH_COLUMN, DAY_COLUMN)
 
 
 class GoldUserDayStream:
@@ -123,8 +129,8 @@ class GoldUserDayStream:
         """Recompute and replace the gold days touched by one micro-batch of silver rows.
 
         The touched days (at most one per calendar day, so a short list) are
-        collected to build literal filters: a time range that Parquet can use
-        to skip files, and the exact set of days.
+        collected to filter silver on its day partitions, so only those days'
+        folders are read.
         """
         days = sorted(
             r["d"] for r in batch.select(utc_date(F.col("event_timestamp")).alias("d")).distinct().collect()
@@ -132,12 +138,9 @@ class GoldUserDayStream:
         )
         if not days:
             return
-        silver_all = self.spark.read.parquet(self.silver_path).drop(BATCH_COLUMN)
-        ts = F.col("event_timestamp")
-        touched = silver_all.filter(
-            (ts >= utc_midnight(F.lit(days[0]))) & (ts < utc_midnight(F.date_add(F.lit(days[-1]), 1)))
-        ).filter(utc_date(ts).isin(days))
-        table = gold.daily_user_metrics(touched.drop(BATCH_COLUMN))
+        silver_all = self.spark.read.parquet(self.silver_path)
+        touched = silver_all.filter(F.col(DAY_COLUMN).isin(days)).drop(BATCH_COLUMN, DAY_COLUMN)
+        table = gold.daily_user_metrics(touched)
         (
             clustered(table, ["event_date", "user_id"])
             .write.mode("overwrite")
