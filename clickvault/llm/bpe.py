@@ -18,8 +18,10 @@ from __future__ import annotations
 
 import base64
 import functools
+import itertools
 import os
 import re
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,9 @@ _CHUNK = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 _NONE = np.int32(2**31 - 1)
 _WIDEST = 128
 _LONG_TEXT = 1 << 20
+# Texts whose distinct pieces are merged together, and cells of one matrix; both bound memory.
+_TEXTS = 2_500
+_CELLS = 1 << 19
 
 
 class PairRanks:
@@ -80,9 +85,13 @@ class BytePairEncoder:
 
     def __init__(self, rank_file: bytes, pattern: str):
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines())}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        tokens = {rank: token for token, rank in self.ranks.items()}
         self._pattern = regex.compile(pattern)
-        self._pad = max(self.tokens) + 1
+        self._pad = max(tokens) + 1
+        in_order = [tokens.get(rank, b"") for rank in range(self._pad)]
+        self._token_bytes = np.frombuffer(b"".join(in_order), np.uint8)
+        self._token_lengths = np.array(list(map(len, in_order)))
+        self._token_starts = np.cumsum(self._token_lengths) - self._token_lengths
         self._bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = np.array(
             [
@@ -98,49 +107,51 @@ class BytePairEncoder:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Offsets per text and the ids of all texts in a row."""
-        number: dict[str, int] = {}
-        chunks = [
-            np.fromiter((number.setdefault(c, len(number)) for c in _chunks(text or "")), np.int64) for text in texts
-        ]
-        starts, ids = self._encode_chunks(list(number))
-        order = np.concatenate([np.zeros(0, np.int64), *chunks])
-        lengths = np.diff(starts)[order]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        # Position k of the result lies in the chunk that covers it, at the same distance from its start.
-        source = np.repeat(starts[order] - ends[:-1], lengths) + np.arange(ends[-1])
-        return ends[np.cumsum([0, *map(len, chunks)])], ids[source]
-
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
-    def _encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        number: dict[str, int] = {}
-        pieces = [[number.setdefault(p, len(number)) for p in self._pattern.findall(c)] for c in chunks]
-        merged = self._encode_pieces([p.encode() for p in number])
-        parts = [merged[k] for own in pieces for k in own]
-        sizes = [sum(len(merged[k]) for k in own) for own in pieces]
-        return np.cumsum([0, *sizes]), np.concatenate([np.zeros(0, np.int32), *parts])
-
-    def _encode_pieces(self, pieces: list[bytes]) -> list[np.ndarray]:
-        result: list[np.ndarray] = [None] * len(pieces)
-        buckets: dict[int, list[int]] = {}
-        for k, piece in enumerate(pieces):
-            if (whole := self.ranks.get(piece)) is not None:
-                result[k] = np.array([whole], np.int32)
-            elif len(piece) > _WIDEST:
-                result[k] = self._merge_long(self._bytes[np.frombuffer(piece, np.uint8)])
-            else:
-                buckets.setdefault(-(-len(piece) // 4) * 4, []).append(k)
-        for width, members in buckets.items():
-            for first in range(0, len(members), 1 << 15):
-                rows = members[first : first + (1 << 15)]
-                raw = np.frombuffer(b"".join(pieces[k].ljust(width, b"\0") for k in rows), np.uint8)
-                matrix = self._bytes[raw].reshape(-1, width)
-                lengths = np.array([len(pieces[k]) for k in rows])
-                matrix[np.arange(width) >= lengths[:, None]] = self._pad
-                for k, row, n in zip(rows, *self._merge_rows(matrix, lengths)):
-                    result[k] = row[:n]
-        return result
+        number = _numbering()
+        chunks = [np.fromiter(map(number.__getitem__, _chunks(text or "")), np.int32) for text in texts]
+        starts, lengths, ids = self._encode_chunks(list(number))
+        order = np.concatenate([np.zeros(0, np.int32), *chunks])
+        ends = np.concatenate([[0], np.cumsum(lengths[order])])
+        return ends[np.cumsum([0, *map(len, chunks)])], ids[_runs(starts[order], lengths[order])]
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes of all ids in a row."""
+        return self._token_bytes[_runs(self._token_starts[ids], self._token_lengths[ids])].tobytes()
+
+    def _encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and number of the ids of each chunk, and the ids."""
+        number = _numbering()
+        pieces = list(map(self._pattern.findall, chunks))
+        order = np.fromiter(map(number.__getitem__, itertools.chain.from_iterable(pieces)), np.int32)
+        starts, lengths, ids = self._encode_pieces([p.encode() for p in number])
+        ends = np.concatenate([[0], np.cumsum(lengths[order])])[np.cumsum([0, *map(len, pieces)])]
+        return ends[:-1], np.diff(ends), ids[_runs(starts[order], lengths[order])]
+
+    def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and number of the ids of each piece, and the ids."""
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        whole = np.fromiter((self.ranks.get(p, -1) for p in pieces), np.int32, len(pieces))
+        starts, lengths = np.zeros(len(pieces), np.int64), np.ones(len(pieces), np.int64)
+        done = [whole[whole >= 0]]
+        starts[whole >= 0] = np.arange(len(done[0]))
+        reached = len(done[0])
+        widths = np.where(whole >= 0, 0, -(-sizes // 4) * 4)
+        for width in np.unique(widths[widths > 0]):
+            members = np.flatnonzero(widths == width)
+            for rows in np.array_split(members, -(-len(members) * width // _CELLS)):
+                if width > _WIDEST:
+                    merged = [self._merge_long(self._bytes[np.frombuffer(pieces[k], np.uint8)]) for k in rows]
+                    lengths[rows] = list(map(len, merged))
+                    done += merged
+                else:
+                    raw = np.frombuffer(b"".join(pieces[k].ljust(width, b"\0") for k in rows), np.uint8)
+                    matrix = self._bytes[raw].reshape(-1, width)
+                    matrix[np.arange(width) >= sizes[rows, None]] = self._pad
+                    matrix, lengths[rows] = self._merge_rows(matrix, sizes[rows])
+                    done.append(matrix[np.arange(width) < lengths[rows, None]])
+                starts[rows] = reached + np.cumsum(lengths[rows]) - lengths[rows]
+                reached += lengths[rows].sum()
+        return starts, lengths, np.concatenate(done)
 
     def _merge_rows(self, matrix: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge every row of a padded matrix to the end; ids and their number per row."""
@@ -199,6 +210,17 @@ class BytePairEncoder:
         return ids
 
 
+def _numbering() -> defaultdict:
+    """Numbers for keys in the order in which they are first asked for."""
+    return defaultdict(itertools.count().__next__)
+
+
+def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Positions of runs of the given starts and lengths, one run after the other."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+
+
 def _chunks(text: str):
     """White space with the word after it; the split pattern never matches across chunks."""
     if len(text) < _LONG_TEXT:
@@ -231,8 +253,12 @@ def encode(
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        offsets, flat = _encoder(shared.value, pattern).encode(texts.to_pylist())
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int32()))
+        encoder = _encoder(shared.value, pattern)
+        lists = [pa.array([], pa.list_(pa.int32()))]
+        for first in range(0, len(texts), _TEXTS):
+            offsets, flat = encoder.encode(texts[first : first + _TEXTS].to_pylist())
+            lists.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int32())))
+        return pa.concat_arrays(lists)
 
     return docs.withColumn(ids, token_ids(F.col(f"`{text}`")))
 
@@ -244,6 +270,7 @@ def decode(docs: DataFrame, rank_file: str | None = None, ids: str = "ids", deco
     @F.arrow_udf("binary")
     def token_bytes(lists: pa.Array) -> pa.Array:
         encoder = _encoder(shared.value, SPLIT_PATTERN)
-        return pa.array([encoder.decode(x.as_py() or []) for x in lists], pa.binary())
+        offsets, flat = lists.offsets.to_numpy(), lists.values.to_numpy()
+        return pa.array([encoder.decode(flat[a:b]) for a, b in zip(offsets, offsets[1:])], pa.binary())
 
     return docs.withColumn(decoded, token_bytes(F.col(f"`{ids}`")))
