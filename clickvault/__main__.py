@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m clickvault JOB TABLES_DIR [--out PATH] [--show N]
+    python -m clickvault JOB TABLES_DIR [--target PATH] [--out PATH] [--show N]
     spark-submit --py-files clickvault.zip -m clickvault JOB TABLES_DIR --out PATH
 
 JOB is any job of ``clickvault.plans.jobs`` (see ``--list``).  The result is
@@ -35,6 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("--out", help="write the result as Parquet to this path")
+    parser.add_argument("--target", help="table or environment root that the job writes to and finds again")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -46,10 +47,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry or not args.tables_dir:
         parser.error(f"unknown job {args.job!r} or missing TABLES_DIR (use --list)")
+    options = {"target": args.target} if args.target else {}
+    if options and "target" not in inspect.signature(registry[args.job]).parameters:
+        parser.error(f"{args.job} takes no --target")
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"clickvault-{args.job}").getOrCreate()
-    result = registry[args.job](spark, args.tables_dir)
+    result = registry[args.job](spark, args.tables_dir, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 RATE = "decimal(14,4)"
+# Prices that can be summed exactly over any number of rows.
+PRICE = "decimal(24,6)"
 _WORK = "decimal(38,6)"
 
 
@@ -39,8 +41,8 @@ def half_up_ratio(numerator: Column, denominator: Column, scale: int) -> Column:
 
 
 def half_up_mean(total: Column, count: Column, scale: int, out_type: str) -> Column:
-    """Mean ``total / count`` rounded half up to ``scale`` places, cast to ``out_type``."""
-    return half_up_ratio(total, count, scale).cast(out_type)
+    """Mean ``total / count`` rounded half up to ``scale`` places as ``out_type``; NULL if it does not fit."""
+    return half_up_ratio(total, count, scale).try_cast(out_type)
 
 
 def safe_rate(numerator: Column, denominator: Column) -> Column:

@@ -14,16 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An optional sign followed by ASCII digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # A decimal number with an optional exponent: "12", "12.5", ".5", "1e3".
-NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # YYYY-MM-DD, 'T' or a space, HH:MM:SS, optional fraction, optional zone.
 TIMESTAMP_TEXT = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 # The zone part alone, to tell zoned text from zone-less text.
-ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 TYPED_COLUMNS = ("quantity", "unit_price", "event_timestamp")
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -252,7 +253,8 @@ def sync_backup(spark: SparkSession, source_path: str, backup_path: str) -> dict
 def restore_table(spark: SparkSession, table_path: str, backup_path: str) -> str:
     """Replace a table with its backup: write to staging, then swap directories.
 
-    Returns "OK", or "FAIL" (and touches nothing) when no backup exists.  The
+    Returns "OK", or "FAIL" when no backup exists or the swap fails; the table is
+    then as it was.  The
     replaced copy is kept beside the table.  A ``_RESTORE_EPOCH`` marker in
     the restored table tells stream readers to start from a new checkpoint.
     """
@@ -263,9 +265,10 @@ def restore_table(spark: SparkSession, table_path: str, backup_path: str) -> str
     staging = f"{table_path.rstrip('/')}.restore-{run}"
     read_backup(spark, backup_path).write.parquet(staging)
     fs.write_text(f"{staging}/_RESTORE_EPOCH", run)
-    if fs.exists(table_path):
-        fs.rename(table_path, f"{table_path.rstrip('/')}.replaced-{run}")
-    fs.rename(staging, table_path)
+    try:
+        fs.swap(staging, table_path, f"{table_path.rstrip('/')}.replaced-{run}")
+    except (OSError, Py4JJavaError):
+        return "FAIL"
     return "OK"
 
 

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickvault.sources.landing import quoted
+
 _FIRST = "_first"
 
 
@@ -35,10 +37,10 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
     payload = [c for c in df.columns if c not in keys]
     ordered = F.struct(
         *[o.alias(f"_order{i}") for i, o in enumerate(order)],
-        *[F.col(c) for c in payload],
+        *[F.col(quoted(c)) for c in payload],
     )
     first = df.groupBy(*keys).agg(F.min(ordered).alias(_FIRST))
-    return first.select(*[F.col(c) if c in keys else F.col(f"{_FIRST}.{c}").alias(c) for c in df.columns])
+    return first.select(*[F.col(c) if c in keys else F.col(_FIRST)[c].alias(c) for c in df.columns])
 
 
 def dedup_first_arrival(df: DataFrame, keys: Sequence[str] = ("event_id",)) -> DataFrame:

@@ -29,6 +29,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickvault.sources.landing import quoted
+
 SALT = "_salt"
 SALTS = "_salts"
 # Rows one task handles comfortably; keys with more are salted.
@@ -75,7 +77,7 @@ def salted_join(
         counted = key_counts_from if key_counts_from is not None else facts.select(*names)
         hot = hot_keys(counted, names, rows_per_task)
     hot = F.broadcast(hot)
-    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
+    row_hash = F.xxhash64(*[F.col(quoted(c)) for c in facts.columns])
     spread = F.pmod(row_hash, F.col(SALTS))
     salt = (
         F.when(_any_null(names), F.pmod(row_hash, F.lit(null_salts)))
@@ -83,9 +85,9 @@ def salted_join(
         .otherwise(F.lit(0))
         .cast("int")
     )
-    salted_facts = facts.join(hot, names, "left").select(*[F.col(c) for c in facts.columns], salt.alias(SALT))
+    salted_facts = facts.join(hot, names, "left").select(*[F.col(quoted(c)) for c in facts.columns], salt.alias(SALT))
     salted_dim = dim.join(hot, names, "left").select(
-        *[F.col(c) for c in dim.columns],
+        *[F.col(quoted(c)) for c in dim.columns],
         F.explode(
             F.when(F.col(SALTS).isNotNull(), F.sequence(F.lit(0), F.col(SALTS) - 1)).otherwise(F.array(F.lit(0)))
         ).alias(SALT),

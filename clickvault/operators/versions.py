@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickvault.functions.masks import USER_COLUMNS
+from clickvault.functions.timeparts import utc_date
+from clickvault.operators.joins import salted_join
 
 COMMIT_COLUMNS = ("table_name", "version", "committed_at", "operation", "num_rows")
 
@@ -202,42 +204,47 @@ def as_of_versions(commits: DataFrame, table_name: str) -> DataFrame:
     )
 
 
+def versions_by_day(commits: DataFrame, table_name: str) -> DataFrame:
+    """Per UTC day from the first to the last commit: the version in force at its start and the day's steps.
+
+    Columns are day, at_start and steps, an array of (valid_from, version) in order.
+    """
+    steps = as_of_versions(commits, table_name)
+    daily = steps.groupBy(utc_date(F.col("valid_from")).alias("day")).agg(
+        F.array_sort(F.collect_list(F.struct("valid_from", "version"))).alias("steps")
+    )
+    by_day = Window.orderBy("day")
+    last = F.element_at("steps", -1)["version"]
+    spans = daily.withColumns({"before": F.lag(last).over(by_day), "next": F.lead("day").over(by_day), "after": last})
+    # Days without a commit start with the version that the last commit day left.
+    days = F.sequence("day", F.coalesce(F.date_sub("next", 1), "day"))
+    each = spans.select("*", F.explode(days).alias("on"))
+    own = F.col("on") == F.col("day")
+    return each.select(
+        F.col("on").alias("day"),
+        F.when(own, F.col("before")).otherwise(F.col("after")).alias("at_start"),
+        F.when(own, F.col("steps")).otherwise(F.slice("steps", 1, 0)).alias("steps"),
+    )
+
+
 def attach_version_as_of(
-    events: DataFrame,
-    commits: DataFrame,
-    table_name: str,
-    ts_col: str = "event_timestamp",
-    broadcast_limit: int = 10_000,
+    events: DataFrame, commits: DataFrame, table_name: str, ts_col: str = "event_timestamp"
 ) -> DataFrame:
     """Add ``snapshot_version``: the version of ``table_name`` in force at each event's time.
 
-    The version steps come from the commit log.  When there are at most
-    ``broadcast_limit`` steps (checked with a count of the log, not assumed)
-    they are broadcast and matched by range; beyond that both sides are keyed
-    by UTC day - each step listed under every day it covers - and joined on
-    the day, so the join stays an equi-join whatever the history length.
+    Events meet the version history on their UTC day, those after the last commit on
+    its day, so this is an equi-join whatever the length of the history.  Events
+    before the first commit have no version.
     """
-    from clickvault.functions.timeparts import utc_date
-
-    steps = as_of_versions(commits, table_name)
+    days = versions_by_day(commits, table_name).withColumnRenamed("day", "_day")
+    last_day = days.agg(F.max("_day")).first()[0]
     ts = F.col(ts_col)
-    in_step = (ts >= F.col("valid_from")) & (F.col("valid_to").isNull() | (ts < F.col("valid_to")))
-    if steps.count() <= broadcast_limit:
-        joined = events.join(F.broadcast(steps), in_step, "left")
-    else:
-        last = events.select(F.max(ts_col)).scalar()
-        days = steps.withColumn(
-            "_day",
-            F.explode(
-                F.sequence(
-                    utc_date(F.col("valid_from")),
-                    utc_date(F.coalesce(F.col("valid_to"), F.greatest(last, F.col("valid_from")))),
-                )
-            ),
-        )
-        joined = events.withColumn("_day", utc_date(ts)).join(days, ["_day"], "left")
-        joined = joined.filter(F.col("version").isNull() | in_step).drop("_day")
-    return joined.drop("valid_from", "valid_to").withColumnRenamed("version", "snapshot_version")
+    dated = events.withColumn("_day", F.least(utc_date(ts), F.lit(last_day).cast("date")))
+    dated = dated.withColumn("_day", F.when(ts.isNotNull(), F.col("_day")))
+    joined = salted_join(dated, days, "_day", "left")
+    reached = F.filter("steps", lambda s: s["valid_from"] <= ts)
+    version = F.when(F.size(reached) > 0, F.try_element_at(reached, F.lit(-1))["version"]).otherwise(F.col("at_start"))
+    return joined.withColumn("snapshot_version", version).drop("_day", "steps", "at_start")
 
 
 def apply_changes_in_place(spark, target_path: str, changes: DataFrame) -> None:
@@ -255,8 +262,7 @@ def apply_changes_in_place(spark, target_path: str, changes: DataFrame) -> None:
     run = uuid.uuid4().hex
     staging = f"{target_path.rstrip('/')}.merge-{run}"
     apply_changes(spark.read.parquet(target_path), changes).write.parquet(staging)
-    fs.rename(target_path, f"{target_path.rstrip('/')}.replaced-{run}")
-    fs.rename(staging, target_path)
+    fs.swap(staging, target_path, f"{target_path.rstrip('/')}.replaced-{run}")
 
 
 def append_snapshot(

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickvault.functions.money import MONEY, half_up_mean, revenue, safe_rate
+from clickvault.functions.money import MONEY, PRICE, half_up_mean, revenue, safe_rate
 from clickvault.functions.timeparts import utc_date
 from clickvault.operators.quality import GOLD_PRODUCT_RULES, GOLD_USER_RULES, expect_or_drop
 
@@ -72,7 +72,7 @@ def daily_user_metrics(silver: DataFrame, clock: Column | None = None) -> DataFr
         "view_count",
         "cart_count",
         "purchase_count",
-        F.col("_revenue_sum").cast(MONEY).alias("total_revenue"),
+        F.col("_revenue_sum").try_cast(MONEY).alias("total_revenue"),
         half_up_mean(F.col("_revenue_sum"), F.col("_revenue_n"), 2, MONEY).alias("avg_order_value"),
         F.col("max_order_value").cast(MONEY).alias("max_order_value"),
         "unique_products_viewed",
@@ -88,7 +88,8 @@ def daily_user_metrics(silver: DataFrame, clock: Column | None = None) -> DataFr
 def daily_product_metrics(silver: DataFrame, clock: Column | None = None) -> DataFrame:
     """One row per UTC day and product: funnel, revenue, price, reach and rates."""
     rows = expect_or_drop(with_date_and_revenue(silver), GOLD_PRODUCT_RULES)
-    price = F.when(~F.isnan("unit_price"), F.col("unit_price").cast("decimal(30,6)"))
+    number = F.when(~F.isnan("unit_price"), F.col("unit_price"))
+    price = number.try_cast(PRICE)
     agg = rows.groupBy("event_date", "product_id").agg(
         _type_count("view").alias("view_count"),
         _type_count("cart").alias("cart_count"),
@@ -98,6 +99,7 @@ def daily_product_metrics(silver: DataFrame, clock: Column | None = None) -> Dat
         F.sum("quantity").cast("long").alias("total_quantity_sold"),
         F.sum(price).alias("_price_sum"),
         F.count(price).alias("_price_n"),
+        F.count(number).alias("_number_n"),
         F.count_distinct("user_id").alias("unique_users"),
         F.count_distinct("session_id").alias("unique_sessions"),
     )
@@ -108,10 +110,12 @@ def daily_product_metrics(silver: DataFrame, clock: Column | None = None) -> Dat
         "view_count",
         "cart_count",
         "purchase_count",
-        F.col("_revenue_sum").cast(MONEY).alias("total_revenue"),
+        F.col("_revenue_sum").try_cast(MONEY).alias("total_revenue"),
         half_up_mean(F.col("_revenue_sum"), F.col("_revenue_n"), 2, MONEY).alias("avg_revenue_per_event"),
         "total_quantity_sold",
-        half_up_mean(F.col("_price_sum"), F.col("_price_n"), 2, MONEY).alias("avg_unit_price"),
+        # A price too large to sum exactly makes the mean too large for its column.
+        F.when(F.col("_price_n") == F.col("_number_n"), half_up_mean(F.col("_price_sum"), F.col("_price_n"), 2, MONEY))
+        .alias("avg_unit_price"),
         "unique_users",
         "unique_sessions",
         safe_rate(F.col("purchase_count"), F.col("cart_count")).alias("cart_to_purchase_rate"),

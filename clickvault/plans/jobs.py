@@ -9,6 +9,8 @@ session's checkpoint root and return what they wrote, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,8 +54,8 @@ from clickvault.plans.landing_reports import landing_file_inventory as _inventor
 from clickvault.plans.landing_reports import malformed_landing_lines as _malformed
 from clickvault.plans.landing_reports import schema_drift_by_file as _drift
 from clickvault.plans.medallion import Environment, refresh
-from clickvault.session import new_run_dir, read_table, table_path
-from clickvault.sources.landing import MAX_COLUMNS, SchemaStore, stream_lines_table, stream_parquet
+from clickvault.session import FileSystem, new_run_dir, read_table, table_path
+from clickvault.sources.landing import discover_columns, quoted, stream_lines_table, stream_parquet, with_fields
 from clickvault.streaming.pipelines import EventTypeCounts, GoldUserDayStream, SilverStream, silver_stream
 from clickvault.streaming.replicate import ReplicationStreams
 
@@ -66,8 +68,8 @@ def _users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "dim_users")
 
 
-def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return silver.silver_batch(_bronze(spark, tables_dir), _users(spark, tables_dir))
+def _silver(spark: SparkSession, tables_dir: str, *more: str) -> DataFrame:
+    return silver.silver_events(_bronze(spark, tables_dir), *more)
 
 
 def _candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,8 +85,10 @@ def typed_bronze_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def masked_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The user dimension with name, email, card and IP masked."""
-    return mask_users(_users(spark, tables_dir).select(*USER_COLUMNS))
+    """The user dimension with name, email, card and IP masked, published as view ``dim_users_masked``."""
+    masked = mask_users(_users(spark, tables_dir).select(*USER_COLUMNS))
+    masked.createOrReplaceTempView("dim_users_masked")
+    return masked
 
 
 def mask_user_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,18 +99,18 @@ def mask_user_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mask_functions_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the five masks as SQL functions and apply them with a SQL query."""
     register_mask_functions(spark)
-    view = "clickvault_dim_users"
-    _users(spark, tables_dir).createOrReplaceTempView(view)
+    # Passed as an argument: a named view would leave clear values open to later queries.
     return spark.sql(
-        f"""
+        """
         SELECT user_id,
                mask_user_id(user_id)            AS masked_user_id,
                mask_name(full_name)             AS full_name,
                mask_email(email)                AS email,
                mask_credit_card(credit_card_num) AS credit_card_num,
                mask_ip(ip_address)              AS ip_address
-        FROM {view}
-        """
+        FROM {users}
+        """,
+        users=_users(spark, tables_dir),
     )
 
 
@@ -156,16 +160,16 @@ def write_gold_product_day(spark: SparkSession, silver_df: DataFrame, target: st
     write_clustered(gold.daily_product_metrics(silver_df), target, ["product_id"], partition_by=["event_date"])
 
 
-def daily_user_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_user_metrics(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Build the user-day gold table from silver, replace it, and return it read back."""
-    target = new_run_dir(spark, "gold") + "/gold_daily_user_metrics"
+    target = target or new_run_dir(spark, "gold") + "/gold_daily_user_metrics"
     write_gold_user_day(spark, _silver(spark, tables_dir), target)
     return spark.read.parquet(target).select(*gold.USER_DAY_COLUMNS)
 
 
-def daily_product_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_product_metrics(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Build the product-day gold table from silver, replace it, and return it read back."""
-    target = new_run_dir(spark, "gold") + "/gold_product_daily_metrics"
+    target = target or new_run_dir(spark, "gold") + "/gold_product_daily_metrics"
     write_gold_product_day(spark, _silver(spark, tables_dir), target)
     return spark.read.parquet(target).select(*gold.PRODUCT_DAY_COLUMNS)
 
@@ -211,7 +215,7 @@ def hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def campaign_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day and campaign value: purchases, purchasers and revenue."""
-    return reports.campaign_daily_revenue(_silver(spark, tables_dir))
+    return reports.campaign_daily_revenue(_silver(spark, tables_dir, "campaign"))
 
 
 def weekly_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -355,6 +359,13 @@ def commit_order_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.commit_order_anomalies(_commits(spark, tables_dir))
 
 
+def _replace_table(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Write ``rows`` beside the table at ``path`` and swap; the replaced table is kept."""
+    run, base = uuid.uuid4().hex, path.rstrip("/")
+    rows.write.parquet(f"{base}.rollback-{run}")
+    FileSystem(spark).swap(f"{base}.rollback-{run}", base, f"{base}.replaced-{run}")
+
+
 def rollback_version(
     spark: SparkSession, tables_dir: str, version: int = 1, write_to: str | None = None
 ) -> DataFrame:
@@ -363,7 +374,7 @@ def rollback_version(
     versions.require_version(_commits(spark, tables_dir), "dim_users", version)
     rows = versions.snapshot_rows(_snapshots(spark, tables_dir), version)
     if write_to:
-        rows.write.mode("overwrite").parquet(write_to)
+        _replace_table(spark, rows, write_to)
     return rows
 
 
@@ -375,7 +386,7 @@ def rollback_timestamp(
     resolved = versions.resolve_version_at(_commits(spark, tables_dir), "dim_users", instant)
     rows = versions.snapshot_rows(_snapshots(spark, tables_dir), resolved)
     if write_to:
-        rows.write.mode("overwrite").parquet(write_to)
+        _replace_table(spark, rows, write_to)
     return rows.select(F.lit(resolved).cast("long").alias("resolved_version"), *USER_COLUMNS)
 
 
@@ -417,18 +428,18 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "landing_lines")
 
 
-def infer_landing_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+def infer_landing_schema(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Top-level landing fields with first file and line counts.
 
-    The earliest fields (at most the ingestion column limit) are stored as the
-    schema that later ingestion runs start from.
+    The fields, one per spelling that differs in more than case, are stored as the schema
+    that ingestion into the environment ``target`` (default: a new one) starts from.
     """
-    fields = _infer(_lines(spark, tables_dir))
-    first = fields.orderBy("first_seen_at", "first_file", "field_name").select("field_name").limit(MAX_COLUMNS)
-    SchemaStore(spark, new_run_dir(spark, "schemas") + "/landing_fields.json").save(
-        [r["field_name"] for r in first.collect()]
-    )
-    return fields
+    lines = _lines(spark, tables_dir)
+    order = [F.col("file_modified_at"), F.col("file_path"), F.col("line_no")]
+    env = Environment(target or new_run_dir(spark, "medallion"))
+    store = env.ingestion(spark).schemas
+    store.save(discover_columns(with_fields(lines), store.load(), order))
+    return _infer(lines)
 
 
 def schema_drift_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -446,20 +457,23 @@ def landing_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _inventory(_lines(spark, tables_dir))
 
 
-def ingest_landing_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest the landing lines incrementally into a new bronze table; return it read back."""
-    env = Environment(new_run_dir(spark, "medallion"))
+def ingest_landing_to_bronze(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Ingest landing lines not yet loaded into the bronze table of an environment; return it read back.
+
+    ``target`` is the environment's root folder, by default a new one.
+    """
+    env = Environment(target or new_run_dir(spark, "medallion"))
     ingestion = env.ingestion(spark)
     ingestion.run(stream_lines_table(spark, f"{tables_dir.rstrip('/')}/landing_lines.parquet"))
     bronze = ingestion.read()
-    return bronze.select(*[c for c in bronze.columns if c not in ("_file_modified_at", "_line_no")])
+    return bronze.select(*[quoted(c) for c in bronze.columns if c not in ("_file_modified_at", "_line_no")])
 
 
-def medallion_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def medallion_refresh(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Landing lines through bronze and silver into both gold tables; returns the user-day table."""
     result = refresh(
         spark,
-        new_run_dir(spark, "medallion"),
+        target or new_run_dir(spark, "medallion"),
         stream_lines_table(spark, f"{tables_dir.rstrip('/')}/landing_lines.parquet"),
         _users(spark, tables_dir),
     )

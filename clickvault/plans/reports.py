@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickvault.functions.masks import mask_email
-from clickvault.functions.money import half_up_ratio, safe_rate
+from clickvault.functions.money import PRICE, half_up_ratio, safe_rate
 from clickvault.functions.parse import (
     parse_event_timestamp,
     parse_quantity,
@@ -333,13 +333,18 @@ def top_users_by_activity(bronze: DataFrame, n: int = 100) -> DataFrame:
 
 
 def _price_mean_or_nan(price: Column) -> tuple[list[Column], Column]:
-    """Aggregates and final expression for a half-up mean that is NaN when any value is."""
+    """Aggregates and final expression for a half-up mean that is NaN when any value is.
+
+    With a price too large for exact sums the mean is that of the doubles.
+    """
     aggs = [
-        F.sum(F.when(~F.isnan(price), price.cast("decimal(30,6)"))).alias("_p_sum"),
+        F.sum(F.when(~F.isnan(price), price.try_cast(PRICE))).alias("_p_sum"),
+        F.avg(price).alias("_p_mean"),
+        F.max(~F.isnan(price) & price.try_cast(PRICE).isNull()).alias("_p_large"),
         F.count(F.when(~F.isnan(price), price)).alias("_p_n"),
         F.max(F.isnan(price)).alias("_p_nan"),
     ]
-    final = F.when(F.col("_p_nan"), F.lit(float("nan"))).otherwise(
+    final = F.when(F.col("_p_nan"), F.lit(float("nan"))).when(F.col("_p_large"), F.col("_p_mean")).otherwise(
         half_up_ratio(F.col("_p_sum"), F.col("_p_n"), 2).cast("double")
     )
     return aggs, final
@@ -384,17 +389,22 @@ def user_spend(bronze: DataFrame, users: DataFrame) -> DataFrame:
     q = parse_quantity("quantity")
     p = parse_unit_price("unit_price")
     is_purchase = F.col("event_type") == "purchase"
-    term = F.when(is_purchase, q.cast("decimal(20,0)") * p.cast("decimal(30,6)")).otherwise(F.lit(0))
+    exact = p.try_cast(PRICE)
+    term = F.when(is_purchase, q.cast("decimal(10,0)") * exact).otherwise(F.lit(0))
+    # A price too large for exact sums: the user's spend is then summed as doubles.
+    large = is_purchase & q.isNotNull() & ~F.isnan(p) & exact.isNull()
     term_nan = is_purchase & q.isNotNull() & F.isnan(p)
     per_user = bronze.groupBy("user_id").agg(
         F.count("event_id").alias("total_user_events"),
         F.max(parse_event_timestamp("event_timestamp")).alias("latest_event_timestamp"),
         F.sum(term).alias("_spend"),
         F.max(term_nan).alias("_spend_nan"),
+        F.max(large).alias("_spend_large"),
+        F.sum(F.when(is_purchase, q * p)).alias("_spend_double"),
     )
     dim = users.select("user_id", mask_email("email").alias("email"))
     joined = per_user.join(dim, "user_id", "inner")
-    spend = F.when(F.col("_spend_nan"), F.lit(float("nan"))).otherwise(
+    spend = F.when(F.col("_spend_nan"), F.lit(float("nan"))).when(F.col("_spend_large"), F.col("_spend_double")).otherwise(
         F.round(F.col("_spend"), 2).cast("double")
     )
     return joined.select(

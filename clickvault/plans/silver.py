@@ -25,8 +25,13 @@ from clickvault.functions.parse import TYPED_COLUMNS, type_events
 from clickvault.operators.dedup import bronze_arrival_order, keep_first
 from clickvault.operators.joins import salted_join
 from clickvault.operators.quality import SILVER_RULES, expect_or_drop
+from clickvault.sources.landing import quoted
 
 USER_ATTRIBUTES = [c for c in USER_COLUMNS if c != "user_id"]
+# What reports on events work with.
+EVENT_COLUMNS = (
+    "event_id", "user_id", "session_id", "product_id", "event_type", "quantity", "unit_price", "event_timestamp"
+)
 # Lineage columns some bronze tables carry for ordering; not part of silver.
 LINEAGE_COLUMNS = ("_file_modified_at", "_line_no")
 
@@ -46,9 +51,17 @@ def enrich_batch(events: DataFrame, users: DataFrame, key_counts_from: DataFrame
     return salted_join(events, masked_dimension(users), "user_id", "left", key_counts_from)
 
 
+def payload_columns(bronze_columns: list[str]) -> list[str]:
+    """Bronze columns other than those named like a masked user attribute."""
+    return [c for c in bronze_columns if c.lower() not in USER_ATTRIBUTES]
+
+
 def silver_columns(bronze_columns: list[str]) -> list[str]:
-    """Output column order: event_id, other bronze columns, user attributes."""
-    rest = [c for c in bronze_columns if c != "event_id" and c not in LINEAGE_COLUMNS]
+    """Output column order: event_id, other bronze columns, user attributes.
+
+    Payload fields named like a user attribute are left out: they are not masked.
+    """
+    rest = [c for c in payload_columns(bronze_columns) if c != "event_id" and c not in LINEAGE_COLUMNS]
     return ["event_id", *rest, *USER_ATTRIBUTES]
 
 
@@ -57,7 +70,7 @@ def valid_raw_rows(bronze: DataFrame) -> DataFrame:
     raw = {c: f"_raw_{c}" for c in TYPED_COLUMNS}
     typed = type_events(bronze.withColumns({v: F.col(k) for k, v in raw.items()}))
     valid = expect_or_drop(typed, SILVER_RULES)
-    return valid.withColumns({k: F.col(v) for k, v in raw.items()}).select(*bronze.columns)
+    return valid.withColumns({k: F.col(v) for k, v in raw.items()}).select(*map(quoted, bronze.columns))
 
 
 def silver_candidates(
@@ -71,10 +84,23 @@ def silver_candidates(
     hides later valid ones; with ``validate_first`` rows failing a rule are
     removed before deduplication and the first valid copy is kept.
     """
+    bronze = bronze.select(*map(quoted, payload_columns(bronze.columns)))
     source = valid_raw_rows(bronze) if validate_first else bronze
     deduped = keep_first(source, ["event_id"], order if order is not None else bronze_arrival_order())
     typed = type_events(enrich_batch(deduped, users, key_counts_from=bronze.select("user_id")))
-    return typed.select(*silver_columns(bronze.columns))
+    return typed.select(*map(quoted, silver_columns(bronze.columns)))
+
+
+def silver_events(bronze: DataFrame, *more: str) -> DataFrame:
+    """Valid first arrivals for reports that need no user attribute.
+
+    Each event is joined to one user at most, so leaving out the join changes no
+    row.  Only ``EVENT_COLUMNS`` and ``more`` are read: columns are chosen before
+    deduplication, which carries whole rows.
+    """
+    narrow = bronze.select(*EVENT_COLUMNS, *more, "id", "_ingested_at", "_source_file")
+    first = keep_first(narrow, ["event_id"], bronze_arrival_order())
+    return expect_or_drop(type_events(first), SILVER_RULES).select(*EVENT_COLUMNS, *more)
 
 
 def silver_batch(

@@ -82,8 +82,25 @@ class FileSystem:
     def is_dir(self, path: str) -> bool:
         return bool(self._fs(path).getFileStatus(self._path(path)).isDirectory())
 
-    def rename(self, src: str, dst: str) -> bool:
-        return bool(self._fs(src).rename(self._path(src), self._path(dst)))
+    def rename(self, src: str, dst: str) -> None:
+        """Move ``src`` to ``dst``; raises when the file system refuses."""
+        if not self._fs(src).rename(self._path(src), self._path(dst)):
+            raise OSError(f"could not rename {src} to {dst}")
+
+    def swap(self, staging: str, target: str, replaced: str) -> None:
+        """Put the table ``staging`` in the place of ``target``, which is kept as ``replaced``.
+
+        If the second step fails the old table moves back, so readers always find one.
+        """
+        had_table = self.exists(target)
+        if had_table:
+            self.rename(target, replaced)
+        try:
+            self.rename(staging, target)
+        except Exception:
+            if had_table:
+                self.rename(replaced, target)
+            raise
 
     def mkdirs(self, path: str) -> bool:
         return bool(self._fs(path).mkdirs(self._path(path)))

@@ -29,14 +29,41 @@ OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
 FIELDS = "_fields"
 RESCUED = "_rescued_data"
 LINEAGE = ("_file_modified_at", "_line_no")
-# Most columns a bronze table may grow to; further keys stay in _rescued_data.
-MAX_COLUMNS = 1000
+# Columns that ingestion writes itself; a field of such a name, or without a name, is rescued.
+RESERVED = ("", RESCUED, "_ingested_at", "_source_file", *LINEAGE, "_batch_id", FIELDS, "_keys")
+# Numbers that Spark's JSON reader would rewrite: "1.50", "1e3", "-0", more digits than a double holds.
+_REWRITTEN_NUMBER = r"[0-9]\.[0-9]*0(?![0-9])|[0-9][eE][+-]?[0-9]|-0|[0-9]{16}|[0-9.]{17}"
+# Everything up to the next number outside of quotes, then the number.
+_BARE_NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def quoted(name: str) -> str:
+    """A column name as a reference that works whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _one_object(line: Column) -> Column:
+    """Fields of a line that holds exactly one JSON object, else NULL.
+
+    Read as the only element of an array, so text after the object is an error
+    instead of being ignored.
+    """
+    objects = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<map<string,string>>", STRICT_JSON)
+    return F.when(line.rlike(OBJECT_SHAPE) & (F.size(objects) == 1), F.get(objects, F.lit(0)))
 
 
 def parsed_fields(line: Column) -> Column:
-    """The line's top-level fields as a string map, NULL when it is not one JSON object."""
-    fields = F.from_json(line, "map<string,string>", STRICT_JSON)
-    return F.when(line.rlike(OBJECT_SHAPE), fields)
+    """The line's top-level fields as a string map, NULL when it is not one JSON object.
+
+    Numbers keep their spelling: where the reader would change it, the numbers are put
+    in quotes first and read as text.  Nested values stay as they are.
+    """
+    fields = _one_object(line)
+    as_text = _one_object(F.regexp_replace(line, _BARE_NUMBER, '$1"$2"'))
+    spelled = F.transform_values(
+        fields, lambda k, v: F.when(v.rlike(r"^[\[{]"), v).otherwise(F.try_element_at(as_text, k))
+    )
+    return F.when(line.rlike(_REWRITTEN_NUMBER) & as_text.isNotNull(), spelled).otherwise(fields)
 
 
 def line_kind(line: Column) -> Column:
@@ -56,49 +83,29 @@ def with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def discover_columns(
-    parsed: DataFrame, known: list[str], order: list[Column], max_columns: int = MAX_COLUMNS
-) -> list[str]:
+def discover_columns(parsed: DataFrame, known: list[str], order: list[Column]) -> list[str]:
     """Columns after this batch: ``known`` plus its new keys.
 
     A key is new when no known column or earlier new key equals it ignoring
     case.  New keys are ordered as they appear in the batch's first JSON line
-    (in ``order``), then by name.  At most ``max_columns`` columns exist;
-    later keys stay in ``_rescued_data``.  Only distinct key names reach the
-    driver, and at most a bounded number of them (earliest first).
+    (in ``order``), then by name.  Only new key names reach the driver, one per
+    spelling; senders that put ids into keys should ingest with a fixed schema.
     """
-    budget = max_columns - len(known)
-    if budget <= 0:
-        return list(known)
     keyed = parsed.filter(F.col("_keys").isNotNull()).select(
         F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)]).alias("_at"),
         F.posexplode("_keys").alias("pos", "key"),
     )
-    firsts = keyed.groupBy("key").agg(F.min(F.struct("_at", "pos")).alias("first"))
-    rows = (
-        firsts.select("key", "first._at", "first.pos")
-        .orderBy("_at", "pos", "key")
-        .limit(len(known) + 4 * budget)
-        .collect()
-    )
+    taken = {c.lower() for c in (*known, *RESERVED)}
+    firsts = keyed.groupBy(F.lower("key").alias("folded")).agg(F.min(F.struct("_at", "pos", "key")).alias("first"))
+    rows = firsts.filter(~F.col("folded").isin(list(taken))).select("first.*").collect()
     if not rows:
         return list(known)
-    earliest = min(r["_at"] for r in rows)
+    earliest = keyed.agg(F.min("_at")).first()[0]
 
     def rank(r):
-        in_first = r["_at"] == earliest
-        return (0, r["pos"], r["key"]) if in_first else (1, 0, r["key"])
+        return (0, r["pos"], r["key"]) if r["_at"] == earliest else (1, 0, r["key"])
 
-    ordered = sorted(rows, key=lambda r: (r["_at"], r["pos"]))
-    chosen: dict[str, object] = {c.lower(): None for c in known}
-    new = []
-    for r in ordered:
-        if len(new) >= budget:
-            break
-        if r["key"].lower() not in chosen:
-            chosen[r["key"].lower()] = r
-            new.append(r)
-    return list(known) + [r["key"] for r in sorted(new, key=rank)]
+    return list(known) + [r["key"] for r in sorted(rows, key=rank)]
 
 
 def project_bronze(parsed: DataFrame, columns: list[str], line_col: str = "line") -> DataFrame:
@@ -135,14 +142,15 @@ def lines_to_bronze(
     lines: DataFrame,
     known: list[str],
     ingested_at: Column | None = None,
-    max_columns: int = MAX_COLUMNS,
+    evolve: bool = True,
 ) -> tuple[DataFrame, list[str]]:
     """Turn a batch of landing lines into bronze rows.
 
     ``lines`` has file_path, file_modified_at, line_no and line.  Returns the
     rows (payload columns, ``_rescued_data``, ``_ingested_at``,
     ``_source_file`` and the lineage columns ``_file_modified_at`` and
-    ``_line_no``) and the extended column list.
+    ``_line_no``) and the extended column list.  Without ``evolve`` a known
+    column list stays as it is and new keys are rescued.
     """
     staged = lines.select(
         "line",
@@ -152,34 +160,38 @@ def lines_to_bronze(
     )
     parsed = with_fields(staged)
     order = [F.col("_file_modified_at"), F.col("_source_file"), F.col("_line_no")]
-    columns = discover_columns(parsed, known, order, max_columns)
+    columns = discover_columns(parsed, known, order) if evolve or not known else list(known)
     stamp = ingested_at if ingested_at is not None else F.current_timestamp()
     out = project_bronze(parsed, columns).withColumn("_ingested_at", stamp)
     ordered = [*columns, RESCUED, "_ingested_at", "_source_file", *LINEAGE]
-    return out.select(*ordered), columns
+    return out.select(*map(quoted, ordered)), columns
 
 
-def stream_lines_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table of landing lines as a stream of appended files.
+def stream_lines_table(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Read a table of landing lines as a stream of appended files, at most ``max_files`` per micro-batch.
 
     ``path`` may be a folder of Parquet files or a single Parquet file.
     """
-    return stream_parquet(spark, path, LINES_SCHEMA)
+    return stream_parquet(spark, path, LINES_SCHEMA, max_files)
 
 
-def stream_parquet(spark: SparkSession, path: str, schema) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of a table folder, or of a single-file table."""
-    reader = spark.readStream.schema(schema)
+    reader = _limited(spark.readStream.schema(schema), max_files)
     if FileSystem(spark).is_dir(path):
         return reader.parquet(path)
     parent, name = path.rstrip("/").rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
-def stream_landing_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+def _limited(reader, max_files: int | None):
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
+
+def stream_landing_files(spark: SparkSession, landing_dir: str, max_files: int | None = None) -> DataFrame:
     """Read a landing folder of JSON-lines files (batches may be sub-folders) as a stream of lines."""
     raw = (
-        spark.readStream.format("text")
+        _limited(spark.readStream.format("text"), max_files)
         .option("recursiveFileLookup", "true")
         .load(landing_dir)
         .select(

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from clickvault.sources.landing import MAX_COLUMNS, SchemaStore, lines_to_bronze
+from clickvault.sources.landing import SchemaStore, lines_to_bronze, quoted
 
 BATCH_COLUMN = "_batch_id"
 
@@ -24,10 +24,9 @@ class BronzeIngestion:
     """Load landing lines into bronze incrementally, evolving the schema."""
 
     def __init__(self, spark: SparkSession, bronze_path: str, checkpoint_path: str, schema_path: str,
-                 max_columns: int = MAX_COLUMNS, evolve: bool = True):
+                 evolve: bool = True):
         """``evolve=False`` keeps the stored columns fixed: new keys are rescued instead."""
         self.spark = spark
-        self.max_columns = max_columns
         self.evolve = evolve
         self.bronze_path = bronze_path.rstrip("/")
         self.checkpoint_path = checkpoint_path
@@ -38,8 +37,7 @@ class BronzeIngestion:
         staged = lines.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             known = self.schemas.load()
-            limit = self.max_columns if self.evolve or not known else len(known)
-            rows, columns = lines_to_bronze(staged, known, max_columns=limit)
+            rows, columns = lines_to_bronze(staged, known, evolve=self.evolve)
             if columns != known:
                 self.schemas.save(columns)
             rows.write.mode("overwrite").parquet(f"{self.bronze_path}/{BATCH_COLUMN}={batch_id}")
@@ -47,15 +45,16 @@ class BronzeIngestion:
         finally:
             staged.unpersist()
 
-    def run(self, lines_stream: DataFrame, max_files_per_trigger: int | None = None) -> None:
-        """Process everything available now, then stop (a triggered, resumable run)."""
+    def run(self, lines_stream: DataFrame) -> None:
+        """Process everything available now, then stop (a triggered, resumable run).
+
+        Limit the size of micro-batches with ``max_files`` of the stream readers.
+        """
         writer = (
             lines_stream.writeStream.foreachBatch(lambda df, i: self.load_batch(df, i))
             .option("checkpointLocation", self.checkpoint_path)
             .trigger(availableNow=True)
         )
-        if max_files_per_trigger:
-            writer = writer.option("maxFilesPerTrigger", max_files_per_trigger)
         writer.start().awaitTermination()
 
     def read(self) -> DataFrame:
@@ -63,4 +62,4 @@ class BronzeIngestion:
         df = self.spark.read.option("mergeSchema", "true").parquet(self.bronze_path)
         columns = self.schemas.load()
         tail = ["_rescued_data", "_ingested_at", "_source_file", "_file_modified_at", "_line_no"]
-        return df.select(*columns, *[c for c in tail if c in df.columns])
+        return df.select(*map(quoted, columns), *[c for c in tail if c in df.columns])

@@ -26,14 +26,14 @@ def test_plan_has_no_python_and_no_cartesian(spark, sf0001, name):
     plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan
-    if name != "events_with_user_as_of":
-        assert "BroadcastNestedLoopJoin" not in plan
+    assert "BroadcastNestedLoopJoin" not in plan
 
 
 def test_silver_scan_reads_only_needed_columns(spark, sf0001):
-    plan = jobs.user_spend(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    plan = jobs.daily_active_users(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.split("\n") if "ReadSchema" in line and "bronze_events" in line]
     assert scans and all("campaign" not in line and "_rescued_data" not in line for line in scans)
+    assert "dim_users" not in plan
 
 
 def test_command_line_lists_every_job(capsys):

@@ -152,18 +152,24 @@ def test_stream_enrichment_paths_agree(spark, sf0001, scratch_dir):
     assert outs[0].exceptAll(outs[1]).count() == 0
 
 
-def test_ingestion_caps_columns_and_rescues_the_rest(spark, scratch_dir):
+def test_every_field_becomes_a_column(spark, scratch_dir):
     lines_path = f"{scratch_dir}/lines"
-    # made-up landing lines whose keys are ids, as some senders write maps
-    _lines(spark, lines_path, "f1", dt.datetime(2025, 6, 1), [
-        json.dumps({"id": 0, "event_id": "E0", "k1": 1, "k2": 2, "k3": 3}),
-    ])
-    ing = BronzeIngestion(spark, f"{scratch_dir}/bronze", f"{scratch_dir}/ckpt", f"{scratch_dir}/schema.json",
-                          max_columns=3)
+    # made-up landing line with very many fields
+    _lines(spark, lines_path, "f1", dt.datetime(2025, 6, 1), [json.dumps({f"k{n}": n for n in range(1200)})])
+    ing = BronzeIngestion(spark, f"{scratch_dir}/bronze", f"{scratch_dir}/ckpt", f"{scratch_dir}/schema.json")
+    ing.run(stream_lines_table(spark, lines_path))
+    assert ing.schemas.load() == [f"k{n}" for n in range(1200)]
+    assert ing.read().select("k1199", "_rescued_data").collect() == [("1199", None)]
+
+
+def test_fixed_schema_rescues_new_fields(spark, scratch_dir):
+    lines_path = f"{scratch_dir}/lines"
+    _lines(spark, lines_path, "f1", dt.datetime(2025, 6, 1), [json.dumps({"id": 0, "k1": 1, "k2": 2})])
+    ing = BronzeIngestion(spark, f"{scratch_dir}/bronze", f"{scratch_dir}/ckpt", f"{scratch_dir}/schema.json", evolve=False)
+    ing.schemas.save(["id"])
     ing.run(stream_lines_table(spark, lines_path))
     (row,) = ing.read().collect()
-    assert ing.schemas.load() == ["id", "event_id", "k1"]
-    assert json.loads(row["_rescued_data"]) == {"k2": "2", "k3": "3"}
+    assert ing.schemas.load() == ["id"] and json.loads(row["_rescued_data"]) == {"k1": "1", "k2": "2"}
 
 
 def test_medallion_refresh_is_incremental(spark, sf0001, scratch_dir):
