@@ -340,7 +340,7 @@ def _price_mean_or_nan(price: Column) -> tuple[list[Column], Column]:
     aggs = [
         F.sum(F.when(~F.isnan(price), price.try_cast(PRICE))).alias("_p_sum"),
         F.avg(price).alias("_p_mean"),
-        F.max(~F.isnan(price) & price.try_cast(PRICE).isNull()).alias("_p_large"),
+        F.max(price.isNotNull() & ~F.isnan(price) & price.try_cast(PRICE).isNull()).alias("_p_large"),
         F.count(F.when(~F.isnan(price), price)).alias("_p_n"),
         F.max(F.isnan(price)).alias("_p_nan"),
     ]
@@ -392,7 +392,7 @@ def user_spend(bronze: DataFrame, users: DataFrame) -> DataFrame:
     exact = p.try_cast(PRICE)
     term = F.when(is_purchase, q.cast("decimal(10,0)") * exact).otherwise(F.lit(0))
     # A price too large for exact sums: the user's spend is then summed as doubles.
-    large = is_purchase & q.isNotNull() & ~F.isnan(p) & exact.isNull()
+    large = is_purchase & q.isNotNull() & p.isNotNull() & ~F.isnan(p) & exact.isNull()
     term_nan = is_purchase & q.isNotNull() & F.isnan(p)
     per_user = bronze.groupBy("user_id").agg(
         F.count("event_id").alias("total_user_events"),
