@@ -40,8 +40,8 @@ _NONE = np.int32(2**31 - 1)
 _WIDEST = 128
 _LONG_TEXT = 1 << 20
 # Texts whose distinct pieces are merged together, and cells of one matrix; both bound memory.
-_TEXTS = 2_500
-_CELLS = 1 << 19
+_TEXTS = 500
+_CELLS = 1 << 17
 
 
 class PairRanks:
@@ -86,6 +86,7 @@ class BytePairEncoder:
     def __init__(self, rank_file: bytes, pattern: str):
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines())}
         tokens = {rank: token for token, rank in self.ranks.items()}
+        self.latest: tuple[pa.Array, pa.Array] | None = None
         self._pattern = regex.compile(pattern)
         self._pad = max(tokens) + 1
         in_order = [tokens.get(rank, b"") for rank in range(self._pad)]
@@ -93,16 +94,16 @@ class BytePairEncoder:
         self._token_lengths = np.array(list(map(len, in_order)))
         self._token_starts = np.cumsum(self._token_lengths) - self._token_lengths
         self._bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
-        pairs = np.array(
-            [
-                (left, right, rank)
+        pairs = np.fromiter(
+            (
+                part
                 for token, rank in self.ranks.items()
                 for cut in range(1, len(token))
-                if (left := self.ranks.get(token[:cut])) is not None
-                and (right := self.ranks.get(token[cut:])) is not None
-            ],
+                if token[:cut] in self.ranks and token[cut:] in self.ranks
+                for part in (self.ranks[token[:cut]], self.ranks[token[cut:]], rank)
+            ),
             np.int32,
-        )
+        ).reshape(-1, 3)
         self._pairs = PairRanks(pairs[:, 0], pairs[:, 1], pairs[:, 2], self._pad)
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -254,11 +255,15 @@ def encode(
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
         encoder = _encoder(shared.value, pattern)
+        # Where ``decode`` follows, Spark chains the two in one worker and asks for the same ids twice.
+        if encoder.latest and encoder.latest[0].equals(texts):
+            return encoder.latest[1]
         lists = [pa.array([], pa.list_(pa.int32()))]
         for first in range(0, len(texts), _TEXTS):
             offsets, flat = encoder.encode(texts[first : first + _TEXTS].to_pylist())
             lists.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int32())))
-        return pa.concat_arrays(lists)
+        encoder.latest = (texts, pa.concat_arrays(lists))
+        return encoder.latest[1]
 
     return docs.withColumn(ids, token_ids(F.col(f"`{text}`")))
 

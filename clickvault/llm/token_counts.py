@@ -30,8 +30,10 @@ from tokenizers import Tokenizer
 
 from clickvault.llm.columns import text_or_empty
 
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 _LONG_TEXT = 1 << 20
+# Texts counted at a time, which bounds memory.
+_TEXTS = 500
 _WORD = re.compile(rb"[^ \t-\r]+")
 
 
@@ -85,7 +87,9 @@ def count_tokens(
 
     @F.arrow_udf("long")
     def tokens(texts: pa.Array) -> pa.Array:
-        return pa.array(_counter(shared.value).count(texts.to_pylist()))
+        counter = _counter(shared.value)
+        parts = [counter.count(texts[k : k + _TEXTS].to_pylist()) for k in range(0, len(texts), _TEXTS)]
+        return pa.array(np.concatenate([np.zeros(0, np.int64), *parts]))
 
     counted = docs.withColumns(
         {"n_bytes": F.octet_length(text_or_empty(text)).cast("long"), "n_tokens": tokens(F.col(f"`{text}`"))}
