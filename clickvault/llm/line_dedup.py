@@ -44,8 +44,9 @@ GROUP BY row, doc_id
 """
 
 
-def line_key(line: Column) -> Column:
-    return ascii_lower(F.btrim(line, F.lit(" \t\n\x0b\f\r")))
+def line_keys(text: Column) -> Column:
+    """The key of every line of a text, in order.  Letters are lowered once for the whole text."""
+    return F.transform(F.split(ascii_lower(text), "\n"), lambda line: F.btrim(line, F.lit(" \t\n\x0b\f\r")))
 
 
 def _hashes(key: Column) -> Column:
@@ -63,11 +64,14 @@ def drop_repeated_lines(
     lines, mark, gone = (free_name(docs, name) for name in ("lines", "text_hash", "gone"))
     split = F.split(text_or_empty(text), "\n")
 
-    def hashed(line: Column) -> Column:
-        key = line_key(line)
+    def hashed(key: Column) -> Column:
         return F.when(F.length(key) >= min_length, _hashes(key))
 
-    keys = stored(docs.select(_hashes(text_or_empty(text)).alias(mark), F.transform(split, hashed).alias("keys")))
+    keys = stored(
+        docs.select(
+            _hashes(text_or_empty(text)).alias(mark), F.transform(line_keys(text_or_empty(text)), hashed).alias("keys")
+        )
+    )
     repeated = (
         keys.select(F.explode(F.array_distinct("keys")).alias("key"))
         .where("key IS NOT NULL")
