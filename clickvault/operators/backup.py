@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -52,10 +53,15 @@ def read_backup(spark: SparkSession, path: str) -> DataFrame:
     return df.drop(FILE_KEY)
 
 
+def _by_file(df: DataFrame) -> DataFrame:
+    """Rows of a landing file brought together, so each has few files; large ones are split again."""
+    return df.hint("rebalance", FILE_KEY)
+
+
 def write_backup(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write rows in the backup layout (partitioned by file key when possible)."""
     if FILE_COLUMN in df.columns:
-        df.withColumn(FILE_KEY, file_key()).write.mode(mode).partitionBy(FILE_KEY).parquet(path)
+        _by_file(df.withColumn(FILE_KEY, file_key())).write.mode(mode).partitionBy(FILE_KEY).parquet(path)
     else:
         df.write.mode(mode).parquet(path)
 
@@ -236,7 +242,7 @@ def sync_backup(spark: SparkSession, source_path: str, backup_path: str) -> dict
     n_changed = changed.count()
     if n_changed:
         (
-            rewrite.write.mode("overwrite")
+            _by_file(rewrite).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(FILE_KEY)
             .parquet(backup_path)
@@ -341,3 +347,44 @@ def run_backups(spark: SparkSession, tables: dict, backup_root: str) -> DataFram
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+PROOF_SCHEMA = (
+    "table_name string, layer string, source_rows long, backup_rows long, restored_rows long, status string"
+)
+
+
+def prove_backups(spark: SparkSession, tables: dict, backup_root: str, restore_root: str) -> DataFrame:
+    """Back up a set of tables ``{name: (layer, table_path)}`` and restore every copy under ``restore_root``.
+
+    The tables themselves stay as they are.  One row per table with the rows of the table, its
+    backup and the restored copy: OK when all three are equal, FAIL when not, SKIP without a source.
+    """
+    fs = FileSystem(spark)
+    parts = [spark.createDataFrame([], PROOF_SCHEMA)]
+    for name, (layer, path) in tables.items():
+        if not fs.is_table(path):
+            parts.append(spark.createDataFrame([(name, layer, None, None, None, "SKIP")], PROOF_SCHEMA))
+            continue
+        backup, restored = backup_location(backup_root, layer, name), backup_location(restore_root, layer, name)
+        sync_backup(spark, path, backup)
+        restore_table(spark, restored, backup)
+        copies = [spark.read.parquet(path), read_backup(spark, backup), spark.read.parquet(restored)]
+        parts.append(_compare_copies(copies).select(F.lit(name).alias("table_name"), F.lit(layer).alias("layer"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _compare_copies(copies: list[DataFrame]) -> DataFrame:
+    """Row counts of a table, its backup and its restored copy, and whether they hold the same rows."""
+    same_schema = all(dict(c.dtypes) == dict(copies[0].dtypes) for c in copies)
+    columns = [c for c in copies[0].columns if all(c in other.columns for other in copies)]
+    counts = ["source_rows", "backup_rows", "restored_rows"]
+    rows = reduce(DataFrame.unionByName, (c.select(*columns, F.lit(n).alias(SIGN)) for c, n in zip(copies, counts)))
+    distinct = rows.groupBy(*columns).agg(*(F.count_if(F.col(SIGN) == n).alias(f"_{n}") for n in counts))
+    source, *others = (F.col(f"_{n}") for n in counts)
+    differing = F.count_if(reduce(lambda a, b: a | b, (source != other for other in others)))
+    equal = (differing == 0) & F.lit(same_schema)
+    return distinct.agg(
+        *(F.coalesce(F.sum(f"_{n}"), F.lit(0)).alias(n) for n in counts),
+        F.when(equal, "OK").otherwise("FAIL").alias("status"),
+    )

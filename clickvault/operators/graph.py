@@ -11,7 +11,7 @@ are ``groupBy ... min`` aggregates, which combine on the map side, so a
 popular attribute is reduced before the shuffle.  Each round then jumps
 pointers: a node's label is replaced by its label's label when smaller, which
 shortens long chains geometrically.  Rounds repeat until no label changes;
-labels are checkpointed to the session's checkpoint folder every round, which
+labels are checkpointed to the session's checkpoint folder in every round, which
 bounds the lineage and lets a lost executor recompute from the last round.
 """
 
@@ -45,14 +45,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000, rows_per_task
             "node",
             F.col("label").alias("old"),
             F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
-        )
+        ).checkpoint()
         parents = stepped.select(F.col("node").alias("label"), F.col("label").alias("parent_label"))
-        # Heavy labels are counted on the previous round's checkpointed labels,
-        # so this round's joins are not evaluated twice; salting only affects
-        # how work is spread, never the result.
-        merged = salted_join(
-            stepped, parents, "label", "left", key_counts_from=labels.select("label"), rows_per_task=rows_per_task
-        ).select(
+        merged = salted_join(stepped, parents, "label", "left", rows_per_task=rows_per_task).select(
             "node",
             F.least(F.col("label"), F.coalesce(F.col("parent_label"), F.col("label"))).alias("label"),
             "old",

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,22 +38,14 @@ def write_clustered(
 ) -> None:
     """Write ``df`` as Parquet with files ordered and range-split by ``cluster_by``.
 
-    Range partitioning first samples its input to choose split points; the
-    input is persisted (memory, spilling to disk) for the duration of the
-    write so that sampling does not run the upstream plan a second time.  An
-    input the caller has already cached is used as it is and left cached.
+    Range partitioning first samples its input to choose split points.  That runs the
+    steps after the last shuffle of ``df`` twice, so rows are to be counted
+    (``observe``) after ``clustered``, not before.
     """
-    keys = [*partition_by, *cluster_by]
-    owned = not df.is_cached
-    staged = df.persist(StorageLevel.MEMORY_AND_DISK) if owned else df
-    try:
-        writer = clustered(staged, keys, num_partitions).write.mode(mode)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-    finally:
-        if owned:
-            staged.unpersist()
+    writer = clustered(df, [*partition_by, *cluster_by], num_partitions).write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
 
 
 def skipping_report(table: DataFrame, column: str, values: Sequence[str]) -> DataFrame:

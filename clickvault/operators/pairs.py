@@ -14,8 +14,8 @@ distinct (basket, item) rows on the basket, keeping ordered pairs
   then sees at most ``block_size``^2 pairs, and each unordered pair still
   meets exactly once (in the task of its own two blocks, where a < b keeps
   one orientation).  Only the rows of large baskets are replicated, once per
-  block.  Large baskets number at most rows / ``block_size``, so their list
-  is broadcast with a proven bound.
+  block.
+* An item in millions of baskets is spread over several tasks (see ``operators.joins``).
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickvault.operators.joins import ROWS_PER_TASK, SALTS, salted_join
+
 
 def co_occurring_pairs(
     baskets: DataFrame, basket_col: str, item_col: str, min_baskets: int = 2, block_size: int = 2000
@@ -34,7 +36,8 @@ def co_occurring_pairs(
         .distinct()
     )
     frequent = incidence.groupBy("item").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_baskets)
-    kept = incidence.join(frequent.select("item"), "item", "left_semi")
+    hot = frequent.where(F.col("n") > ROWS_PER_TASK).select("item", F.ceil(F.col("n") / ROWS_PER_TASK).cast("int").alias(SALTS))
+    kept = salted_join(incidence, frequent.select("item"), "item", "inner", hot=hot)
     large = (
         kept.groupBy("basket")
         .agg(F.count(F.lit(1)).alias("k"))
@@ -42,7 +45,7 @@ def co_occurring_pairs(
         .select("basket", F.ceil(F.col("k") / F.lit(block_size)).cast("int").alias("blocks"))
     )
     blocked = (
-        kept.join(F.broadcast(large), "basket", "left")
+        kept.join(large, "basket", "left")
         .withColumn("blocks", F.coalesce(F.col("blocks"), F.lit(1)))
         .withColumn("block", F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int"))
     )

@@ -31,6 +31,7 @@ from clickvault.operators.backup import (
     create_backup,
     file_diff,
     list_backups,
+    prove_backups,
     read_backup,
     verify_backup,
 )
@@ -48,7 +49,7 @@ from clickvault.operators.quality import (
     save_rule_counts,
 )
 from clickvault.operators.sessions import gap_sessions as _gap_sessions
-from clickvault.plans import gold, reports, silver
+from clickvault.plans import gold, journeys, reports, silver
 from clickvault.plans.landing_reports import infer_landing_schema as _infer
 from clickvault.plans.landing_reports import landing_file_inventory as _inventory
 from clickvault.plans.landing_reports import malformed_landing_lines as _malformed
@@ -128,11 +129,10 @@ def write_silver(spark: SparkSession, candidates: DataFrame, target: str) -> lis
     The rule counts are observed on the rows the rules judge while the write
     runs, so they cost no extra pass.
     """
-    observed, observation = observe_rules(candidates, SILVER_RULES, "silver_rules")
-    kept = expect_or_drop(observed, SILVER_RULES).withColumn(
-        "processing_timestamp", F.current_timestamp()
-    )
-    write_clustered(kept, target, ["user_id", "event_timestamp"])
+    ordered = clustered(candidates, ["user_id", "event_timestamp"])
+    observed, observation = observe_rules(ordered, SILVER_RULES, "silver_rules")
+    kept = expect_or_drop(observed, SILVER_RULES).withColumn("processing_timestamp", F.current_timestamp())
+    kept.write.mode("overwrite").parquet(target)
     return save_rule_counts(spark, observation, SILVER_RULES, target.rstrip("/") + "_rule_counts")
 
 
@@ -148,9 +148,9 @@ def silver_clickstream_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_gold_user_day(spark: SparkSession, silver_df: DataFrame, target: str) -> dict:
     """Replace the user-day gold table; return the warning counts of its rules."""
-    table = gold.daily_user_metrics(silver_df)
-    observed, observation = observe_rules(table, GOLD_USER_RULES, "gold_user_rules")
-    write_clustered(observed, target, ["user_id"], partition_by=["event_date"])
+    ordered = clustered(gold.daily_user_metrics(silver_df), ["event_date", "user_id"])
+    observed, observation = observe_rules(ordered, GOLD_USER_RULES, "gold_user_rules")
+    observed.write.mode("overwrite").partitionBy("event_date").parquet(target)
     save_rule_counts(spark, observation, GOLD_USER_RULES, target.rstrip("/") + "_rule_counts")
     return dict(observation.get)
 
@@ -238,6 +238,16 @@ def anomalous_user_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.anomalous_user_days(_silver(spark, tables_dir))
 
 
+def campaign_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases and revenue per campaign that the buyer last met in the week before."""
+    return journeys.campaign_attribution(_silver(spark, tables_dir, "campaign"))
+
+
+def product_conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: users who view it, then put it in the cart, then buy it, and the time that takes."""
+    return journeys.product_conversion_funnel(_silver(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- rule reports
 
 
@@ -480,6 +490,16 @@ def medallion_refresh(spark: SparkSession, tables_dir: str, target: str | None =
     return spark.read.parquet(result["paths"]["gold_user_day"]).select(*gold.USER_DAY_COLUMNS)
 
 
+def incremental_refresh(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Refresh from the landing zone, then again when more files have arrived; returns the product-day table."""
+    target = target or new_run_dir(spark, "medallion")
+    for delivery in ("landing_lines", "landing_arrivals"):
+        result = refresh(
+            spark, target, stream_lines_table(spark, table_path(tables_dir, delivery)), _users(spark, tables_dir)
+        )
+    return spark.read.parquet(result["paths"]["gold_product_day"]).select(*gold.PRODUCT_DAY_COLUMNS)
+
+
 # ---------------------------------------------------------------- layout and files
 
 
@@ -605,6 +625,38 @@ def backup_stream_replicate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(replica).select(*_bronze(spark, tables_dir).columns)
 
 
+def _write_backup_set(spark: SparkSession, tables_dir: str, root: str) -> dict[str, tuple[str, str]]:
+    """Silver and both gold tables under ``root``, as table name to layer and path."""
+    env = Environment(root)
+    write_silver(spark, _candidates(spark, tables_dir), env.silver)
+    silver_df = spark.read.parquet(env.silver)
+    write_gold_user_day(spark, silver_df, env.gold_user_day)
+    write_gold_product_day(spark, silver_df, env.gold_product_day)
+    return {
+        "silver_clickstream": ("silver", env.silver),
+        "gold_daily_user_metrics": ("gold", env.gold_user_day),
+        "gold_product_daily_metrics": ("gold", env.gold_product_day),
+    }
+
+
+def backup_table_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Back up silver and both gold tables, restore each copy beside them, and compare all three."""
+    root = new_run_dir(spark, "backup_set")
+    tables = _write_backup_set(spark, tables_dir, root)
+    return prove_backups(spark, tables, f"{root}/_backups", f"{root}/_restored")
+
+
+def replicate_table_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replicate silver and both gold tables with one stream each, up to all rows available now."""
+    root = new_run_dir(spark, "replicate_set")
+    tables = _write_backup_set(spark, tables_dir, root)
+    streams = ReplicationStreams(spark, f"{root}/_checkpoints")
+    started = streams.start_set(tables, f"{root}/_replicas", available_now=True)
+    for query in streams.queries.values():
+        query.awaitTermination()
+    return streams.report(started)
+
+
 def bronze_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per bronze text column: rows, NULLs, blank values and approximate distinct values."""
     return reports.column_profile(_bronze(spark, tables_dir))

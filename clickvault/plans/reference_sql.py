@@ -563,6 +563,40 @@ SELECT event_date, CAST(sum(revenue) AS DECIMAL(38,2)) AS user_revenue, CAST(sum
 FROM dated GROUP BY event_date
 """
 
+CAMPAIGN_ATTRIBUTION_SQL = _CANDIDATES + """,
+touches AS (SELECT user_id, event_timestamp AS at, campaign FROM dated WHERE campaign IS NOT NULL),
+bought AS (
+  SELECT row_number() OVER () AS n, user_id, event_timestamp AS at, revenue FROM dated WHERE event_type = 'purchase'),
+credited AS (
+  SELECT b.user_id, b.revenue, t.campaign, row_number() OVER (PARTITION BY b.n ORDER BY t.at DESC, t.campaign) AS place
+  FROM bought b
+  LEFT JOIN touches t ON t.user_id = b.user_id AND t.at <= b.at AND t.at >= b.at - INTERVAL 7 DAY)
+SELECT campaign, count(*) AS purchases, count(DISTINCT user_id) AS purchasers,
+       CAST(sum(revenue) AS DECIMAL(28,2)) AS revenue
+FROM credited WHERE place = 1 GROUP BY campaign
+"""
+
+PRODUCT_CONVERSION_FUNNEL_SQL = _CANDIDATES + f""",
+viewed AS (
+  SELECT user_id, product_id, min(event_timestamp) AS v FROM dated WHERE event_type = 'view' GROUP BY ALL),
+carted AS (
+  SELECT d.user_id, d.product_id, min(event_timestamp) AS c
+  FROM dated d JOIN viewed USING (user_id, product_id) WHERE event_type = 'cart' AND event_timestamp >= v GROUP BY ALL),
+bought AS (
+  SELECT d.user_id, d.product_id, min(event_timestamp) AS b
+  FROM dated d JOIN carted USING (user_id, product_id) WHERE event_type = 'purchase' AND event_timestamp >= c GROUP BY ALL),
+counted AS (
+  SELECT product_id, count(v) AS viewers, count(c) AS carters, count(b) AS buyers,
+         sum(epoch_us(b) - epoch_us(v)) AS waited
+  FROM viewed LEFT JOIN carted USING (user_id, product_id) LEFT JOIN bought USING (user_id, product_id)
+  GROUP BY product_id)
+SELECT product_id, viewers, carters, buyers,
+       CAST({_half_up("carters", "viewers", 4)} AS DECIMAL(14,4)) AS view_to_cart_rate,
+       CAST(CASE WHEN carters > 0 THEN {_half_up("buyers", "carters", 4)} ELSE 0 END AS DECIMAL(14,4)) AS cart_to_buy_rate,
+       CAST(waited AS DOUBLE) / buyers / 1e6 AS avg_seconds_to_buy
+FROM counted
+"""
+
 # ---------------------------------------------------------------- ingestion
 
 _LANDING_KEYS = (

@@ -452,21 +452,26 @@ def duplicate_event_report(bronze: DataFrame) -> DataFrame:
 def late_arrival_report(bronze: DataFrame, lateness_minutes: int = 5) -> DataFrame:
     """Per landing file, rows at or behind the watermark set by earlier files.
 
-    Files are ordered by ingestion time, then path.  The running maximum runs
-    over one row per file; each row is then compared with its file's
-    watermark through a join on the file path, salted so that a file holding
-    a large share of the rows is spread over several tasks.
+    Files are ordered by ingestion time, then path.  The running maximum first runs over
+    the hours of ingestion, then over the files of each hour.  Each row is
+    compared with its file's watermark through a join on the file path, salted so
+    that a file holding a large share of the rows is spread over several tasks.
     """
     rows = bronze.select("_source_file", "_ingested_at", parse_event_timestamp("event_timestamp").alias("ts"))
     files = rows.groupBy("_source_file").agg(
         F.min("_ingested_at").alias("_ingested_at"),
         F.max("ts").alias("max_ts"),
         F.count(F.lit(1)).alias("total_rows"),
-    )
-    earlier = Window.orderBy("_ingested_at", "_source_file").rowsBetween(Window.unboundedPreceding, -1)
-    marks = files.withColumn(
+    ).withColumn("hour", utc_hour_start(F.col("_ingested_at")))
+    hours_before = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    files_before = Window.partitionBy("hour").orderBy("_ingested_at", "_source_file").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    hours = files.groupBy("hour").agg(F.max("max_ts").alias("hour_max"))
+    seen = hours.select("hour", F.max("hour_max").over(hours_before).alias("seen"))
+    marks = files.join(seen, "hour").withColumn(
         "watermark",
-        F.max("max_ts").over(earlier) - F.expr(f"INTERVAL {int(lateness_minutes)} MINUTES"),
+        F.greatest("seen", F.max("max_ts").over(files_before)) - F.expr(f"INTERVAL {int(lateness_minutes)} MINUTES"),
     )
     late = (
         salted_join(rows, marks.select("_source_file", "watermark"), "_source_file", "inner")

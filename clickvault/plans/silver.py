@@ -74,7 +74,11 @@ def valid_raw_rows(bronze: DataFrame) -> DataFrame:
 
 
 def silver_candidates(
-    bronze: DataFrame, users: DataFrame, order: list[Column] | None = None, validate_first: bool = False
+    bronze: DataFrame,
+    users: DataFrame,
+    order: list[Column] | None = None,
+    validate_first: bool = False,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Deduplicated, enriched and typed rows: what the silver rules judge.
 
@@ -82,11 +86,14 @@ def silver_candidates(
     first; by default ingestion time, landing file, then position ``id``.
     By default the rules judge the first arrival, so an invalid first copy
     hides later valid ones; with ``validate_first`` rows failing a rule are
-    removed before deduplication and the first valid copy is kept.
+    removed before deduplication and the first valid copy is kept.  Events whose
+    ``event_id`` is in ``earlier`` have arrived before these rows and are left out.
     """
     bronze = bronze.select(*map(quoted, payload_columns(bronze.columns)))
     source = valid_raw_rows(bronze) if validate_first else bronze
     deduped = keep_first(source, ["event_id"], order if order is not None else bronze_arrival_order())
+    if earlier is not None:
+        deduped = deduped.join(earlier.select("event_id").distinct(), "event_id", "left_anti")
     typed = type_events(enrich_batch(deduped, users, key_counts_from=bronze.select("user_id")))
     return typed.select(*map(quoted, silver_columns(bronze.columns)))
 

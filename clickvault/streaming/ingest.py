@@ -14,7 +14,9 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickvault.session import FileSystem
 from clickvault.sources.landing import SchemaStore, lines_to_bronze, quoted
 
 BATCH_COLUMN = "_batch_id"
@@ -57,9 +59,18 @@ class BronzeIngestion:
         )
         writer.start().awaitTermination()
 
-    def read(self) -> DataFrame:
-        """The bronze table: all batches, later columns NULL in earlier rows."""
+    def latest_batch(self) -> int:
+        """Number of the newest batch in bronze, -1 if there is none."""
+        names = FileSystem(self.spark).list_dirs(self.bronze_path)
+        return max((int(n.split("=")[1]) for n in names if n.startswith(f"{BATCH_COLUMN}=")), default=-1)
+
+    def read(self, after: int | None = None, until: int | None = None) -> DataFrame:
+        """The bronze table, later columns NULL in earlier rows; optionally only batches ``after`` or ``until`` one."""
         df = self.spark.read.option("mergeSchema", "true").parquet(self.bronze_path)
+        if after is not None:
+            df = df.where(F.col(BATCH_COLUMN) > after)
+        if until is not None:
+            df = df.where(F.col(BATCH_COLUMN) <= until)
         columns = self.schemas.load()
         tail = ["_rescued_data", "_ingested_at", "_source_file", "_file_modified_at", "_line_no"]
         return df.select(*map(quoted, columns), *[c for c in tail if c in df.columns])

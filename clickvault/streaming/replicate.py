@@ -11,10 +11,13 @@ own checkpoint; stopping and restarting resumes without loss or repetition
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickvault.session import FileSystem
 from clickvault.sources.landing import stream_parquet
 
 STREAM_PREFIX = "backup_stream_"
@@ -27,6 +30,20 @@ class StreamStatus:
     message: str
 
 
+@dataclass
+class SetStatus:
+    table: str
+    layer: str
+    status: str
+    source: str
+    replica: str
+
+
+SET_SCHEMA = (
+    "table_name string, layer string, stream_name string, status string, source_rows long, replica_rows long"
+)
+
+
 class ReplicationStreams:
     """Start, stop and inspect named replication streams."""
 
@@ -52,6 +69,41 @@ class ReplicationStreams:
         self.queries[name] = query
         return query
 
+    def start_set(self, tables: dict, replica_root: str, available_now: bool = False) -> list[SetStatus]:
+        """Start a stream for every table of ``{name: (layer, table_path)}``.
+
+        Tables that are missing, or whose stream is active in this session, are left alone.
+        """
+        fs, out = FileSystem(self.spark), []
+        for table, (layer, path) in tables.items():
+            replica = f"{replica_root.rstrip('/')}/{layer}/{table}"
+            if not fs.is_table(path):
+                status = "no source"
+            elif any(q.name == STREAM_PREFIX + table for q in self.spark.streams.active):
+                status = "already active"
+            else:
+                self.start(table, path, replica, available_now)
+                status = "started"
+            out.append(SetStatus(table, layer, status, path, replica))
+        return out
+
+    def report(self, started: list[SetStatus]) -> DataFrame:
+        """One row per table of a set: its stream, how it was started, and the rows of table and replica."""
+        parts = [self.spark.createDataFrame([], SET_SCHEMA)]
+        for s in started:
+            names = [F.lit(v).alias(k) for k, v in
+                     {"table_name": s.table, "layer": s.layer, "stream_name": STREAM_PREFIX + s.table, "status": s.status}.items()]
+            if s.status == "no source":
+                unknown = F.lit(None).cast("long")
+                parts.append(self.spark.range(1).select(*names, unknown.alias("source_rows"), unknown.alias("replica_rows")))
+                continue
+            source = self.spark.read.parquet(s.source)
+            replica = self.spark.read.schema(source.schema).parquet(s.replica)
+            both = source.select(F.lit(1).alias("own")).unionByName(replica.select(F.lit(0).alias("own")))
+            rows = [F.count_if(F.col("own") == own).alias(name) for name, own in (("source_rows", 1), ("replica_rows", 0))]
+            parts.append(both.agg(*rows).select(*names, "source_rows", "replica_rows"))
+        return reduce(DataFrame.unionByName, parts)
+
     def stop(self, table: str | None = None) -> list[StreamStatus]:
         """Stop one stream (by table name) or all; return their final status."""
         names = [STREAM_PREFIX + table] if table else list(self.queries)

@@ -17,7 +17,7 @@ READ_ONLY = [
     "schema_drift_by_file", "malformed_landing_lines", "landing_file_inventory", "skipping_report",
     "backup_content_diff", "backup_file_diff", "table_history", "latest_commit_per_table",
     "commit_order_anomalies", "user_change_feed", "user_history_intervals", "events_with_user_as_of",
-    "bronze_column_profile", "ingestion_delay_quantiles",
+    "bronze_column_profile", "ingestion_delay_quantiles", "campaign_attribution", "product_conversion_funnel",
 ]
 
 

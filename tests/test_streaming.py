@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickvault.sources.landing import LINES_SCHEMA, stream_landing_files, stream_lines_table
@@ -181,24 +182,50 @@ def test_medallion_refresh_is_incremental(spark, sf0001, scratch_dir):
     landing, users = f"{scratch_dir}/landing_lines", spark.read.parquet(f"{sf0001}/dim_users.parquet")
     cols = [c for c in spark.read.parquet(f"{sf0001}/landing_lines.parquet").columns]
 
-    def gold(root):
-        return spark.read.parquet(Environment(root).gold_user_day).drop("processed_at").select(
-            "event_date", "user_id", "total_events", "total_revenue", "session_count", "conversion_rate")
+    def gold(root, name):
+        return spark.read.parquet(getattr(Environment(root), name)).drop("processed_at")
+
+    def stamps(root):
+        rows = spark.read.parquet(Environment(root).gold_product_day).select("event_date", "product_id", "processed_at")
+        return {tuple(r)[:2]: r.processed_at for r in rows.collect()}
 
     lines.filter(F.col("file_path").isin(first)).select(*cols).write.parquet(f"{landing}/part=1")
     inc = f"{scratch_dir}/incremental"
     refresh(spark, inc, stream_lines_table(spark, landing), users)
+    after_first = stamps(inc)
     lines.filter(F.col("file_path").isin(rest)).select(*cols).write.parquet(f"{landing}/part=2")
     refresh(spark, inc, stream_lines_table(spark, landing), users)
-    bronze_rows = Environment(inc).ingestion(spark).read().count()
+    bronze_rows, after_second = Environment(inc).ingestion(spark).read().count(), stamps(inc)
+    assert any(after_second[k] == stamp for k, stamp in after_first.items())
     refresh(spark, inc, stream_lines_table(spark, landing), users)
     assert Environment(inc).ingestion(spark).read().count() == bronze_rows
+    assert stamps(inc) == after_second
 
     whole = f"{scratch_dir}/whole"
     refresh(spark, whole, stream_lines_table(spark, f"{sf0001}/landing_lines.parquet"), users)
-    a, b = gold(inc), gold(whole)
-    assert a.count() == b.count() > 0
-    assert a.exceptAll(b).count() == 0
+    for name in ("gold_user_day", "gold_product_day"):
+        a, b = gold(inc, name), gold(whole, name)
+        assert a.count() == b.count() > 0
+        assert a.select(*b.columns).exceptAll(b).count() == 0
+
+
+def test_refresh_resumes_at_the_stage_that_failed(spark, sf0001, scratch_dir, monkeypatch):
+    from clickvault.plans import medallion
+
+    lines, users = f"{sf0001}/landing_lines.parquet", spark.read.parquet(f"{sf0001}/dim_users.parquet")
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("stopped on purpose")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(medallion, "update_gold", broken)
+        with pytest.raises(RuntimeError):
+            medallion.refresh(spark, scratch_dir, stream_lines_table(spark, lines), users)
+    env = medallion.Environment(scratch_dir)
+    silver_rows = spark.read.parquet(env.silver).count()
+    medallion.refresh(spark, scratch_dir, stream_lines_table(spark, lines), users)
+    assert spark.read.parquet(env.silver).count() == silver_rows
+    assert spark.read.parquet(env.gold_user_day).agg(F.sum("total_events")).first()[0] == silver_rows
 
 
 def test_ingestion_without_evolution_rescues_new_keys(spark, scratch_dir):
