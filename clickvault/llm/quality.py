@@ -36,8 +36,9 @@ FLOOR = -5.0
 NGRAM = range(3, 4)
 BITS = 16
 PRIOR = 20.0
-# Languages are told apart by a hash with so many values, which bounds the counts whatever the column holds.
-STRATA = 64
+# Hashes that wait to be counted, and tables of counts held at a time; both bound memory.
+_WAITING = 1 << 20
+_COUNTED = 128
 _BINS = 1000
 
 
@@ -50,43 +51,63 @@ def good_documents(labels: DataFrame, limit: int = TARGET_SAMPLE) -> DataFrame:
 
 
 def _count_ngrams(batches):
-    """Batches of (text, stratum, is_good) to counts of hashed trigrams per stratum, all and good."""
-    totals: dict[tuple[int, bool], np.ndarray] = {}
+    """Batches of (text, lang, is_good) to counts of hashed trigrams per language, all and good.
+
+    A language has several rows for a trigram if its counts were handed on in between.
+    """
+    totals: dict[tuple[str | None, bool], np.ndarray] = {}
     for batch in batches:
-        waiting: dict[tuple[int, bool], list[np.ndarray]] = {}
+        waiting: dict[tuple[str | None, bool], list[np.ndarray]] = {}
+        size = 0
         for text, *key in zip(*batch.columns):
-            own = waiting.setdefault(tuple(k.as_py() for k in key), [])
-            own.extend(character_ngrams(text.as_py() or "", NGRAM, BITS))
-            if sum(map(len, own)) > 1 << BITS:
-                _add(totals, waiting, tuple(k.as_py() for k in key))
-        for key in list(waiting):
-            _add(totals, waiting, key)
-    for (stratum, is_good), counts in totals.items():
+            key = tuple(k.as_py() for k in key)
+            for hashes in character_ngrams(text.as_py() or "", NGRAM, BITS):
+                waiting.setdefault(key, []).append(hashes)
+                size += len(hashes)
+                if size > _WAITING:
+                    yield from _add(totals, waiting)
+                    size = 0
+        yield from _add(totals, waiting)
+    yield from _hand_on(totals)
+
+
+def _add(totals, waiting):
+    """Count the waiting hashes; hand the counts on when they are of many languages."""
+    while waiting:
+        key, hashes = waiting.popitem()
+        totals[key] = totals.get(key, 0) + np.bincount(np.concatenate(hashes), minlength=1 << BITS)
+        if len(totals) >= _COUNTED:
+            yield from _hand_on(totals)
+
+
+def _hand_on(totals):
+    while totals:
+        (lang, is_good), counts = totals.popitem()
         grams = np.flatnonzero(counts)
-        columns = [np.full(len(grams), stratum), grams, counts[grams], counts[grams] * is_good]
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["stratum", "gram", "n_raw", "n_good"])
-
-
-def _add(totals, waiting, key) -> None:
-    """Count the waiting hashes of one kind of text."""
-    hashes = np.concatenate([np.zeros(0, np.int64), *waiting.pop(key)])
-    totals[key] = totals.get(key, 0) + np.bincount(hashes, minlength=1 << BITS)
+        columns = [pa.array(x, pa.int64()) for x in (grams, counts[grams], counts[grams] * is_good)]
+        langs = pa.repeat(pa.scalar(lang, pa.string()), len(grams))
+        yield pa.RecordBatch.from_arrays([langs, *columns], ["lang", "gram", "n_raw", "n_good"])
 
 
 def log_ratios(docs: DataFrame, good: DataFrame, doc_id: str, text: str, lang: str) -> np.ndarray:
     """Log of target over raw probability for every hashed trigram."""
     marked = docs.join(F.broadcast(good), F.col(f"`{doc_id}`") == F.col("good_id"), "left").select(
         F.col(f"`{text}`").alias("text"),
-        F.pmod(F.xxhash64(F.col(f"`{lang}`")), F.lit(STRATA)).alias("stratum"),
+        F.col(f"`{lang}`").cast("string").alias("lang"),
         F.col("good_id").isNotNull().alias("is_good"),
     )
     counts = stored(
-        marked.mapInArrow(_count_ngrams, "stratum long, gram long, n_raw long, n_good long")
-        .groupBy("stratum", "gram")
+        marked.mapInArrow(_count_ngrams, "lang string, gram long, n_raw long, n_good long")
+        .groupBy("lang", "gram")
         .agg(F.sum("n_raw").alias("n_raw"), F.sum("n_good").alias("n_good"))
     )
-    shares = counts.groupBy("stratum").agg((F.sum("n_good") / F.sum("n_raw")).alias("share"))
-    expected = counts.join(F.broadcast(shares), "stratum").groupBy("gram").agg(
+    # Languages without good documents expect nothing; the others are at most as many as good documents.
+    shares = (
+        counts.groupBy(F.col("lang").alias("good_lang"))
+        .agg((F.sum("n_good") / F.sum("n_raw")).alias("share"))
+        .where("share > 0")
+    )
+    expected = counts.join(F.broadcast(shares), F.col("lang").eqNullSafe(F.col("good_lang"))).groupBy("gram").agg(
         F.sum("n_good").cast("double"), F.sum(F.col("n_raw") * F.col("share"))
     )
     found = expected.toPandas().to_numpy()  # at most 2**BITS rows

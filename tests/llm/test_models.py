@@ -36,6 +36,19 @@ def test_quality_of_odd_rows(spark):
     assert quality.score_quality(docs.limit(0), labels).count() == 0
 
 
+def test_language_without_labels_is_kept_beside_any_labelled_one(spark):
+    """Made-up words: each language has its own letters, and only German documents are labelled."""
+    codes = ["de", "pl", None, *(f"x{k}" for k in range(100))]
+    rng = np.random.default_rng(1)
+    rows = []
+    for k, code in enumerate(codes):
+        letters = [chr(0x4E00 + 8 * k + j) for j in range(8)]
+        rows += [(len(rows) + j, "".join(rng.choice(letters, 3000)), code) for j in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(k, 1) for k in range(4)], "doc_id long, quality int")
+    assert quality.score_quality(docs, labels).where("NOT kept").count() == 0
+
+
 @pytest.mark.parametrize("k", [1, 2, 700, 1999, 2000])
 def test_kth_largest(spark, k):
     values = [math.exp(x % 40) for x in range(1990)] + [-1e9] * 10
