@@ -1,21 +1,24 @@
 """Finding and removing personal data, and the words that give it away.
 
 Direct identifiers (e-mail addresses, IP addresses, card and phone numbers) are found by
-pattern.  Removing them is not enough when a neighbouring word points to the same person,
-so the corpus is asked how much such words reveal.  For an identifier e and a word t next
-to it, the pointwise mutual information
+pattern.  Removing them is not enough when a word of the document points to the same person,
+so the corpus is asked how much such words reveal.  For an identifier e and a word t anywhere
+in its documents, the pointwise mutual information
 
     PMI(t; e) = log( N * n(t, e) / (n(t) * n(e)) )
 
 over numbers of documents says how much t tells about e, and -log(n(e) / N) is all there is
 to tell.  The quotient is the disclosed share.  From ``GENERALISE`` on the word is replaced
-by its class, from ``REMOVE`` on it is removed, wherever it stands next to that identifier.
-Words seen with an identifier in fewer than ``MIN_CONTEXTS`` different contexts (such as
-copies of one text) are no evidence.
+by its class, from ``REMOVE`` on it is removed, wherever it stands in documents with that
+identifier.
+
+Evidence is counted in different texts, so copies of one text are no evidence.  An identifier
+in fewer than ``MIN_TEXTS`` of them borrows it from the narrowest class that has enough: its
+mail domain, then its kind.  If all members of a class c are alike, PMI(t; e) is PMI(t; c).
+Words that would meet an identifier so often by chance once in N trials do not count.
 
 Everything is built from SQL functions.  Texts are scanned once for identifiers and once
-to count words; all other steps work on the identifiers with up to ``CONTEXT`` characters
-on either side.
+to count words; all other steps work on the documents that hold identifiers.
 
 Defined results: a NULL text is empty and has no spans.  Positions are code points, the end
 is exclusive.  Matches of one kind do not overlap; those failing their check are dropped.
@@ -23,6 +26,8 @@ is exclusive.  Matches of one kind do not overlap; those failing their check are
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,8 +46,7 @@ PATTERNS = {
 }
 KINDS = list(PATTERNS)
 TERM = "term"
-CONTEXT = 60
-MIN_CONTEXTS = 3
+MIN_TEXTS = 3
 GENERALISE = 0.6
 REMOVE = 0.9
 _WORD = r"[\p{L}\p{N}]"
@@ -50,20 +54,12 @@ _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
 def _matches(text: Column, kind: str) -> Column:
-    """Matches in order: value, characters since the last match, and the text around it."""
+    """Matches in order: value and characters since the last match."""
     pattern = PATTERNS[kind]
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
+    gaps = F.slice(F.split(text, pattern, -1), 1, F.size(values))
     found = F.zip_with(
-        F.arrays_zip(values.alias("value"), F.slice(gaps, 1, F.size(values)).alias("before")),
-        F.slice(gaps, 2, F.size(values)),
-        lambda m, after: F.struct(
-            F.lit(kind).alias("kind"),
-            m["value"].alias("value"),
-            F.length(m["before"]).alias("gap"),
-            F.right(m["before"], F.lit(CONTEXT)).alias("before"),
-            F.left(after, F.lit(CONTEXT)).alias("after"),
-        ),
+        values, gaps, lambda value, gap: F.struct(F.lit(kind).alias("kind"), value.alias("value"), F.length(gap).alias("gap"))
     )
     return F.when(text.rlike(pattern), found)
 
@@ -90,72 +86,89 @@ def _valid(kind: Column, value: Column) -> Column:
     )
 
 
-def _identifiers(docs: DataFrame, text: str) -> DataFrame:
-    """Valid matches of all documents: row, kind, value, start, end, before, after."""
+def _identifiers(docs: DataFrame) -> DataFrame:
+    """Valid matches of all documents: row, kind, value, start, end and scopes.
+
+    ``scopes`` names the identifier and then the classes it belongs to, the narrowest first.
+    """
     matches = docs.select("row", F.explode("matches").alias("own")).select("row", F.posexplode("own").alias("nth", "m"))
     reached = Window.partitionBy("row", "m.kind").orderBy("nth")
     length = F.length("m.value")
     end = F.sum(F.col("m.gap") + length).over(reached)
     placed = matches.withColumn("end", end).select("row", "m.*", (F.col("end") - length).alias("start"), "end")
-    return placed.where(_valid(F.col("kind"), F.col("value"))).drop("gap")
-
-
-def _words(context: Column, cut_left: Column, cut_right: Column) -> Column:
-    """Words of a short context with their offsets; words cut off at its ends are left out."""
-
-    def starts(place: Column) -> Column:
-        here = F.substring(context, place, F.lit(1)).rlike(_WORD)
-        return here & F.when(place == 1, ~cut_left).otherwise(~F.substring(context, place - 1, F.lit(1)).rlike(_WORD))
-
-    places = F.filter(F.sequence(F.lit(1), F.length(context)), starts)
-    words = F.transform(
-        F.when(F.length(context) > 0, places),
-        lambda place: F.struct(
-            (place - 1).alias("offset"),
-            F.regexp_extract(F.substring(context, place, F.lit(CONTEXT)), f"^{_WORD}+", 0).alias("word"),
-        ),
+    domain = F.when(F.col("kind") == "email", F.concat(F.lit("email @"), F.lower(F.substring_index("value", "@", -1))))
+    scopes = F.array_compact(F.array(F.concat_ws(" ", "kind", "value"), domain, "kind"))
+    return placed.where(_valid(F.col("kind"), F.col("value"))).drop("gap").withColumn("scopes", scopes)
+
+
+def _lowered(text: Column) -> Column:
+    """``text`` in lower case with every character in its place (the dotted capital I alone would become two)."""
+    return F.lower(F.replace(text, F.lit("\u0130"), F.lit("i")))
+
+
+def _words(rows: DataFrame, identifiers: DataFrame) -> DataFrame:
+    """Words of the documents with identifiers, outside of these: row, term (lower case), start, end."""
+    lowered = _lowered(F.col("content"))
+    words = F.regexp_extract_all(lowered, F.lit(f"{_WORD}+"), F.lit(0))
+    gaps = F.transform(F.slice(F.split(lowered, f"{_WORD}+", -1), 1, F.size(words)), F.length)
+    taken = identifiers.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("taken"))
+    each = rows.where("content IS NOT NULL").select("row", F.posexplode(F.arrays_zip(words.alias("term"), gaps.alias("gap"))).alias("nth", "w"))
+    length = F.length("w.term")
+    end = F.sum(F.col("w.gap") + length).over(Window.partitionBy("row").orderBy("nth"))
+    placed = each.withColumn("end", end).select("row", "w.term", (F.col("end") - length).alias("start"), "end")
+    inside = F.exists("taken", lambda t: (t["start"] < F.col("end")) & (t["end"] > F.col("start")))
+    return placed.join(taken, "row").where(~inside).drop("taken")
+
+
+def disclosing_terms(docs: DataFrame, rows: DataFrame, identifiers: DataFrame, words: DataFrame, text: str) -> DataFrame:
+    """row, term and the disclosed share, for words that reveal at least ``GENERALISE`` of an identifier in their document."""
+    total = float(rows.count())
+    first = rows.where("content IS NOT NULL").groupBy("text_hash").agg(F.min("row").alias("row"))
+    held = stored(
+        identifiers.select("row", F.explode("scopes").alias("scope"))
+        .distinct()
+        .join(first.select("row", F.lit(1).alias("new")), "row", "left")
+        .fillna(0, "new")
     )
-    return F.filter(words, lambda w: ~(cut_right & (w["offset"] + F.length(w["word"]) == F.length(context))))
-
-
-def _neighbours(identifiers: DataFrame) -> DataFrame:
-    """Words next to identifiers: row, kind, value, context, term (lower case), start, end."""
-
-    def side(name: str, origin: Column) -> DataFrame:
-        full = F.length(name) == CONTEXT
-        no = F.lit(False)
-        words = _words(F.col(name), full if name == "before" else no, full if name == "after" else no)
-        return identifiers.select(
-            "row", "kind", "value", F.xxhash64("before", "after").alias("context"), origin.alias("origin"),
-            F.explode(words).alias("w"),
+    sizes = held.groupBy("scope").agg(F.count(F.lit(1)).alias("n_scope"), F.sum("new").alias("texts"))
+    everything = F.log(F.lit(total) / F.col("n_value"))
+    # A class so large that even a word found in all of it and nowhere else reveals too little is left out.
+    sources = stored(
+        identifiers.select("scopes")
+        .distinct()
+        .select(F.col("scopes")[0].alias("identifier"), F.posexplode("scopes").alias("level", "scope"))
+        .join(sizes, "scope")
+        .groupBy("identifier")
+        .agg(
+            F.min(F.when(F.col("texts") >= MIN_TEXTS, F.struct("level", "scope", "n_scope"))).alias("source"),
+            F.max(F.when(F.col("level") == 0, F.col("n_scope"))).alias("n_value"),
         )
-
-    both = side("before", F.col("start") - F.length("before")).unionByName(side("after", F.col("end")))
-    start = F.col("origin") + F.col("w.offset")
-    return both.select(
-        "row", "kind", "value", "context", F.lower("w.word").alias("term"), "w.word",
-        start.alias("start"), (start + F.length("w.word")).alias("end"),
+        .select("identifier", "source.scope", "source.n_scope", everything.alias("everything"))
+        .where((F.col("everything") > 0) & (F.log(F.lit(total) / F.col("n_scope")) >= GENERALISE * F.col("everything")))
     )
-
-
-def disclosing_terms(docs: DataFrame, identifiers: DataFrame, neighbours: DataFrame, text: str) -> DataFrame:
-    """kind, value, term and the disclosed share, for words that reveal at least ``GENERALISE`` of an identifier."""
+    terms = words.select("row", "term").distinct()
     together = (
-        neighbours.groupBy("kind", "value", "term")
-        .agg(F.count_distinct("row").alias("n_both"), F.count_distinct("context").alias("contexts"))
-        .where(F.col("contexts") >= MIN_CONTEXTS)
+        held.join(sources.select("scope", "n_scope").distinct(), "scope")
+        .join(terms, "row")
+        .groupBy("scope", "n_scope", "term")
+        .agg(F.count(F.lit(1)).alias("n_both"), F.sum("new").alias("texts"))
+        .where(F.col("texts") >= MIN_TEXTS)
     )
-    words = F.array_distinct(F.split(F.lower(text_or_empty(text)), r"[^\p{L}\p{N}]+"))
-    in_documents = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    holders = identifiers.groupBy("kind", "value").agg(F.count_distinct("row").alias("n_value"))
-    total = F.lit(float(docs.count()))
-    revealed = F.log(total * F.col("n_both") / (F.col("n_term") * F.col("n_value")))
-    everything = F.log(total / F.col("n_value"))
-    return (
+    all_words = F.array_distinct(F.split(_lowered(text_or_empty(text)), r"[^\p{L}\p{N}]+"))
+    in_documents = docs.select(F.explode(all_words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    revealed = F.log(F.lit(total) * F.col("n_both") / (F.col("n_term") * F.col("n_scope")))
+    evidence = (
         together.join(in_documents, "term")
-        .join(holders, ["kind", "value"])
-        .where(everything > 0)
-        .select("kind", "value", "term", (revealed / everything).alias("share"))
+        .select("scope", "term", "texts", revealed.alias("revealed"))
+        .where(F.col("texts") * F.col("revealed") >= math.log(max(total, 1)))
+    )
+    holders = identifiers.select("row", F.col("scopes")[0].alias("identifier")).distinct()
+    told = holders.join(sources, "identifier").groupBy("row", "scope").agg(F.min("everything").alias("everything"))
+    return (
+        told.join(terms, "row")
+        .join(evidence, ["scope", "term"])
+        .groupBy("row", "term")
+        .agg(F.max(F.col("revealed") / F.col("everything")).alias("share"))
         .where(F.col("share") >= GENERALISE)
     )
 
@@ -167,20 +180,29 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     of ``PATTERNS`` and ``term``.
     """
     content = text_or_empty(text)
+    found = docs.select(
+        F.monotonically_increasing_id().alias("row"),
+        F.col(f"`{doc_id}`").alias("doc_id"),
+        content.alias("content"),
+        F.array_compact(F.array(*(_matches(content, kind) for kind in KINDS))).alias("matches"),
+    )
+    holds = F.exists("matches", lambda own: F.exists(own, lambda m: _valid(m["kind"], m["value"])))
+    # Only the texts that hold identifiers are needed again.
     rows = stored(
-        docs.select(
-            F.monotonically_increasing_id().alias("row"),
-            F.col(f"`{doc_id}`").alias("doc_id"),
-            F.xxhash64(content).alias("text_hash"),
-            F.array_compact(F.array(*(_matches(content, kind) for kind in KINDS))).alias("matches"),
+        found.withColumn("holds", holds).select(
+            "row",
+            "doc_id",
+            F.xxhash64("content").alias("text_hash"),
+            *(F.when(F.col("holds"), F.col(c)).alias(c) for c in ("content", "matches")),
         )
     )
-    identifiers = stored(_identifiers(rows, text))
-    neighbours = _neighbours(identifiers)
-    terms = disclosing_terms(docs, identifiers, neighbours, text)
-    word_class = F.when(F.col("word").rlike(r"^\p{N}+$"), "<NUMBER>").when(F.col("word").rlike(r"^\p{Lu}"), "<NAME>")
+    identifiers = stored(_identifiers(rows))
+    words = _words(rows, identifiers)
+    terms = disclosing_terms(docs, rows, identifiers, words, text)
+    word = F.substring("content", F.col("start").cast("int") + 1, F.lit(1))
+    word_class = F.when(F.col("term").rlike(r"^\p{N}+$"), "<NUMBER>").when(word.rlike(r"^\p{Lu}"), "<NAME>")
     replacement = F.when(F.col("share") >= REMOVE, "").otherwise(F.coalesce(word_class, F.lit("<WORD>")))
-    revealing = neighbours.join(terms, ["kind", "value", "term"]).select(
+    revealing = words.join(terms, ["row", "term"]).join(rows.select("row", "content"), "row").select(
         "row", F.lit(TERM).alias("kind"), "start", "end", replacement.alias("replacement")
     )
     direct = identifiers.select("row", "kind", "start", "end", F.concat(F.lit("<"), F.upper("kind"), F.lit(">")).alias("replacement"))

@@ -194,6 +194,36 @@ def test_words_that_give_an_identifier_away_are_replaced(spark):
     assert redacted[1] == "the 0  writes0  <EMAIL>  day0" and redacted[100] == texts[99]
 
 
+def revealing_words(docs, texts):
+    """Words marked per document id."""
+    found = personal_data.find_personal_data(docs).collect()
+    return {r.doc_id: {texts[r.doc_id - 1][s.start : s.end] for s in r.spans if s.kind == "term"} for r in found}
+
+
+def test_name_in_a_fixed_footer_is_found(spark):
+    """A made-up contact block, the same in different documents; copies of one text are no evidence."""
+    footer = "and that is all we have to say about this matter today, kind regards, Zorro z@x.yz"
+    texts = [f"letter{k} {footer}" for k in range(4)] + ["Copied c@opy.yz"] * 4
+    texts += [f"other{k} {footer[:-13]}" for k in range(200)]
+    marked = revealing_words(documents(spark, texts, repeat=False), texts)
+    assert all(marked[k] == {"Zorro"} for k in range(1, 5)) and not any(marked[k] for k in range(5, 209))
+
+
+def test_rare_identifiers_borrow_from_their_domain(spark):
+    """Made-up addresses, each in one document, at one firm."""
+    texts = [f"Zorro person{k} p{k}@firm.yz" for k in range(4)] + [f"the weather {k}" for k in range(400)]
+    marked = revealing_words(documents(spark, texts, repeat=False), texts)
+    assert all(marked[k] == {"Zorro"} for k in range(1, 5)) and not any(marked[k] for k in range(5, 405))
+
+
+def test_name_far_from_the_identifier_is_found(spark):
+    """Made-up letters with the name in the heading and the address at the end."""
+    middle = "the weather is fine " * 50
+    texts = [f"İ{k} Zorro {middle} day{k} z@x.yz" for k in range(5)] + [f"{middle} {k}" for k in range(200)]
+    marked = revealing_words(documents(spark, texts, repeat=False), texts)
+    assert all(marked[k] == {"Zorro"} for k in range(1, 6)) and not any(marked[k] for k in range(6, 206))
+
+
 def test_personal_data_in_empty_table_and_digest(spark, sf0001):
     assert personal_data.find_personal_data(documents(spark).limit(0)).count() == 0
     none = hashlib.sha256(b"").hexdigest()
