@@ -6,8 +6,8 @@ frequency, over the blended lengths), normalised to 1 for a text with itself.
 
 Kernel ridge regression learns one score per language, that language against the rest.
 The Nystroem method makes it scale: texts are described by their kernel values with a
-fixed set of landmark texts, so training solves one small system and prediction is two
-matrix products per batch of texts.
+fixed set of landmark texts, so training solves one small system.  The weights of the
+landmarks are added up per n-gram, so prediction is one sum over the n-grams of a text.
 
 Training uses at most ``PER_LANGUAGE`` labelled texts per language, drawn by a hash of
 the document id; their n-grams are gathered as bit sets of one kilobyte each.  The
@@ -32,57 +32,76 @@ PER_LANGUAGE = 400
 LANDMARKS = 256
 RIDGE = 1e-4
 LENGTHS = range(1, 4)
-BITS = 13
+# So many hash places that long texts in large scripts do not fill them.
+BITS = 20
 UNKNOWN = "und"
 _BATCH = 256
+_BLOCK = 1 << 16
 
 
-def present_ngrams(texts: list[str | None]) -> np.ndarray:
-    """One row per text with 1 for every hashed n-gram that it contains."""
-    present = np.zeros((len(texts), 1 << BITS), np.float32)
-    for row, text in zip(present, texts):
-        for hashes in character_ngrams((text or "").lower(), LENGTHS, BITS):
-            row[hashes] = 1
-    return present
-
-
-def _scaled(present: np.ndarray) -> np.ndarray:
-    return present / np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))
+def distinct_ngrams(text: str | None) -> np.ndarray:
+    """Hashes of all n-grams of a text, each once, in order."""
+    present = np.zeros(1 << BITS, bool)
+    for hashes in character_ngrams((text or "").lower(), LENGTHS, BITS):
+        present[hashes] = True
+    return np.flatnonzero(present).astype(np.int32)
 
 
 @dataclass
 class LanguageModel:
-    """Landmark texts and the weight of each for every language."""
+    """Weight of every n-gram of the landmark texts for each language.
+
+    ``place`` gives the row in ``weights`` by hash; row 0 is for n-grams of no landmark.
+    """
 
     languages: list[str]
-    landmarks: np.ndarray
+    place: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, languages: list[str], present: np.ndarray) -> LanguageModel:
-        """Fit on one language name and one n-gram row per text, in random order."""
+    def fit(cls, languages: list[str], ngrams: list[np.ndarray]) -> LanguageModel:
+        """Fit on one language name and the distinct n-grams of each text, in random order."""
         names = sorted(set(languages))
         target = np.where(np.array(languages)[:, None] == np.array(names), 1.0, -1.0)
-        rows = _scaled(present)
-        turn = np.zeros(len(rows), int)  # landmarks take the languages in turn
+        turn = np.zeros(len(ngrams), int)  # landmarks take the languages in turn
         for column in range(len(names)):
             own = np.flatnonzero(target[:, column] == 1)
             turn[own] = np.arange(len(own))
         chosen = np.argsort(turn, kind="stable")[:LANDMARKS]
-        landmarks = rows[chosen]
-        kernel = (rows @ landmarks.T).astype(np.float64)
-        penalty = RIDGE * len(rows) * kernel[chosen]
-        weights = np.linalg.lstsq(kernel.T @ kernel + penalty, kernel.T @ target, rcond=None)[0]
-        return cls(names, landmarks, weights.astype(np.float32))
+        known = np.unique(np.concatenate([ngrams[k] for k in chosen]))
+        place = np.zeros(1 << BITS, np.int32)
+        place[known] = np.arange(1, len(known) + 1)
+        member = np.zeros((len(known) + 1, len(chosen)), bool)
+        for column, k in enumerate(chosen):
+            member[place[ngrams[k]], column] = True
+        scale = 1 / np.sqrt([max(len(own), 1) for own in ngrams])
+        shared = np.stack([_total(member, place[own], np.int64) for own in ngrams])
+        kernel = shared * scale[:, None] * scale[chosen]
+        penalty = RIDGE * len(ngrams) * kernel[chosen]
+        solved = np.linalg.lstsq(kernel.T @ kernel + penalty, kernel.T @ target, rcond=None)[0]
+        weights = np.zeros((len(known) + 1, len(names)))
+        for column, k in enumerate(chosen):
+            weights[place[ngrams[k]]] += solved[column] * scale[k]
+        return cls(names, place, weights)
 
     def predict(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Index of the likeliest language and its score from 0 to 1 for each text."""
-        kernel = _scaled(present_ngrams(texts)) @ self.landmarks.T
-        scores = kernel @ self.weights
+        scores = np.zeros((len(texts), len(self.languages)))
+        for row, text in zip(scores, texts):
+            own = distinct_ngrams(text)
+            row[:] = _total(self.weights, self.place[own], float) / np.sqrt(max(len(own), 1))
         best = scores.argmax(axis=1)
         return best, np.clip((scores[np.arange(len(best)), best] + 1) / 2, 0, 1)
 
 
+def _total(table: np.ndarray, rows: np.ndarray, kind: type) -> np.ndarray:
+    """Sum of the given rows of a table, in blocks, which bounds memory for long texts."""
+    total = np.zeros(table.shape[1], kind)
+    for first in range(0, len(rows), _BLOCK):
+        total += table[rows[first : first + _BLOCK]].sum(axis=0, dtype=kind)
+    return total
+
+
 def fit_language_model(docs: DataFrame, learn: Column, doc_id: str, text: str, lang: str) -> LanguageModel | None:
     """Model of the labelled rows for which ``learn`` holds; None if there are none."""
     labelled = docs.where(learn & F.col(f"`{lang}`").isNotNull() & F.col(f"`{doc_id}`").isNotNull())
@@ -97,17 +116,16 @@ def fit_language_model(docs: DataFrame, learn: Column, doc_id: str, text: str, l
     )
 
     @F.arrow_udf("binary")
-    def bit_set(texts: pa.Array) -> pa.Array:
-        return pa.array([np.packbits(present_ngrams([t.as_py()])[0] > 0).tobytes() for t in texts], pa.binary())
+    def hashes(texts: pa.Array) -> pa.Array:
+        return pa.array([distinct_ngrams(t.as_py()).tobytes() for t in texts], pa.binary())
 
     sample = labelled.join(F.broadcast(drawn), F.col(f"`{doc_id}`") == F.col("id")).select(
-        "draw", F.col(f"`{lang}`").alias("lang"), bit_set(F.col(f"`{text}`")).alias("ngrams")
+        "draw", F.col(f"`{lang}`").alias("lang"), hashes(F.col(f"`{text}`")).alias("ngrams")
     )
     rows = sorted(map(tuple, sample.collect()))
     if not rows:
         return None
-    present = np.stack([np.unpackbits(np.frombuffer(r[2], np.uint8)) for r in rows]).astype(np.float32)
-    return LanguageModel.fit([r[1] for r in rows], present)
+    return LanguageModel.fit([r[1] for r in rows], [np.frombuffer(r[2], np.int32) for r in rows])
 
 
 def identify_language(

@@ -99,6 +99,20 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert found.where("lang = lang_pred").count() > 0.97 * found.count()
 
 
+def test_long_texts_in_large_scripts_keep_their_language():
+    """Made-up texts over 3,000 characters each; the long ones hold some 100,000 different n-grams."""
+    rng = np.random.default_rng(2)
+
+    def text(first, size):
+        return "".join(map(chr, rng.integers(first, first + 3000, size)))
+
+    starts = {"a": 0x4E00, "b": 0x6000}
+    names = ["a", "b"] * 20
+    model = language.LanguageModel.fit(names, [language.distinct_ngrams(text(starts[n], 2000)) for n in names])
+    best, score = model.predict([text(starts[n], 50_000) for n in "abab"])
+    assert [model.languages[k] for k in best] == list("abab") and len(set(score)) == 4
+
+
 def test_language_of_odd_rows(spark):
     docs = documents(spark, extra=True)
     found = language.identify_language(docs, F.lit(True))
