@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 RATE = "decimal(14,4)"
-# Prices that can be summed exactly over any number of rows.
-PRICE = "decimal(24,6)"
+# Prices that can be summed exactly; those below 10**9 may have more places than a large double can.
+PRICE = "decimal(26,8)"
+_SMALL_PRICE = "decimal(27,18)"
 _WORK = "decimal(38,6)"
 
 
@@ -23,6 +24,29 @@ def revenue(quantity: Column, unit_price: Column) -> Column:
     return (quantity * unit_price).try_cast(MONEY)
 
 
+def price_total(price: Column, quantity: Column | None = None) -> Column:
+    """Aggregate: the sum of ``price`` (times the int ``quantity``), cut off after six places.
+
+    Single prices are not rounded, and cutting the sum instead of rounding it leaves every
+    half-up rounding to cents that follows, of the sum or of its mean, as from the exact
+    value.  ``price`` holds no NaN; a price that does not fit ``PRICE`` is left out.  Amounts
+    from 10**9 are summed with eight places.  NULL without any amount.
+    """
+    times, amount = F.lit(1).cast("decimal(1,0)"), price
+    if quantity is not None:
+        times, amount = quantity.cast("decimal(10,0)"), price * quantity
+    small = F.abs(amount) < 1e9
+    fine = _cut(F.sum(F.when(small, times * price.try_cast(_SMALL_PRICE))), 8).cast("decimal(30,8)")
+    large = F.sum(F.when(~small, times * price.try_cast(PRICE))).cast("decimal(36,8)")
+    return _cut(F.coalesce(fine + large, fine, large), 6).cast(_WORK)
+
+
+def _cut(value: Column, places: int) -> Column:
+    """A decimal without its digits after ``places``."""
+    size = F.floor(F.abs(value), F.lit(places))
+    return F.when(value < 0, -size).otherwise(size)
+
+
 def half_up_ratio(numerator: Column, denominator: Column, scale: int) -> Column:
     """numerator / denominator rounded half up to ``scale`` places.
 

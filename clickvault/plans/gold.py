@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickvault.functions.money import MONEY, PRICE, half_up_mean, revenue, safe_rate
+from clickvault.functions.money import MONEY, PRICE, half_up_mean, price_total, revenue, safe_rate
 from clickvault.functions.timeparts import utc_date
 from clickvault.operators.quality import GOLD_PRODUCT_RULES, GOLD_USER_RULES, expect_or_drop
 
@@ -89,7 +89,6 @@ def daily_product_metrics(silver: DataFrame, clock: Column | None = None) -> Dat
     """One row per UTC day and product: funnel, revenue, price, reach and rates."""
     rows = expect_or_drop(with_date_and_revenue(silver), GOLD_PRODUCT_RULES)
     number = F.when(~F.isnan("unit_price"), F.col("unit_price"))
-    price = number.try_cast(PRICE)
     agg = rows.groupBy("event_date", "product_id").agg(
         _type_count("view").alias("view_count"),
         _type_count("cart").alias("cart_count"),
@@ -97,8 +96,8 @@ def daily_product_metrics(silver: DataFrame, clock: Column | None = None) -> Dat
         F.sum("revenue").alias("_revenue_sum"),
         F.count("revenue").alias("_revenue_n"),
         F.sum("quantity").cast("long").alias("total_quantity_sold"),
-        F.sum(price).alias("_price_sum"),
-        F.count(price).alias("_price_n"),
+        price_total(number).alias("_price_sum"),
+        F.count(number.try_cast(PRICE)).alias("_price_n"),
         F.count(number).alias("_number_n"),
         F.count_distinct("user_id").alias("unique_users"),
         F.count_distinct("session_id").alias("unique_sessions"),

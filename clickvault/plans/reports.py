@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickvault.functions.masks import mask_email
-from clickvault.functions.money import PRICE, half_up_ratio, safe_rate
+from clickvault.functions.money import PRICE, half_up_ratio, price_total, safe_rate
 from clickvault.functions.parse import (
     parse_event_timestamp,
     parse_quantity,
@@ -338,7 +338,7 @@ def _price_mean_or_nan(price: Column) -> tuple[list[Column], Column]:
     With a price too large for exact sums the mean is that of the doubles.
     """
     aggs = [
-        F.sum(F.when(~F.isnan(price), price.try_cast(PRICE))).alias("_p_sum"),
+        price_total(F.when(~F.isnan(price), price)).alias("_p_sum"),
         F.avg(price).alias("_p_mean"),
         F.max(price.isNotNull() & ~F.isnan(price) & price.try_cast(PRICE).isNull()).alias("_p_large"),
         F.count(F.when(~F.isnan(price), price)).alias("_p_n"),
@@ -389,15 +389,15 @@ def user_spend(bronze: DataFrame, users: DataFrame) -> DataFrame:
     q = parse_quantity("quantity")
     p = parse_unit_price("unit_price")
     is_purchase = F.col("event_type") == "purchase"
-    exact = p.try_cast(PRICE)
-    term = F.when(is_purchase, q.cast("decimal(10,0)") * exact).otherwise(F.lit(0))
     # A price too large for exact sums: the user's spend is then summed as doubles.
-    large = is_purchase & q.isNotNull() & p.isNotNull() & ~F.isnan(p) & exact.isNull()
+    large = is_purchase & q.isNotNull() & p.isNotNull() & ~F.isnan(p) & p.try_cast(PRICE).isNull()
     term_nan = is_purchase & q.isNotNull() & F.isnan(p)
     per_user = bronze.groupBy("user_id").agg(
         F.count("event_id").alias("total_user_events"),
         F.max(parse_event_timestamp("event_timestamp")).alias("latest_event_timestamp"),
-        F.sum(term).alias("_spend"),
+        price_total(
+            F.when(is_purchase, F.when(~F.isnan(p), p)).otherwise(0.0), F.when(is_purchase, q).otherwise(0)
+        ).alias("_spend"),
         F.max(term_nan).alias("_spend_nan"),
         F.max(large).alias("_spend_large"),
         F.sum(F.when(is_purchase, q * p)).alias("_spend_double"),

@@ -25,7 +25,7 @@ from clickvault.session import FileSystem
 LINES_SCHEMA = "line_id long, file_path string, line_no int, file_modified_at timestamp, line string"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 BLANK_LINE = r"^\s*$"
-OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
+MAX_NEW_COLUMNS = 10_000
 FIELDS = "_fields"
 RESCUED = "_rescued_data"
 LINEAGE = ("_file_modified_at", "_line_no")
@@ -33,6 +33,7 @@ LINEAGE = ("_file_modified_at", "_line_no")
 RESERVED = ("", RESCUED, "_ingested_at", "_source_file", *LINEAGE, "_batch_id", FIELDS, "_keys")
 # Numbers that Spark's JSON reader would rewrite: "1.50", "1e3", "-0", more digits than a double holds.
 _REWRITTEN_NUMBER = r"[0-9]\.[0-9]*0(?![0-9])|[0-9][eE][+-]?[0-9]|-0|[0-9]{16}|[0-9.]{17}"
+_QUOTED = r'"(?:[^"\\]|\\.)*+"'
 # Everything up to the next number outside of quotes, then the number.
 _BARE_NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
@@ -42,6 +43,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed a single time, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _one_object(line: Column) -> Column:
     """Fields of a line that holds exactly one JSON object, else NULL.
 
@@ -49,21 +55,28 @@ def _one_object(line: Column) -> Column:
     instead of being ignored.
     """
     objects = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<map<string,string>>", STRICT_JSON)
-    return F.when(line.rlike(OBJECT_SHAPE) & (F.size(objects) == 1), F.get(objects, F.lit(0)))
+    bare = F.btrim(line, F.lit(" \t\n\x0b\f\r"))
+    return F.when(bare.startswith("{") & bare.endswith("}"), _once(objects, lambda found: F.when(F.size(found) == 1, found[0])))
+
+
+def has_rewritten_number(line: Column) -> Column:
+    """Whether the line holds, outside of quotes, a number that the JSON reader would respell."""
+    return F.regexp_replace(line, _QUOTED, '""').rlike(_REWRITTEN_NUMBER)
 
 
 def parsed_fields(line: Column) -> Column:
     """The line's top-level fields as a string map, NULL when it is not one JSON object.
 
-    Numbers keep their spelling: where the reader would change it, the numbers are put
-    in quotes first and read as text.  Nested values stay as they are.
+    Numbers keep their spelling: where the reader would change it, the line is read a
+    second time with its numbers in quotes.  Nested values stay as they are.
     """
-    fields = _one_object(line)
-    as_text = _one_object(F.regexp_replace(line, _BARE_NUMBER, '$1"$2"'))
-    spelled = F.transform_values(
-        fields, lambda k, v: F.when(v.rlike(r"^[\[{]"), v).otherwise(F.try_element_at(as_text, k))
-    )
-    return F.when(line.rlike(_REWRITTEN_NUMBER) & as_text.isNotNull(), spelled).otherwise(fields)
+
+    def as_written(fields: Column) -> Column:
+        as_text = _once(F.regexp_replace(line, _BARE_NUMBER, '$1"$2"'), _one_object)
+        spelled = F.map_zip_with(fields, as_text, lambda k, own, text: F.when(own.rlike(r"^[\[{]"), own).otherwise(text))
+        return F.when(has_rewritten_number(line), F.coalesce(spelled, fields)).otherwise(fields)
+
+    return _once(_one_object(line), as_written)
 
 
 def line_kind(line: Column) -> Column:
@@ -78,9 +91,8 @@ def line_kind(line: Column) -> Column:
 def with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Non-blank lines with their parsed fields (NULL for malformed lines) and key list."""
     line = F.col(line_col)
-    return lines.filter(~line.rlike(BLANK_LINE)).withColumns(
-        {FIELDS: parsed_fields(line), "_keys": F.when(parsed_fields(line).isNotNull(), F.json_object_keys(line))}
-    )
+    fields = lines.filter(~line.rlike(BLANK_LINE)).withColumn(FIELDS, parsed_fields(line))
+    return fields.withColumn("_keys", F.map_keys(FIELDS))
 
 
 def discover_columns(parsed: DataFrame, known: list[str], order: list[Column]) -> list[str]:
@@ -89,7 +101,8 @@ def discover_columns(parsed: DataFrame, known: list[str], order: list[Column]) -
     A key is new when no known column or earlier new key equals it ignoring
     case.  New keys are ordered as they appear in the batch's first JSON line
     (in ``order``), then by name.  Only new key names reach the driver, one per
-    spelling; senders that put ids into keys should ingest with a fixed schema.
+    spelling and at most ``MAX_NEW_COLUMNS``: more mean that a sender puts ids into
+    keys, which is an error here and needs ingestion with a fixed schema.
     """
     keyed = parsed.filter(F.col("_keys").isNotNull()).select(
         F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)]).alias("_at"),
@@ -97,7 +110,9 @@ def discover_columns(parsed: DataFrame, known: list[str], order: list[Column]) -
     )
     taken = {c.lower() for c in (*known, *RESERVED)}
     firsts = keyed.groupBy(F.lower("key").alias("folded")).agg(F.min(F.struct("_at", "pos", "key")).alias("first"))
-    rows = firsts.filter(~F.col("folded").isin(list(taken))).select("first.*").collect()
+    rows = firsts.filter(~F.col("folded").isin(list(taken))).select("first.*").limit(MAX_NEW_COLUMNS + 1).collect()
+    if len(rows) > MAX_NEW_COLUMNS:
+        raise ValueError(f"more than {MAX_NEW_COLUMNS} new fields in one batch: ingest with a fixed schema")
     if not rows:
         return list(known)
     earliest = keyed.agg(F.min("_at")).first()[0]
@@ -138,31 +153,36 @@ class SchemaStore:
         self._fs.write_text(self.path, json.dumps({"columns": columns}))
 
 
-def lines_to_bronze(
-    lines: DataFrame,
+def staged_lines(lines: DataFrame) -> DataFrame:
+    """Landing lines (file_path, file_modified_at, line_no, line) parsed, with their lineage columns."""
+    return with_fields(
+        lines.select(
+            "line",
+            F.col("file_path").alias("_source_file"),
+            F.col("file_modified_at").alias("_file_modified_at"),
+            F.col("line_no").alias("_line_no"),
+        )
+    )
+
+
+def bronze_rows(
+    staged: DataFrame,
     known: list[str],
     ingested_at: Column | None = None,
     evolve: bool = True,
 ) -> tuple[DataFrame, list[str]]:
-    """Turn a batch of landing lines into bronze rows.
+    """Turn a batch of ``staged_lines`` into bronze rows.
 
-    ``lines`` has file_path, file_modified_at, line_no and line.  Returns the
-    rows (payload columns, ``_rescued_data``, ``_ingested_at``,
+    Returns the rows (payload columns, ``_rescued_data``, ``_ingested_at``,
     ``_source_file`` and the lineage columns ``_file_modified_at`` and
     ``_line_no``) and the extended column list.  Without ``evolve`` a known
-    column list stays as it is and new keys are rescued.
+    column list stays as it is and new keys are rescued.  The lines are read up to
+    three times, so callers keep the staged lines.
     """
-    staged = lines.select(
-        "line",
-        F.col("file_path").alias("_source_file"),
-        F.col("file_modified_at").alias("_file_modified_at"),
-        F.col("line_no").alias("_line_no"),
-    )
-    parsed = with_fields(staged)
     order = [F.col("_file_modified_at"), F.col("_source_file"), F.col("_line_no")]
-    columns = discover_columns(parsed, known, order) if evolve or not known else list(known)
+    columns = discover_columns(staged, known, order) if evolve or not known else list(known)
     stamp = ingested_at if ingested_at is not None else F.current_timestamp()
-    out = project_bronze(parsed, columns).withColumn("_ingested_at", stamp)
+    out = project_bronze(staged, columns).withColumn("_ingested_at", stamp)
     ordered = [*columns, RESCUED, "_ingested_at", "_source_file", *LINEAGE]
     return out.select(*map(quoted, ordered)), columns
 

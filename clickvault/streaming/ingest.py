@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickvault.session import FileSystem
-from clickvault.sources.landing import SchemaStore, lines_to_bronze, quoted
+from clickvault.sources.landing import SchemaStore, bronze_rows, quoted, staged_lines
 
 BATCH_COLUMN = "_batch_id"
 
@@ -36,10 +36,10 @@ class BronzeIngestion:
 
     def load_batch(self, lines: DataFrame, batch_id: int) -> list[str]:
         """Ingest one batch of lines; returns the bronze columns after it."""
-        staged = lines.persist(StorageLevel.MEMORY_AND_DISK)
+        staged = staged_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             known = self.schemas.load()
-            rows, columns = lines_to_bronze(staged, known, evolve=self.evolve)
+            rows, columns = bronze_rows(staged, known, evolve=self.evolve)
             if columns != known:
                 self.schemas.save(columns)
             rows.write.mode("overwrite").parquet(f"{self.bronze_path}/{BATCH_COLUMN}={batch_id}")

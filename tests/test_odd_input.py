@@ -14,7 +14,8 @@ from clickvault.operators import backup, versions
 from clickvault.plans import gold, jobs, reports
 from clickvault.plans.silver import silver_batch
 from clickvault.session import FileSystem
-from clickvault.sources.landing import LINES_SCHEMA, lines_to_bronze, parsed_fields
+from clickvault.sources import landing
+from clickvault.sources.landing import LINES_SCHEMA, bronze_rows, has_rewritten_number, parsed_fields, staged_lines
 
 T0 = dt.datetime(2025, 6, 1)
 
@@ -34,6 +35,24 @@ def test_numbers_keep_their_spelling(spark):
     }
 
 
+def test_dates_and_ids_are_no_rewritten_numbers(spark):
+    lines = [
+        '{"event_timestamp": "2025-06-01T10:00:00Z", "event_id": "3f6e7a10-0000-4000-8000-1234567890123456", "quantity": 3}',
+        '{"unit_price": 45.50}',
+        '{"unit_price": 1e3, "event_id": "1"}',
+    ]
+    rows = spark.createDataFrame([(x,) for x in lines], "line string").select(has_rewritten_number(F.col("line"))).collect()
+    assert [r[0] for r in rows] == [False, True, True]
+
+
+def test_too_many_new_fields_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(landing, "MAX_NEW_COLUMNS", 2)
+    lines = spark.createDataFrame([(1, "f", 1, T0, '{"k1": 1, "k2": 2, "k3": 3}')], LINES_SCHEMA)
+    with pytest.raises(ValueError, match="new fields"):
+        bronze_rows(staged_lines(lines), [])
+    assert bronze_rows(staged_lines(lines), ["k1"], evolve=False)[1] == ["k1"]
+
+
 def test_odd_field_names_reach_silver_safely(spark):
     event = {
         "id": 0, "event_id": "E1", "user_id": "USR_1", "session_id": "S", "product_id": "P", "event_type": "view",
@@ -41,7 +60,7 @@ def test_odd_field_names_reach_silver_safely(spark):
         "utm.source": "mail", "a`b": "tick", "email": "clear@example.test", "_source_file": "fake", "": "nameless",
     }
     lines = spark.createDataFrame([(1, "f", 1, T0, json.dumps(event))], LINES_SCHEMA)
-    bronze, columns = lines_to_bronze(lines, [])
+    bronze, columns = bronze_rows(staged_lines(lines), [])
     assert "utm.source" in columns and "_source_file" not in columns and "" not in columns
     assert json.loads(bronze.first()["_rescued_data"]) == {"_source_file": "fake", "": "nameless"}
     (row,) = silver_batch(bronze, helpers.users(spark)).collect()

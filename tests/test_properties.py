@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 import re
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clickvault.functions import masks
+from clickvault.functions.money import half_up_ratio, price_total
 from clickvault.functions.parse import parse_quantity, parse_unit_price
 
 TEXT = st.one_of(
@@ -106,10 +108,6 @@ def test_typing_matches_plain_python(spark, values):
     )
 )
 def test_half_up_ratio_matches_decimal(spark, cases):
-    from decimal import Decimal
-
-    from clickvault.functions.money import half_up_ratio
-
     df = spark.createDataFrame(
         [(i, Decimal(n) / 100, d, s) for i, (n, d, s) in enumerate(cases)], "i int, n decimal(20,2), d long, s int"
     )
@@ -122,3 +120,28 @@ def test_half_up_ratio_matches_decimal(spark, cases):
         units = (2 * abs(n) * 10**s + 100 * d) // (200 * d)
         want = Decimal(units if n >= 0 else -units).scaleb(-s)
         assert got[i] == want, (n, d, s, got[i], want)
+
+
+# Doubles a hair below or above half a cent, ordinary and large ones.
+PRICES = st.one_of(
+    st.sampled_from([0.0049999999, 0.005, 0.004999999999999999, 0.015, 12.345, 12.3449999999, 1e9, 9999999999.005]),
+    st.floats(-1e4, 1e4, allow_nan=False).filter(lambda x: x == 0 or abs(x) > 1e-3),
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.lists(st.tuples(PRICES, st.integers(1, 9)), min_size=1, max_size=5), min_size=20, max_size=60))
+def test_prices_are_rounded_once(spark, groups):
+    rows = [(g, p, q) for g, items in enumerate(groups) for p, q in items]
+    df = spark.createDataFrame(rows, "g int, p double, q int")
+    sums = df.groupBy("g").agg(
+        price_total(F.col("p")).alias("s"), F.count("p").alias("n"), price_total(F.col("p"), F.col("q")).alias("spend")
+    )
+    got = {r.g: (r.mean, r.spend) for r in sums.select("g", half_up_ratio(F.col("s"), F.col("n"), 2).alias("mean"), F.round("spend", 2).alias("spend")).collect()}
+    for g, items in enumerate(groups):
+        with localcontext() as exact:
+            exact.prec = 60
+            mean = sum(Decimal(repr(p)) for p, _ in items) / len(items)
+            spend = sum(Decimal(repr(p)) * q for p, q in items)
+            want = [x.quantize(Decimal("0.01"), ROUND_HALF_UP) for x in (mean, spend)]
+        assert list(got[g]) == want
