@@ -21,6 +21,7 @@ from clickvault.llm import (
     simhash,
     token_counts,
     vector_search,
+    whitening,
 )
 from clickvault.session import read_table
 
@@ -109,3 +110,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     found = language.identify_language(docs, fold != 0)
     return found.select("doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector along the four directions of largest variance, in standard deviations."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
