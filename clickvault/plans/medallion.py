@@ -6,7 +6,7 @@ Layout under an environment root (passed explicitly; there is no default):
     <root>/silver/silver_clickstream          one folder per refresh with new events, then per event_date
     <root>/gold/gold_daily_user_metrics       partitioned by event_date
     <root>/gold/gold_product_daily_metrics    partitioned by event_date
-    <root>/_system/...                        checkpoints, progress and the stored bronze schema
+    <root>/_system/...                        checkpoints, progress, seen event ids and the bronze schema
 
 Stages run in order; an exception in one stops the refresh before the next.
 """
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from clickvault.functions.timeparts import utc_date
 from clickvault.operators.dedup import nulls_last
 from clickvault.operators.layout import clustered
+from clickvault.operators.ledger import SeenIds
 from clickvault.operators.quality import GOLD_PRODUCT_RULES, GOLD_USER_RULES, SILVER_RULES, expect_or_drop, observe_rules
 from clickvault.plans import gold
 from clickvault.plans.silver import silver_candidates
@@ -104,21 +105,30 @@ class Progress:
         self._fs.mkdirs(f"{self._path}/{stage}/{batch}")
 
 
-def append_silver(spark: SparkSession, env: Environment, users: DataFrame, done: int) -> dict:
-    """Add the events of the bronze batches after ``done`` to silver; return how many rows fail each rule.
+def append_silver(spark: SparkSession, env: Environment, users: DataFrame, done: int, latest: int) -> dict:
+    """Add the events of the bronze batches after ``done``, up to ``latest``, to silver.
+
+    Returns how many rows fail each rule.
 
     The rows go to a folder named for the first of these batches: a repeated step
     replaces its own rows.  Events that arrived in an earlier batch are not new, even if
-    their first arrival was invalid.
+    their first arrival was invalid.  Which ones are new is asked of the ledger of seen
+    ids, so earlier bronze is not read again; an environment without a ledger gets one.
     """
     ingestion = env.ingestion(spark)
-    earlier = ingestion.read(until=done) if done >= 0 else None
-    candidates = silver_candidates(ingestion.read(after=done), users, landing_arrival_order(), earlier=earlier)
+    ledger = SeenIds(spark, env.path("_system", "seen_event_ids"))
+    if done >= 0 and not ledger.parts(done):
+        ledger.add(ingestion.read(until=done).select("event_id"), 0, done)
+    ledger.merge(done)
+    arrived = ingestion.read(after=done, until=latest)
+    earlier = ledger.known(arrived.select("event_id"), done)
+    candidates = silver_candidates(arrived, users, landing_arrival_order(), earlier=earlier)
     dated = candidates.withColumn("event_date", utc_date(F.col("event_timestamp")))
     ordered = clustered(dated, ["event_date", "user_id", "event_timestamp"])
     observed, observation = observe_rules(ordered, SILVER_RULES, "silver_rules")
     silver = expect_or_drop(observed, SILVER_RULES).withColumn("processing_timestamp", F.current_timestamp())
     silver.write.mode("overwrite").partitionBy("event_date").parquet(f"{env.silver}/{FIRST_BATCH}={done + 1}")
+    ledger.add(arrived.select("event_id"), done + 1, latest)
     return dict(observation.get)
 
 
@@ -169,7 +179,7 @@ def refresh(
 
     failures = {"silver": {}, "gold_user_day": {}, "gold_product_day": {}}
     if progress.reached("silver") < latest:
-        failures["silver"] = append_silver(spark, env, users, progress.reached("silver"))
+        failures["silver"] = append_silver(spark, env, users, progress.reached("silver"), latest)
         progress.reach("silver", latest)
     golds = {
         "gold_user_day": ("user_id", gold.daily_user_metrics, GOLD_USER_RULES),
