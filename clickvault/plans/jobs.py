@@ -10,8 +10,10 @@ session's checkpoint root and return what they wrote, read back.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickvault.functions.masks import (
@@ -36,6 +38,7 @@ from clickvault.operators.backup import (
     verify_backup,
 )
 from clickvault.operators.dedup import dedup_first_arrival
+from clickvault.operators.erase import erase_everywhere, erase_rows
 from clickvault.operators.graph import identity_clusters
 from clickvault.operators.joins import ROWS_PER_TASK, hot_keys, salted_join
 from clickvault.operators.layout import clustered, write_clustered
@@ -625,7 +628,7 @@ def backup_stream_replicate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(replica).select(*_bronze(spark, tables_dir).columns)
 
 
-def _write_backup_set(spark: SparkSession, tables_dir: str, root: str) -> dict[str, tuple[str, str]]:
+def _write_layers(spark: SparkSession, tables_dir: str, root: str) -> dict[str, tuple[str, str]]:
     """Silver and both gold tables under ``root``, as table name to layer and path."""
     env = Environment(root)
     write_silver(spark, _candidates(spark, tables_dir), env.silver)
@@ -642,14 +645,14 @@ def _write_backup_set(spark: SparkSession, tables_dir: str, root: str) -> dict[s
 def backup_table_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Back up silver and both gold tables, restore each copy beside them, and compare all three."""
     root = new_run_dir(spark, "backup_set")
-    tables = _write_backup_set(spark, tables_dir, root)
+    tables = _write_layers(spark, tables_dir, root)
     return prove_backups(spark, tables, f"{root}/_backups", f"{root}/_restored")
 
 
 def replicate_table_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replicate silver and both gold tables with one stream each, up to all rows available now."""
     root = new_run_dir(spark, "replicate_set")
-    tables = _write_backup_set(spark, tables_dir, root)
+    tables = _write_layers(spark, tables_dir, root)
     streams = ReplicationStreams(spark, f"{root}/_checkpoints")
     started = streams.start_set(tables, f"{root}/_replicas", available_now=True)
     for query in streams.queries.values():
@@ -657,6 +660,50 @@ def replicate_table_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.report(started)
 
 
+# ---------------------------------------------------------------- erasure
+
+ERASED_USERS = ("USR_42", "USR_1000")
+# Tables that hold personal data, with the column that names the user.
+TABLES_BY_USER = ("bronze_events", "bronze_mirror", "dim_users", "user_snapshots")
+TABLES_OF_LINES = ("landing_lines", "landing_arrivals")
+
+
+def rows_of_users(table: str, user_ids: Sequence[str]) -> Column:
+    """Whether a row of a stored table belongs to one of the users.
+
+    Landing lines are raw text, valid JSON or not: a line belongs to the users whose
+    quoted id it contains.
+    """
+    if table in TABLES_OF_LINES:
+        return reduce(lambda a, b: a | b, (F.col("line").contains(f'"{u}"') for u in user_ids), F.lit(False))
+    return F.col("user_id").isin(list(user_ids))
+
+
+def erase_users(
+    spark: SparkSession, tables_dir: str, layers_root: str, user_ids: Sequence[str] = ERASED_USERS
+) -> DataFrame:
+    """Erase users from every stored table in ``tables_dir`` and rebuild silver and gold without them.
+
+    Only files that hold such rows are rewritten.  Silver and the user-day table under
+    ``layers_root`` are cleared the same way first, so the copies kept when the rebuilt tables
+    take their place hold nothing of the users either.  Returns the row counts per stored table.
+    """
+    names = (*TABLES_OF_LINES, *TABLES_BY_USER)
+    counts = erase_everywhere(
+        spark, {name: (table_path(tables_dir, name), rows_of_users(name, user_ids)) for name in names}
+    )
+    fs, env, run = FileSystem(spark), Environment(layers_root), uuid.uuid4().hex
+    for path in (env.silver, env.gold_user_day):
+        if fs.is_table(path):
+            erase_rows(spark, path, F.col("user_id").isin(list(user_ids)))
+    staging = f"{layers_root.rstrip('/')}/_rebuilt/{run}"
+    for _, path in _write_layers(spark, tables_dir, staging).values():
+        target = path.replace(staging, layers_root.rstrip("/"), 1)
+        fs.mkdirs(target.rsplit("/", 1)[0])
+        fs.swap(path, target, f"{target}.replaced-{run}")
+    return counts
+
+
 def bronze_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per bronze text column: rows, NULLs, blank values and approximate distinct values."""
     return reports.column_profile(_bronze(spark, tables_dir))

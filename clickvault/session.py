@@ -102,6 +102,23 @@ class FileSystem:
                 self.rename(replaced, target)
             raise
 
+    def replace_file(self, new: str, old: str) -> None:
+        """Put the file ``new`` in the place of ``old`` in one step; readers find one or the other."""
+        context = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._path(old).toUri(), self._conf)
+        option = self._jvm.org.apache.hadoop.fs.Options.Rename
+        options = self._spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        context.rename(self._path(new), self._path(old), options)
+
+    def modified_at(self, path: str) -> int:
+        """Modification time of a file in milliseconds since 1970."""
+        return self._fs(path).getFileStatus(self._path(path)).getModificationTime()
+
+    def list_files(self, path: str) -> list[str]:
+        """Paths of the data files directly in a folder."""
+        found = (s.getPath() for s in self._fs(path).listStatus(self._path(path)) if s.isFile())
+        return [str(p.toString()) for p in found if _is_data_name(p.getName())]
+
     def mkdirs(self, path: str) -> bool:
         return bool(self._fs(path).mkdirs(self._path(path)))
 
