@@ -262,7 +262,7 @@ def restore_table(spark: SparkSession, table_path: str, backup_path: str) -> str
     Returns "OK", or "FAIL" when no backup exists or the swap fails; the table is
     then as it was.  The
     replaced copy is kept beside the table.  A ``_RESTORE_EPOCH`` marker in
-    the restored table tells stream readers to start from a new checkpoint.
+    the restored table makes stream readers start anew (``restart_after_restore``).
     """
     fs = FileSystem(spark)
     if not fs.is_table(backup_path):
@@ -284,6 +284,25 @@ def restore_epoch(spark: SparkSession, table_path: str) -> str:
     return text.strip() if text else "0"
 
 
+def restart_after_restore(spark: SparkSession, source: str, checkpoint: str, output: str) -> str:
+    """Checkpoint folder for a stream from table ``source`` into table ``output``.
+
+    The files that an old checkpoint knows are gone once its source has been restored, so
+    every restore has a checkpoint folder of its own.  What the stream wrote before is moved
+    aside, since it came from the replaced table.  The output takes over the marker: streams
+    that read it start anew as well.
+    """
+    epoch = restore_epoch(spark, source)
+    if epoch == "0":
+        return checkpoint
+    fs, output = FileSystem(spark), output.rstrip("/")
+    if restore_epoch(spark, output) != epoch:
+        if fs.exists(output):
+            fs.rename(output, f"{output}.before-{epoch}")
+        fs.write_text(f"{output}/_RESTORE_EPOCH", epoch)
+    return f"{checkpoint.rstrip('/')}-{epoch}"
+
+
 def restore_all(spark: SparkSession, tables: dict, backup_root: str) -> list[BackupStatus]:
     """Restore every table of ``{name: (layer, table_path)}``; SKIP those without a backup."""
     out = []

@@ -52,7 +52,7 @@ from clickvault.operators.quality import (
     save_rule_counts,
 )
 from clickvault.operators.sessions import gap_sessions as _gap_sessions
-from clickvault.plans import gold, journeys, reports, silver
+from clickvault.plans import gold, journeys, recovery, reports, silver
 from clickvault.plans.landing_reports import infer_landing_schema as _infer
 from clickvault.plans.landing_reports import landing_file_inventory as _inventory
 from clickvault.plans.landing_reports import malformed_landing_lines as _malformed
@@ -541,7 +541,11 @@ def silver_clickstream_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     """Streaming silver over bronze: watermark, dedup within it, enrichment, rules; read back."""
     run = new_run_dir(spark, "silver_stream")
     stream = SilverStream(
-        spark, table_path(tables_dir, "dim_users"), f"{run}/silver_clickstream", f"{run}/_checkpoints/silver"
+        spark,
+        table_path(tables_dir, "dim_users"),
+        f"{run}/silver_clickstream",
+        f"{run}/_checkpoints/silver",
+        bronze_path=table_path(tables_dir, "bronze_events"),
     )
     stream.run(silver_stream(_bronze_stream(spark, tables_dir)))
     return stream.read()
@@ -628,10 +632,10 @@ def backup_stream_replicate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(replica).select(*_bronze(spark, tables_dir).columns)
 
 
-def _write_layers(spark: SparkSession, tables_dir: str, root: str) -> dict[str, tuple[str, str]]:
-    """Silver and both gold tables under ``root``, as table name to layer and path."""
+def write_layers(spark: SparkSession, candidates: DataFrame, root: str) -> dict[str, tuple[str, str]]:
+    """Silver from its candidate rows and both gold tables under ``root``, as table name to layer and path."""
     env = Environment(root)
-    write_silver(spark, _candidates(spark, tables_dir), env.silver)
+    write_silver(spark, candidates, env.silver)
     silver_df = spark.read.parquet(env.silver)
     write_gold_user_day(spark, silver_df, env.gold_user_day)
     write_gold_product_day(spark, silver_df, env.gold_product_day)
@@ -642,17 +646,31 @@ def _write_layers(spark: SparkSession, tables_dir: str, root: str) -> dict[str,
     }
 
 
+def replace_layers(spark: SparkSession, candidates: DataFrame, root: str) -> Environment:
+    """Build silver and both gold tables aside, then put each in its place under ``root``.
+
+    The replaced tables are kept beside the new ones.  A failed build replaces nothing.
+    """
+    fs, run, base = FileSystem(spark), uuid.uuid4().hex, root.rstrip("/")
+    staging = f"{base}/_rebuilt/{run}"
+    for _, path in write_layers(spark, candidates, staging).values():
+        target = path.replace(staging, base, 1)
+        fs.mkdirs(target.rsplit("/", 1)[0])
+        fs.swap(path, target, f"{target}.replaced-{run}")
+    return Environment(root)
+
+
 def backup_table_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Back up silver and both gold tables, restore each copy beside them, and compare all three."""
     root = new_run_dir(spark, "backup_set")
-    tables = _write_layers(spark, tables_dir, root)
+    tables = write_layers(spark, _candidates(spark, tables_dir), root)
     return prove_backups(spark, tables, f"{root}/_backups", f"{root}/_restored")
 
 
 def replicate_table_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replicate silver and both gold tables with one stream each, up to all rows available now."""
     root = new_run_dir(spark, "replicate_set")
-    tables = _write_layers(spark, tables_dir, root)
+    tables = write_layers(spark, _candidates(spark, tables_dir), root)
     streams = ReplicationStreams(spark, f"{root}/_checkpoints")
     started = streams.start_set(tables, f"{root}/_replicas", available_now=True)
     for query in streams.queries.values():
@@ -660,7 +678,22 @@ def replicate_table_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.report(started)
 
 
-# ---------------------------------------------------------------- erasure
+# ---------------------------------------------------------------- recovery and erasure
+
+
+def recover_from_backup(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Recover a lost bronze table from its backup and the landing zone; returns the user-day table.
+
+    The backup is ``bronze_mirror``, the landing zone ``landing_lines`` and
+    ``landing_arrivals``.  ``target`` is the folder of the layers, by default a new one.
+    """
+    target = target or new_run_dir(spark, "recovery")
+    landing = [read_table(spark, tables_dir, name) for name in TABLES_OF_LINES]
+    bronze = recovery.recover_bronze(spark, table_path(tables_dir, "bronze_mirror"), landing, Environment(target).bronze)
+    candidates = silver.silver_candidates(bronze, _users(spark, tables_dir), recovery.recovered_order())
+    env = replace_layers(spark, candidates, target)
+    return spark.read.parquet(env.gold_user_day).select(*gold.USER_DAY_COLUMNS)
+
 
 ERASED_USERS = ("USR_42", "USR_1000")
 # Tables that hold personal data, with the column that names the user.
@@ -692,15 +725,11 @@ def erase_users(
     counts = erase_everywhere(
         spark, {name: (table_path(tables_dir, name), rows_of_users(name, user_ids)) for name in names}
     )
-    fs, env, run = FileSystem(spark), Environment(layers_root), uuid.uuid4().hex
+    fs, env = FileSystem(spark), Environment(layers_root)
     for path in (env.silver, env.gold_user_day):
         if fs.is_table(path):
             erase_rows(spark, path, F.col("user_id").isin(list(user_ids)))
-    staging = f"{layers_root.rstrip('/')}/_rebuilt/{run}"
-    for _, path in _write_layers(spark, tables_dir, staging).values():
-        target = path.replace(staging, layers_root.rstrip("/"), 1)
-        fs.mkdirs(target.rsplit("/", 1)[0])
-        fs.swap(path, target, f"{target}.replaced-{run}")
+    replace_layers(spark, _candidates(spark, tables_dir), layers_root)
     return counts
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from clickvault.functions.parse import parse_event_timestamp, type_events
 from clickvault.functions.timeparts import utc_date
+from clickvault.operators.backup import restart_after_restore
 from clickvault.operators.layout import clustered
 from clickvault.operators.quality import SILVER_RULES, expect_or_drop, observe_rules, save_rule_counts
 from clickvault.plans import gold
@@ -65,15 +66,18 @@ class SilverStream:
     overwrite, so a retried batch replaces its own output.  Inside a batch
     folder rows are partitioned by UTC event day (``_event_day``), which lets
     day-level readers such as ``GoldUserDayStream`` prune to the days they need.
+
+    With ``bronze_path``, the table that is streamed, silver is built anew after a restore of it.
     """
 
     def __init__(self, spark: SparkSession, users_path: str, silver_path: str, checkpoint: str,
-                 broadcast_keys: int = 1_000_000):
+                 broadcast_keys: int = 1_000_000, bronze_path: str | None = None):
         self.spark = spark
         self.users_path = users_path
         self.silver_path = silver_path.rstrip("/")
         self.checkpoint = checkpoint
         self.broadcast_keys = broadcast_keys
+        self.bronze_path = bronze_path
 
     def enrich_batch(self, batch: DataFrame) -> DataFrame:
         users = masked_dimension(self.spark.read.parquet(self.users_path))
@@ -104,9 +108,12 @@ class SilverStream:
 
     def run(self, deduped_stream: DataFrame) -> None:
         """Process all available input, then stop; resumes from the checkpoint."""
+        checkpoint = self.checkpoint
+        if self.bronze_path:
+            checkpoint = restart_after_restore(self.spark, self.bronze_path, checkpoint, self.silver_path)
         (
             deduped_stream.writeStream.foreachBatch(self.write_batch)
-            .option("checkpointLocation", self.checkpoint)
+            .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start()
             .awaitTermination()
@@ -151,9 +158,10 @@ class GoldUserDayStream:
 
     def run(self, silver_schema) -> None:
         stream = self.spark.readStream.schema(silver_schema).parquet(self.silver_path)
+        checkpoint = restart_after_restore(self.spark, self.silver_path, self.checkpoint, self.gold_path)
         (
             stream.writeStream.foreachBatch(self.refresh_days)
-            .option("checkpointLocation", self.checkpoint)
+            .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start()
             .awaitTermination()

@@ -5,7 +5,8 @@ The first micro-batch is the baseline (everything present when the stream
 starts), later batches carry appended files, so no row written between a
 baseline copy and the start of replication can be missed.  Each table has its
 own checkpoint; stopping and restarting resumes without loss or repetition
-(the Parquet sink commits each batch once through its metadata log).
+(the Parquet sink commits each batch once through its metadata log).  After its
+source has been restored from a backup, a replica is built anew.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickvault.operators.backup import restart_after_restore
 from clickvault.session import FileSystem
 from clickvault.sources.landing import stream_parquet
 
@@ -56,12 +58,13 @@ class ReplicationStreams:
         """Start replicating ``table`` from ``source_path`` into ``replica_path``."""
         name = STREAM_PREFIX + table
         schema = self.spark.read.parquet(source_path).schema
+        checkpoint = restart_after_restore(self.spark, source_path, f"{self.checkpoint_root}/{table}", replica_path)
         writer = (
             stream_parquet(self.spark, source_path, schema)
             .writeStream.format("parquet")
             .queryName(name)
             .outputMode("append")
-            .option("checkpointLocation", f"{self.checkpoint_root}/{table}")
+            .option("checkpointLocation", checkpoint)
         )
         if available_now:
             writer = writer.trigger(availableNow=True)

@@ -8,7 +8,7 @@ import helpers
 from pyspark.sql import functions as F
 
 from clickvault.operators.erase import erase_rows
-from clickvault.plans import jobs
+from clickvault.plans import jobs, silver
 from clickvault.plans.medallion import Environment
 from clickvault.session import FileSystem, table_path
 
@@ -50,7 +50,7 @@ def test_users_vanish_from_every_table_and_layer(spark, scratch_dir):
     for name, table in tables.items():
         table.write.parquet(table_path(scratch_dir, name))
     layers = f"{scratch_dir}/layers"
-    jobs._write_layers(spark, scratch_dir, layers)
+    jobs.replace_layers(spark, silver.silver_candidates(bronze, users), layers)
     counts = {r.table_name: tuple(r)[1:] for r in jobs.erase_users(spark, scratch_dir, layers).collect()}
     assert counts == {
         "bronze_events": (5, 3, 2), "bronze_mirror": (5, 3, 2), "dim_users": (3, 1, 2), "user_snapshots": (3, 1, 2),
