@@ -5,7 +5,8 @@ landing file (``_source_file``) are backed up partitioned by a short hash of
 that path (``_file_key``), so a sync rewrites only the partitions of files
 whose rows changed and removes those of files the source no longer has.
 
-Every comparison of a table with its backup is one aggregation over the union
+A sync compares one digest per landing file; those of the backup are kept with it.
+Every other comparison of a table with its backup is one aggregation over the union
 of both sides, each row signed +1 (source) or -1 (backup) and grouped by all
 shared columns.  Grouping treats NULL as equal to NULL, the sum of signs is
 the difference in multiplicity, and partial aggregation collapses repeated
@@ -22,11 +23,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickvault.session import FileSystem
+from clickvault.session import FileSystem, checkpoint_root
 
 FILE_COLUMN = "_source_file"
 FILE_KEY = "_file_key"
 SIGN = "_sign"
+DIGESTS = "_digests"
 
 # The tables backed up by default, with their layer.
 DEFAULT_BACKUP_SET = (
@@ -66,6 +68,37 @@ def write_backup(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
         df.write.mode(mode).parquet(path)
 
 
+def file_digests(df: DataFrame) -> DataFrame:
+    """One digest per landing file: its number of rows and two sums of row hashes.
+
+    The order of rows and columns makes no difference, nor do columns without values, so a
+    column that the table gained later changes only the files that use it.
+    """
+
+    def row_hash(seed: int):
+        values = (F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(F.lit(c), f"`{c}`")).otherwise(0) for c in df.columns)
+        # Hashed once more: a sum of plain combinations could not tell which values stand together.
+        mixed = F.xxhash64(F.lit(seed), reduce(lambda a, b: a.bitwiseXOR(b), values))
+        return F.sum(mixed.cast("decimal(20,0)"))
+
+    digest = F.struct(F.count(F.lit(1)).alias("rows"), row_hash(1).alias("a"), row_hash(2).alias("b"))
+    return df.groupBy(FILE_COLUMN).agg(digest.alias("digest"))
+
+
+def save_digests(digests: DataFrame, backup_path: str) -> None:
+    """Keep the digests of a backup's files in a hidden folder beside its rows."""
+    folder = f"{backup_path.rstrip('/')}/{DIGESTS}"
+    latest = max(map(int, FileSystem(digests.sparkSession).list_dirs(folder)), default=-1)
+    digests.coalesce(1).write.parquet(f"{folder}/{latest + 1}")
+
+
+def read_digests(spark: SparkSession, backup_path: str) -> DataFrame | None:
+    """The digests stored last, None if a backup has none."""
+    fs, folder = FileSystem(spark), f"{backup_path.rstrip('/')}/{DIGESTS}"
+    complete = [n for n in map(int, fs.list_dirs(folder)) if fs.exists(f"{folder}/{n}/_SUCCESS")]
+    return spark.read.parquet(f"{folder}/{max(complete)}") if complete else None
+
+
 @dataclass
 class BackupStatus:
     table_name: str
@@ -205,7 +238,9 @@ def sync_backup(spark: SparkSession, source_path: str, backup_path: str) -> dict
     """Make the backup equal to the source, rewriting only what differs.
 
     Creates the backup when absent.  Otherwise the files whose rows differ (or
-    that only one side has) are found with one signed aggregation; partitions
+    that only one side has) are found by comparing digests: those of the source are
+    computed, those of the backup were stored by the last sync, so the backup's rows are
+    not read (``verify_backup`` does read them).  Partitions
     of changed and new files are replaced through a dynamic partition
     overwrite, partitions of files gone from the source are moved into the
     hidden ``_retired/<run>`` folder of the backup (readers skip it; nothing is
@@ -216,6 +251,8 @@ def sync_backup(spark: SparkSession, source_path: str, backup_path: str) -> dict
     source = spark.read.parquet(source_path)
     if not fs.is_table(backup_path):
         write_backup(source, backup_path)
+        if FILE_COLUMN in source.columns:
+            save_digests(file_digests(source), backup_path)
         return {"action": "created", "rewritten": None, "removed": 0}
     if FILE_COLUMN not in source.columns:
         backup = read_backup(spark, backup_path)
@@ -225,19 +262,17 @@ def sync_backup(spark: SparkSession, source_path: str, backup_path: str) -> dict
         source.write.mode("overwrite").parquet(backup_path)
         return {"action": "overwritten", "rewritten": None, "removed": 0}
 
-    backup = spark.read.option("mergeSchema", "true").parquet(backup_path)
-    columns = source.columns
-    diff_keys = (
-        multiplicity_diff(source, backup.drop(FILE_KEY), columns)
-        .select(file_key().alias(FILE_KEY))
-        .distinct()
+    checkpoint_root(spark)
+    now = file_digests(source).checkpoint()
+    then = read_digests(spark, backup_path)
+    if then is None:
+        then = file_digests(read_backup(spark, backup_path))
+    state = now.select(file_key().alias(FILE_KEY), "digest").join(
+        then.select(file_key().alias(FILE_KEY), F.col("digest").alias("_then")), FILE_KEY, "full"
     )
-    src_keys = source.select(file_key().alias(FILE_KEY)).distinct()
-    changed = diff_keys.join(src_keys, FILE_KEY, "left_semi").checkpoint()
-    removed = [
-        r[FILE_KEY]
-        for r in backup.select(FILE_KEY).distinct().join(src_keys, FILE_KEY, "left_anti").collect()
-    ]
+    differing = state.where(~F.col("digest").eqNullSafe(F.col("_then"))).checkpoint()
+    changed = differing.where("digest IS NOT NULL").select(FILE_KEY)
+    removed = [r[FILE_KEY] for r in differing.where("digest IS NULL").select(FILE_KEY).collect()]
     rewrite = source.withColumn(FILE_KEY, file_key()).join(changed, FILE_KEY, "left_semi")
     n_changed = changed.count()
     if n_changed:
@@ -252,7 +287,10 @@ def sync_backup(spark: SparkSession, source_path: str, backup_path: str) -> dict
         fs.mkdirs(retired)
         for key in removed:
             name = f"{FILE_KEY}={key}"
-            fs.rename(f"{backup_path.rstrip('/')}/{name}", f"{retired}/{name}")
+            if fs.exists(f"{backup_path.rstrip('/')}/{name}"):  # a stopped run may have moved it
+                fs.rename(f"{backup_path.rstrip('/')}/{name}", f"{retired}/{name}")
+    if n_changed or removed or not fs.list_dirs(f"{backup_path.rstrip('/')}/{DIGESTS}"):
+        save_digests(now, backup_path)
     return {"action": "synced", "rewritten": n_changed, "removed": len(removed)}
 
 

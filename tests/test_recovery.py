@@ -85,3 +85,28 @@ def test_streams_reread_a_restored_table(spark, scratch_dir):
     assert backup.restore_table(spark, table, saved) == "OK"
     for _ in range(2):
         assert run() == (["E1", "E3"], ["E1", "E3"], 2)
+
+
+def test_a_sync_without_changes_reads_no_backup_rows(spark, scratch_dir):
+    source, saved = f"{scratch_dir}/source", f"{scratch_dir}/saved"
+    rows = [helpers.bronze_row(k, f"E{k % 7}", file=f"f{k % 4}", price=f"{k % 3}.00") for k in range(40)]
+    helpers.bronze(spark, [*rows, rows[3]]).write.parquet(source)
+    assert backup.sync_backup(spark, source, saved)["action"] == "created"
+    # Rows of one file are taken away behind the library's back: only reading them would show it.
+    (folder,) = [d for d in FileSystem(spark).list_dirs(saved) if d.endswith("=" + key_of(spark, "f1"))]
+    FileSystem(spark).rename(f"{saved}/{folder}", f"{scratch_dir}/taken")
+    assert backup.sync_backup(spark, source, saved) == {"action": "synced", "rewritten": 0, "removed": 0}
+    FileSystem(spark).rename(f"{scratch_dir}/taken", f"{saved}/{folder}")
+    # f0 swaps the prices of two events, f3 goes, f4 comes.
+    changed = [r for r in [*rows, rows[3]] if r[12] != "f3"] + [helpers.bronze_row(1, "E1", file="f4")]
+    changed[0], changed[3] = (*changed[0][:7], changed[3][7], *changed[0][8:]), (*changed[3][:7], changed[0][7], *changed[3][8:])
+    helpers.bronze(spark, changed).write.mode("overwrite").parquet(source)
+    done = backup.sync_backup(spark, source, saved)
+    assert done["removed"] == 1 and done["rewritten"] == 2
+    check = backup.verify_backup(spark, "t", "bronze", source, saved).first()
+    assert check.status == "OK" and check.content_match
+    assert backup.sync_backup(spark, source, saved) == {"action": "synced", "rewritten": 0, "removed": 0}
+
+
+def key_of(spark, file):
+    return spark.createDataFrame([(file,)], "_source_file string").select(backup.file_key()).first()[0]
