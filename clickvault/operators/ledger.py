@@ -9,27 +9,25 @@ A filter is a row of bitmaps of ``BITS`` bits.  An id sets two bits of one bitma
 bitmap serves about ``IDS_PER_BITMAP`` ids, so one unknown id in 70 opens a bucket for
 nothing.  When there are ``MAX_PARTS`` parts they are merged into one.
 
-Parts are named after the batches they cover.  A reader names the last batch it wants, so
-a repeated step never meets its own ids; writing a part again replaces it.  NULL is no id.
+A reader names the last batch it wants, so a repeated step never meets its own ids.  NULL
+is no id.
 """
 
 from __future__ import annotations
 
 import math
-import re
-import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickvault.operators.parts import Parts
 from clickvault.session import FileSystem
 
 BUCKETS = 64
 BITS = 32_768
 IDS_PER_BITMAP = 2_048
 MAX_PARTS = 32
-_PART = re.compile(r"batches_(\d+)_(\d+)_(\d+)")
 
 
 def _bucket(key: Column) -> Column:
@@ -53,53 +51,39 @@ class SeenIds:
     """Ids of all batches so far, kept under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path, self._fs = spark, path.rstrip("/"), FileSystem(spark)
-
-    def parts(self, until: int) -> list[tuple[int, int, int]]:
-        """(first batch, last batch, bitmaps per bucket) of the parts that cover the batches up to ``until``."""
-        found = sorted(
-            (tuple(map(int, m.groups())) for m in map(_PART.fullmatch, self._fs.list_dirs(self.path)) if m),
-            key=lambda p: (p[0], -p[1]),
-        )
-        chosen, reached = [], -1
-        for part in found:
-            if reached < part[0] and part[1] <= until:
-                chosen.append(part)
-                reached = part[1]
-        return chosen
-
-    def _folder(self, part: tuple[int, int, int], what: str) -> str:
-        return "{}/batches_{}_{}_{}/{}".format(self.path, *part, what)
+        self.spark, self.parts, self._fs = spark, Parts(spark, path), FileSystem(spark)
 
     def add(self, ids: DataFrame, first: int, last: int) -> None:
         """Store the distinct values of the only column of ``ids`` as those of batches ``first`` to ``last``."""
         keys = ids.toDF("key").where("key IS NOT NULL").distinct()
-        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
+        self.parts.put(first, last, lambda folder: self._write(keys, folder))
+
+    def _write(self, keys: DataFrame, folder: str) -> None:
         placed = keys.withColumn("bucket", _bucket(F.col("key"))).repartition("bucket")
-        placed.write.partitionBy("bucket").parquet(f"{staging}/ids")
-        stored = self._read_ids(f"{staging}/ids")
+        placed.write.partitionBy("bucket").parquet(f"{folder}/ids")
+        stored, key = self._read_ids(f"{folder}/ids"), F.col("key")
         bitmaps = max(1, math.ceil(stored.count() / BUCKETS / IDS_PER_BITMAP))
-        key = F.col("key")
         filters = (
             stored.select("bucket", _bitmap(key, bitmaps).alias("bitmap"), F.explode(F.array(*_bits(key))).alias("at"))
             .groupBy("bucket", "bitmap")
             .agg(F.bitmap_construct_agg("at").alias("bits"))
         )
-        filters.write.parquet(f"{staging}/filters")
-        target = "{}/batches_{}_{}_{}".format(self.path, first, last, bitmaps)
-        self._fs.swap(staging, target, f"{self.path}/_staging/replaced-{uuid.uuid4().hex}")
+        filters.write.parquet(f"{folder}/filters/bitmaps={bitmaps}")
 
     def _read_ids(self, path: str, buckets: list[int] | None = None) -> DataFrame:
         folders = [path] if buckets is None else [f"{path}/bucket={b}" for b in buckets]
         return self.spark.read.schema("key string, bucket int").option("basePath", path).parquet(*folders)
 
-    def buckets_to_open(self, keys: DataFrame, until: int) -> list[tuple[tuple[int, int, int], list[int]]]:
+    def buckets_to_open(self, keys: DataFrame, until: int) -> list[tuple[tuple[int, int], list[int]]]:
         """For each part the buckets whose filter may hold one of ``keys`` (column key)."""
-        key, parts = F.col("key"), self.parts(until)
+        key, parts = F.col("key"), self.parts.covering(until)
         asked = []
         for number, part in enumerate(parts):
-            filters = self.spark.read.schema("bucket int, bitmap long, bits binary").parquet(self._folder(part, "filters"))
-            placed = keys.select("key", _bucket(key).alias("bucket"), _bitmap(key, part[2]).alias("bitmap"))
+            folder = f"{self.parts.folder(part)}/filters"
+            (bitmaps,) = self._fs.list_dirs(folder)
+            filters = self.spark.read.schema("bucket int, bitmap long, bits binary").parquet(f"{folder}/{bitmaps}")
+            bitmap = _bitmap(key, int(bitmaps.split("=")[1]))
+            placed = keys.select("key", _bucket(key).alias("bucket"), bitmap.alias("bitmap"))
             may_hold = reduce(lambda a, b: a & b, (_is_set(F.col("bits"), at) for at in _bits(key)))
             met = placed.join(filters, ["bucket", "bitmap"]).where(may_hold)
             asked.append(met.select(F.lit(number).alias("part"), "bucket"))
@@ -113,7 +97,7 @@ class SeenIds:
         name = ids.columns[0]
         keys = ids.toDF("key").where("key IS NOT NULL").distinct()
         held = [
-            self._read_ids(self._folder(part, "ids"), buckets).select("key")
+            self._read_ids(f"{self.parts.folder(part)}/ids", buckets).select("key")
             for part, buckets in self.buckets_to_open(keys, until)
             if buckets
         ]
@@ -123,7 +107,7 @@ class SeenIds:
 
     def merge(self, until: int) -> None:
         """Turn the parts up to batch ``until`` into one if there are ``MAX_PARTS`` of them."""
-        parts = self.parts(until)
+        parts = self.parts.covering(until)
         if len(parts) >= MAX_PARTS:
-            every = [self._read_ids(self._folder(part, "ids")).select("key") for part in parts]
+            every = [self._read_ids(f"{self.parts.folder(part)}/ids").select("key") for part in parts]
             self.add(reduce(DataFrame.unionByName, every), parts[0][0], parts[-1][1])

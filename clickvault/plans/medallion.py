@@ -117,7 +117,7 @@ def append_silver(spark: SparkSession, env: Environment, users: DataFrame, done:
     """
     ingestion = env.ingestion(spark)
     ledger = SeenIds(spark, env.path("_system", "seen_event_ids"))
-    if done >= 0 and not ledger.parts(done):
+    if done >= 0 and not ledger.parts.covering(done):
         ledger.add(ingestion.read(until=done).select("event_id"), 0, done)
     ledger.merge(done)
     arrived = ingestion.read(after=done, until=latest)

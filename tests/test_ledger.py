@@ -44,9 +44,9 @@ def test_a_repeated_step_replaces_its_part_and_many_parts_are_merged(spark, scra
     seen = SeenIds(spark, scratch_dir)
     for batch in (0, 1, 1, 2):
         seen.add(ids(spark, 10 * batch, 10 * batch + 10), batch, batch)
-    assert [p[:2] for p in seen.parts(2)] == [(0, 0), (1, 1), (2, 2)]
+    assert seen.parts.covering(2) == [(0, 0), (1, 1), (2, 2)]
     seen.merge(2)
-    assert [p[:2] for p in seen.parts(2)] == [(0, 2)]
+    assert seen.parts.covering(2) == [(0, 2)]
     seen.add(ids(spark, 30, 40), 3, 3)
-    assert [p[:2] for p in seen.parts(3)] == [(0, 2), (3, 3)]
+    assert seen.parts.covering(3) == [(0, 2), (3, 3)]
     assert answers(seen, ids(spark, 25, 45), 3) == {f"event-{k}" for k in range(25, 40)}
