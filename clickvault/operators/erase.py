@@ -1,15 +1,16 @@
-"""Removing rows from a stored Parquet table by rewriting only the files that hold them.
+"""Erasing or changing rows of a stored Parquet table by rewriting only the files that hold them.
 
-One pass counts, per file, the rows to erase.  Files without any stay untouched.  Each of
-the others is written again without them, rows in the same order, and takes the place and
-name of the old file in one atomic step.  A reader therefore finds every file either as it
-was or as it will be, never a partly written one, and no copy of an erased row is left.
-A query that listed the files before the step may have to be run again.
+One pass counts, per file, the rows concerned.  Files without any stay untouched.  Each of
+the others is written again, rows in the same order, and takes the place and name of the
+old file in one atomic step.  A reader therefore finds every file either as it was or as it
+will be, never a partly written one, and no copy of an erased row is left.  A query that
+listed the files before the step may have to be run again.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,14 +20,24 @@ from clickvault.session import FileSystem, checkpoint_root
 
 
 @dataclass
-class Erased:
+class Rewritten:
     rows_before: int
-    rows_erased: int
+    rows_matched: int
     files_rewritten: int
 
 
-def erase_rows(spark: SparkSession, path: str, matches: Column) -> Erased:
+def erase_rows(spark: SparkSession, path: str, matches: Column) -> Rewritten:
     """Erase the rows of the table at ``path`` for which ``matches`` is true; NULL keeps a row."""
+    return rewrite_files(spark, path, matches, lambda rows: rows.where(~F.coalesce(matches, F.lit(False))))
+
+
+def rewrite_files(
+    spark: SparkSession, path: str, matches: Column, change: Callable[[DataFrame], DataFrame]
+) -> Rewritten:
+    """Apply ``change`` to the files of the table at ``path`` that hold a row for which ``matches`` is true.
+
+    ``change`` gets whole files and may drop rows, change values and add columns.
+    """
     hit = F.coalesce(matches, F.lit(False))
     table = spark.read.option("mergeSchema", "true").parquet(path)
     per_file = table.groupBy(F.col("_metadata.file_path").alias("file")).agg(
@@ -38,19 +49,18 @@ def erase_rows(spark: SparkSession, path: str, matches: Column) -> Erased:
     # File names only; Spark's own list of the table's files is longer.
     files = [r.file for r in per_file.where("hits > 0").select("file").collect()]
     if files:
-        _rewrite(spark, path, files, hit)
-    return Erased(rows, hits, len(files))
+        _rewrite(spark, path, files, change)
+    return Rewritten(rows, hits, len(files))
 
 
-def _rewrite(spark: SparkSession, path: str, files: list[str], hit: Column) -> None:
+def _rewrite(spark: SparkSession, path: str, files: list[str], change: Callable[[DataFrame], DataFrame]) -> None:
     fs = FileSystem(spark)
     staging = f"{path.rstrip('/')}/_erasing/{uuid.uuid4().hex}"
     given = spark.read.option("mergeSchema", "true").parquet(*files)
-    columns = given.columns
-    kept = given.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")).where(~hit)
+    changed = change(given.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")))
     key = F.lower(F.hex(F.xxhash64("_file")))
-    placed = kept.withColumn("_key", key).repartition("_file").sortWithinPartitions("_file", "_row")
-    placed.select(*map(_quoted, columns), "_key").write.partitionBy("_key").option("maxRecordsPerFile", 0).parquet(staging)
+    placed = changed.withColumn("_key", key).repartition("_file").sortWithinPartitions("_file", "_row")
+    placed.drop("_file", "_row").write.partitionBy("_key").option("maxRecordsPerFile", 0).parquet(staging)
     names = spark.createDataFrame([(f,) for f in files], "_file string").select("_file", key.alias("key"))
     left = set(fs.list_dirs(staging))
     for file, folder in names.collect():
@@ -62,14 +72,10 @@ def _rewrite(spark: SparkSession, path: str, files: list[str], hit: Column) -> N
         fs.replace_file(new, file)
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def erase_everywhere(spark: SparkSession, tables: dict[str, tuple[str, Column]]) -> DataFrame:
     """Erase from every table of ``{name: (path, matches)}``; one row per table with its row counts."""
     rows = []
     for name, (path, matches) in tables.items():
         done = erase_rows(spark, path, matches)
-        rows.append((name, done.rows_before, done.rows_erased, done.rows_before - done.rows_erased))
+        rows.append((name, done.rows_before, done.rows_matched, done.rows_before - done.rows_matched))
     return spark.createDataFrame(rows, "table_name string, rows_before long, rows_erased long, rows_after long")

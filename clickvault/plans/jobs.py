@@ -51,15 +51,16 @@ from clickvault.operators.quality import (
     observe_rules,
     save_rule_counts,
 )
+from clickvault.operators.repair import repair_table
 from clickvault.operators.sessions import gap_sessions as _gap_sessions
-from clickvault.plans import gold, journeys, recovery, reports, silver
+from clickvault.plans import gold, journeys, reach, recovery, reports, silver
 from clickvault.plans.landing_reports import infer_landing_schema as _infer
 from clickvault.plans.landing_reports import landing_file_inventory as _inventory
 from clickvault.plans.landing_reports import malformed_landing_lines as _malformed
 from clickvault.plans.landing_reports import schema_drift_by_file as _drift
 from clickvault.plans.medallion import Environment, refresh
 from clickvault.session import FileSystem, new_run_dir, read_table, table_path
-from clickvault.sources.landing import discover_columns, quoted, stream_lines_table, stream_parquet, with_fields
+from clickvault.sources.landing import LINEAGE, discover_columns, quoted, stream_lines_table, stream_parquet, with_fields
 from clickvault.streaming.pipelines import EventTypeCounts, GoldUserDayStream, SilverStream, silver_stream
 from clickvault.streaming.replicate import ReplicationStreams
 
@@ -231,6 +232,13 @@ def approx_daily_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_daily_reach(_silver(spark, tables_dir))
 
 
+def rolling_active_users(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Weekly and monthly active users for every day, from the daily summaries stored in ``target``."""
+    target = target or new_run_dir(spark, "reach") + "/daily_users"
+    reach.renew_summaries(_silver(spark, tables_dir), target)
+    return reach.rolling_active_users(spark.read.parquet(target))
+
+
 def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of purchase revenue per UTC day."""
     return reports.approx_order_value_quantiles(_silver(spark, tables_dir))
@@ -482,6 +490,22 @@ def ingest_landing_to_bronze(spark: SparkSession, tables_dir: str, target: str |
     return bronze.select(*[quoted(c) for c in bronze.columns if c not in ("_file_modified_at", "_line_no")])
 
 
+def repair_rescued_fields(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Ingest landing lines, then move values rescued under another spelling into their columns.
+
+    Returns the repaired bronze table; the numbers of values moved per column are stored
+    beside it.
+    """
+    target = target or new_run_dir(spark, "medallion")
+    ingest_landing_to_bronze(spark, tables_dir, target)
+    ingestion = Environment(target).ingestion(spark)
+    moved = repair_table(spark, ingestion.bronze_path, ingestion.schemas.load())
+    report = spark.createDataFrame(list(moved.items()), "column_name string, values_moved long")
+    report.coalesce(1).write.mode("overwrite").parquet(f"{ingestion.bronze_path}_repairs")
+    bronze = ingestion.read()
+    return bronze.select(*[quoted(c) for c in bronze.columns if c not in LINEAGE])
+
+
 def medallion_refresh(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Landing lines through bronze and silver into both gold tables; returns the user-day table."""
     result = refresh(

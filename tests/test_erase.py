@@ -26,13 +26,13 @@ def test_only_files_with_hits_are_rewritten(spark, scratch_dir):
     untouched = {f for f in files if any(f"part={k}/" in f for k in (0, 1, 2))}
     before = {f: FileSystem(spark).modified_at(f) for f in untouched}
     done = erase_rows(spark, scratch_dir, F.col("user_id") == "USR_42")
-    assert (done.rows_before, done.rows_erased, done.files_rewritten) == (10, 3, 2)
+    assert (done.rows_before, done.rows_matched, done.files_rewritten) == (10, 3, 2)
     left = spark.read.parquet(scratch_dir)
     assert rows_of(left) == Counter(r for r in rows if r[1] != "USR_42")
     assert set(left.inputFiles()) == files  # the file that lost all its rows is there, empty
     assert {f: FileSystem(spark).modified_at(f) for f in untouched} == before
     again = erase_rows(spark, scratch_dir, F.col("user_id") == "USR_42")
-    assert (again.rows_before, again.rows_erased, again.files_rewritten) == (7, 0, 0)
+    assert (again.rows_before, again.rows_matched, again.files_rewritten) == (7, 0, 0)
 
 
 def test_users_vanish_from_every_table_and_layer(spark, scratch_dir):
