@@ -10,8 +10,9 @@ fixed set of landmark texts, so training solves one small system.  The weights o
 landmarks are added up per n-gram, so prediction is one sum over the n-grams of a text.
 
 Training uses at most ``PER_LANGUAGE`` labelled texts per language, drawn by a hash of
-the document id; their n-grams are gathered as bit sets of one kilobyte each.  The
-number of languages does not grow with the corpus, so neither does the model.
+the document id; the driver gathers their distinct n-grams, a few kilobytes for a page and
+at most 4 MB for any text.  The number of languages does not grow with the corpus, so
+neither does the model.
 
 Defined results: texts that are NULL or have no letters are ``und`` with score 0, and so
 is every text if nothing is labelled.  Ties go to the language first in order.
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickvault.llm.ngrams import character_ngrams
+from clickvault.llm.ngrams import BLOCK, character_ngrams
 
 PER_LANGUAGE = 400
 LANDMARKS = 256
@@ -41,9 +42,12 @@ _BLOCK = 1 << 16
 
 def distinct_ngrams(text: str | None) -> np.ndarray:
     """Hashes of all n-grams of a text, each once, in order."""
+    hashes = character_ngrams((text or "").lower(), LENGTHS, BITS)
+    if len(text or "") <= BLOCK:
+        return np.unique(np.concatenate([np.zeros(0, np.int64), *hashes])).astype(np.int32)
     present = np.zeros(1 << BITS, bool)
-    for hashes in character_ngrams((text or "").lower(), LENGTHS, BITS):
-        present[hashes] = True
+    for block in hashes:
+        present[block] = True
     return np.flatnonzero(present).astype(np.int32)
 
 
@@ -86,13 +90,29 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Index of the likeliest language and its score from 0 to 1 for each text."""
-        scores = np.zeros((len(texts), len(self.languages)))
-        for row, text in zip(scores, texts):
-            own = distinct_ngrams(text)
-            row[:] = _total(self.weights, self.place[own], float) / np.sqrt(max(len(own), 1))
+        scores, waiting, size = [], [], 0
+        for text in texts:
+            waiting.append(self.place[distinct_ngrams(text)])
+            size += len(waiting[-1])
+            if size > _BLOCK:
+                scores.append(self._scores(waiting))
+                waiting, size = [], 0
+        scores = np.concatenate([*scores, self._scores(waiting)])
         best = scores.argmax(axis=1)
         return best, np.clip((scores[np.arange(len(best)), best] + 1) / 2, 0, 1)
 
+    def _scores(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Presence matrix of the texts times the weights, given the weights' rows that each text has."""
+        if len(texts) == 1:
+            return _total(self.weights, texts[0], float)[None] / np.sqrt(max(len(texts[0]), 1))
+        if not texts:
+            return np.zeros((0, len(self.languages)))
+        # Row 0 has no weight; with it, no text is without rows.
+        rows = np.concatenate([part for own in texts for part in ([0], own)]).astype(np.int64)
+        lengths = np.array([len(own) for own in texts])
+        starts = np.concatenate([[0], np.cumsum(lengths + 1)[:-1]])
+        return np.add.reduceat(self.weights[rows], starts, axis=0) / np.sqrt(np.maximum(lengths, 1))[:, None]
+
 
 def _total(table: np.ndarray, rows: np.ndarray, kind: type) -> np.ndarray:
     """Sum of the given rows of a table, in blocks, which bounds memory for long texts."""
@@ -104,11 +124,12 @@ def _total(table: np.ndarray, rows: np.ndarray, kind: type) -> np.ndarray:
 
 def fit_language_model(docs: DataFrame, learn: Column, doc_id: str, text: str, lang: str) -> LanguageModel | None:
     """Model of the labelled rows for which ``learn`` holds; None if there are none."""
-    labelled = docs.where(learn & F.col(f"`{lang}`").isNotNull() & F.col(f"`{doc_id}`").isNotNull())
+    labelled = docs.where(learn & F.col(f"`{lang}`").isNotNull() & F.col(f"`{doc_id}`").isNotNull()).select(
+        F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("text"), F.col(f"`{lang}`").alias("lang")
+    )
     draw = Window.partitionBy("lang").orderBy("draw", "id")
     drawn = (
-        labelled.select(F.col(f"`{lang}`").alias("lang"), F.col(f"`{doc_id}`").alias("id"))
-        .withColumn("draw", F.xxhash64("id"))
+        labelled.select("lang", "id", F.xxhash64("id").alias("draw"))
         .withColumn("n", F.row_number().over(draw))
         .where(F.col("n") <= PER_LANGUAGE)
         .select("id", "draw")
@@ -119,9 +140,7 @@ def fit_language_model(docs: DataFrame, learn: Column, doc_id: str, text: str, l
     def hashes(texts: pa.Array) -> pa.Array:
         return pa.array([distinct_ngrams(t.as_py()).tobytes() for t in texts], pa.binary())
 
-    sample = labelled.join(F.broadcast(drawn), F.col(f"`{doc_id}`") == F.col("id")).select(
-        "draw", F.col(f"`{lang}`").alias("lang"), hashes(F.col(f"`{text}`")).alias("ngrams")
-    )
+    sample = labelled.join(F.broadcast(drawn), "id").select("draw", "lang", hashes("text").alias("ngrams"))
     rows = sorted(map(tuple, sample.collect()))
     if not rows:
         return None

@@ -31,6 +31,8 @@ from clickvault.llm.columns import SPACE, stored, text_or_empty
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_EPOCHS = 3
+# Up to so many sources, the numbers per source go to the texts; beyond, both are shuffled.
+FEW_SOURCES = 100_000
 # Ranges per source: one task adds up 1 / 2**14 of a source in order.
 RANGE_BITS = 14
 _PLACE_BITS = 62
@@ -127,11 +129,15 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
     """
     plan = plan_mix(docs, doc_id, text, source, **options)
     more = F.col("again") > 0
-    turns = plan.groupBy("source").agg(
-        F.first("epochs").cast("int").alias("epochs"),
-        F.max(F.when(more, F.col("place"))).alias("last"),
-        F.max_by(F.when(more, F.col("again")), F.when(more, F.col("place"))).alias("words"),
+    turns = stored(
+        plan.groupBy("source").agg(
+            F.first("epochs").cast("int").alias("epochs"),
+            F.max(F.when(more, F.col("place"))).alias("last"),
+            F.max_by(F.when(more, F.col("again")), F.when(more, F.col("place"))).alias("words"),
+        )
     )
+    if turns.count() <= FEW_SOURCES:
+        turns = F.broadcast(turns)
     rows = docs.select(
         F.struct("*").alias("row"), F.col(f"`{source}`").alias("source"), random_order(doc_id, text).alias("place")
     )

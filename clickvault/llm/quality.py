@@ -91,10 +91,11 @@ def _hand_on(totals):
 
 def log_ratios(docs: DataFrame, good: DataFrame, doc_id: str, text: str, lang: str) -> np.ndarray:
     """Log of target over raw probability for every hashed trigram."""
-    marked = docs.join(F.broadcast(good), F.col(f"`{doc_id}`") == F.col("good_id"), "left").select(
-        F.col(f"`{text}`").alias("text"),
-        F.col(f"`{lang}`").cast("string").alias("lang"),
-        F.col("good_id").isNotNull().alias("is_good"),
+    rows = docs.select(
+        F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("text"), F.col(f"`{lang}`").cast("string").alias("lang")
+    )
+    marked = rows.join(F.broadcast(good), F.col("id") == F.col("good_id"), "left").select(
+        "text", "lang", F.col("good_id").isNotNull().alias("is_good")
     )
     counts = stored(
         marked.mapInArrow(_count_ngrams, "lang string, gram long, n_raw long, n_good long")
