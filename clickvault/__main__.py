@@ -19,13 +19,13 @@ from clickvault.plans import jobs
 
 
 def available_jobs() -> dict:
-    """Public functions of ``clickvault.plans.jobs`` taking (spark, tables_dir)."""
+    """Public functions of ``clickvault.plans.jobs`` that need no more than (spark, tables_dir)."""
     out = {}
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != jobs.__name__:
             continue
-        params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "tables_dir"]:
+        params = inspect.signature(fn).parameters
+        if [n for n, p in params.items() if p.default is p.empty] == ["spark", "tables_dir"]:
             out[name] = fn
     return out
 
