@@ -12,6 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+CURVE_BITS = 6
+SAMPLED = 10_000
+_PLACE = "_curve_place"
+
 
 def clustered(df: DataFrame, cluster_by: Sequence[str], num_partitions: int | None = None) -> DataFrame:
     """Range-partition and sort rows by ``cluster_by``.
@@ -28,6 +32,29 @@ def clustered(df: DataFrame, cluster_by: Sequence[str], num_partitions: int | No
     return ranged.sortWithinPartitions(*cols)
 
 
+def curve_clustered(df: DataFrame, cluster_by: Sequence[str], num_partitions: int, bits: int = CURVE_BITS) -> DataFrame:
+    """Range-partition and sort rows along a Z-order curve through the columns ``cluster_by``.
+
+    ``clustered`` gives only its first column narrow ranges per file.  Here every column gets
+    some, so a filter on any one of them skips files.  Each value is ranked among 2**``bits``
+    quantiles of its column, taken from a sample of about ``SAMPLED`` rows, and the ranks' bits
+    are interleaved.  NULL has the lowest rank.
+    """
+    count = df.count()
+    sample = df.select(*cluster_by).sample(min(1.0, SAMPLED / max(count, 1)), seed=1).limit(2 * SAMPLED).collect()
+    place = F.lit(0).cast("long")
+    for at, column in enumerate(cluster_by):
+        values = sorted(r[column] for r in sample if r[column] is not None)
+        cuts = [values[len(values) * k >> bits] for k in range(1, 1 << bits)] if values else []
+        rank = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= F.col(column))) if cuts else F.lit(0)
+        rank = F.when(F.col(column).isNull(), 0).otherwise(rank)
+        for bit in range(bits):
+            single = F.shiftright(rank, bit).bitwiseAND(F.lit(1)).cast("long")
+            place = place + F.shiftleft(single, bit * len(cluster_by) + at)
+    along = df.withColumn(_PLACE, place)
+    return along.repartitionByRange(num_partitions, _PLACE).sortWithinPartitions(_PLACE, *cluster_by).drop(_PLACE)
+
+
 def write_clustered(
     df: DataFrame,
     path: str,

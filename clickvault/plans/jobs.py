@@ -41,7 +41,7 @@ from clickvault.operators.dedup import dedup_first_arrival
 from clickvault.operators.erase import erase_everywhere, erase_rows
 from clickvault.operators.graph import identity_clusters
 from clickvault.operators.joins import ROWS_PER_TASK, hot_keys, salted_join
-from clickvault.operators.layout import clustered, write_clustered
+from clickvault.operators.layout import clustered, curve_clustered, write_clustered
 from clickvault.operators.layout import skipping_report as _skipping_report
 from clickvault.operators.pairs import co_occurring_pairs
 from clickvault.operators.quality import (
@@ -264,17 +264,18 @@ def product_conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passed and failed counts per silver rule over the deduplicated rows."""
-    return reports.data_quality_report(_candidates(spark, tables_dir))
+    return reports.data_quality_report(silver.first_arrivals(_bronze(spark, tables_dir)))
 
 
 def rejected_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated rows that fail a silver rule, with every rule they fail."""
-    return reports.rejected_events(_candidates(spark, tables_dir))
+    return reports.rejected_events(silver.first_arrivals(_bronze(spark, tables_dir)))
 
 
 def ingest_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing file: bronze rows and rows deduplicated, rejected or kept in silver."""
-    return reports.ingest_file_audit(_bronze(spark, tables_dir), _candidates(spark, tables_dir))
+    bronze_df = _bronze(spark, tables_dir)
+    return reports.ingest_file_audit(bronze_df, silver.first_arrivals(bronze_df))
 
 
 def dedup_events_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -541,6 +542,26 @@ def cluster_events_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(target).select(*bronze_df.columns)
 
 
+def layout_comparison(spark: SparkSession, tables_dir: str, files: int = 64) -> DataFrame:
+    """How many files a filter on users or on products skips, by how bronze is laid out.
+
+    Bronze is written twice into ``files`` files: ordered by user and time, and along a curve
+    through users and products.  One row per layout and filter.
+    """
+    bronze_df, run = _bronze(spark, tables_dir), new_run_dir(spark, "layouts")
+    layouts = {
+        "by user and time": clustered(bronze_df, ["user_id", "event_timestamp"], files),
+        "along a curve": curve_clustered(bronze_df, ["user_id", "product_id"], files),
+    }
+    filters = {"user_id": ["USR_1000"], "product_id": list(reports.DEFAULT_PRODUCTS[:1])}
+    found = []
+    for number, (name, rows) in enumerate(layouts.items()):
+        rows.write.parquet(f"{run}/{number}")
+        table = spark.read.parquet(f"{run}/{number}")
+        found += [_skipping_report(table, c, v).select(F.lit(name).alias("layout"), "*") for c, v in filters.items()]
+    return reduce(DataFrame.unionByName, found)
+
+
 JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 

@@ -98,16 +98,20 @@ def silver_candidates(
     return typed.select(*map(quoted, silver_columns(bronze.columns)))
 
 
-def silver_events(bronze: DataFrame, *more: str) -> DataFrame:
-    """Valid first arrivals for reports that need no user attribute.
+def first_arrivals(bronze: DataFrame, *more: str) -> DataFrame:
+    """Deduplicated and typed rows, as the silver rules judge them, without user attributes.
 
     Each event is joined to one user at most, so leaving out the join changes no
-    row.  Only ``EVENT_COLUMNS`` and ``more`` are read: columns are chosen before
-    deduplication, which carries whole rows.
+    row.  Only ``EVENT_COLUMNS``, ``more`` and the position of a row are read: columns are
+    chosen before deduplication, which carries whole rows.
     """
     narrow = bronze.select(*EVENT_COLUMNS, *more, "id", "_ingested_at", "_source_file")
-    first = keep_first(narrow, ["event_id"], bronze_arrival_order())
-    return expect_or_drop(type_events(first), SILVER_RULES).select(*EVENT_COLUMNS, *more)
+    return type_events(keep_first(narrow, ["event_id"], bronze_arrival_order()))
+
+
+def silver_events(bronze: DataFrame, *more: str) -> DataFrame:
+    """Valid first arrivals for reports that need no user attribute."""
+    return expect_or_drop(first_arrivals(bronze, *more), SILVER_RULES).select(*EVENT_COLUMNS, *more)
 
 
 def silver_batch(
