@@ -1,11 +1,16 @@
 """Token counts of whole texts without making token ids.
 
 Language-model budgets need the number of tokens of every document, not the
-tokens.  Texts repeat the same words over and over, so each distinct pre-token
-(a run of characters without ASCII white space) goes through the tokenizer once,
-and a document's count is the sum over its pre-tokens of frequency times pieces.
-Both happen inside the partition that holds the text: nothing is shuffled.  A
-worker remembers the pieces of up to ``REMEMBERED`` pre-tokens between batches.
+tokens.  Texts repeat the same words over and over, so the tokenizer sees each
+distinct pre-token (a run of characters without ASCII white space) of the corpus
+once, and a document's count is the sum over its pre-tokens of frequency times
+pieces.
+
+The join of pieces and frequencies is split by how common a pre-token is.  At most
+``FREQUENT`` pre-tokens can each make up 1/``FREQUENT`` of all (text, pre-token)
+pairs; these few cover most of every text, are sent to all tasks and are summed
+where the text lies.  Only the rare rest is shuffled, and no key of that join is hot.
+Equal texts are counted once.
 
 This gives the library's own counts for tokenizers that drop white space and
 never merge across it, such as word-level BPE with word ends.  Special strings
@@ -21,56 +26,114 @@ import functools
 import os
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clickvault.llm.columns import text_or_empty
+from clickvault.llm.columns import free_name, stored, text_or_empty
 
-REMEMBERED = 300_000
+FREQUENT = 200_000
+# Longer pre-tokens are never sent to all tasks, which bounds the bytes sent.
+_FREQUENT_BYTES = 100
+# Distinct pre-tokens that a task gathers before it passes them on.
+_GATHERED = 300_000
 _LONG_TEXT = 1 << 20
-# Texts counted at a time, which bounds memory.
-_TEXTS = 500
 _WORD = re.compile(rb"[^ \t-\r]+")
 
 
-class PieceCounter:
-    """Pieces per pre-token for one tokenizer file."""
+def _pre_tokens(text: bytes) -> Iterable[bytes]:
+    if len(text) < _LONG_TEXT:
+        return text.split()
+    return (m.group() for m in _WORD.finditer(text))
 
-    def __init__(self, tokenizer_json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one worker per core
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._pieces: dict[bytes, int] = {}
 
-    def count(self, texts: list[str | None]) -> np.ndarray:
-        """Number of tokens of each text."""
-        if len(self._pieces) > REMEMBERED:
-            self._pieces = {}
-        frequencies = [Counter(_pre_tokens((text or "").encode())) for text in texts]
-        new = list({w for own in frequencies for w in own if w not in self._pieces})
-        for first in range(0, len(new), 10_000):
-            part = new[first : first + 10_000]
-            encoded = self._tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self._pieces.update(zip(part, map(len, encoded)))
-        totals = (sum(n * self._pieces[w] for w, n in own.items()) for own in frequencies)
-        return np.fromiter(totals, np.int64, len(texts))
+def _texts_per_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of texts to rows (word, texts): in how many of the task's texts a pre-token occurs."""
 
+    def gathered(found: Counter) -> pa.RecordBatch:
+        columns = [pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["word", "texts"])
 
-def _pre_tokens(text: bytes):
-    if len(text) < _LONG_TEXT:
-        return text.split()
-    return (m.group() for m in _WORD.finditer(text))
+    found = Counter()
+    for batch in batches:
+        for text in batch.column(0):
+            found.update(set(_pre_tokens(text.as_py().encode())))
+            if len(found) > _GATHERED:
+                yield gathered(found)
+                found = Counter()
+    yield gathered(found)
 
 
 @functools.lru_cache(maxsize=2)
-def _counter(tokenizer_json: str) -> PieceCounter:
-    """One counter per Python worker and tokenizer."""
-    return PieceCounter(tokenizer_json)
+def _tokenizer(tokenizer_json: str) -> Tokenizer:
+    """One tokenizer per Python worker and file."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one worker per core
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _corpus_words(texts: DataFrame, tokenizer_json: str) -> DataFrame:
+    """word, texts and pieces of every distinct pre-token of the corpus."""
+    shared = texts.sparkSession.sparkContext.broadcast(tokenizer_json)
+
+    @F.arrow_udf("long")
+    def pieces(words: pa.Array) -> pa.Array:
+        encoded = _tokenizer(shared.value).encode_batch_fast(
+            [w.decode() for w in words.to_pylist()], add_special_tokens=False
+        )
+        return pa.array(map(len, encoded), pa.int64())
+
+    words = texts.mapInArrow(_texts_per_word, "word binary, texts long").groupBy("word").agg(F.sum("texts").alias("texts"))
+    return stored(words.withColumn("pieces", pieces("word")))
+
+
+def _frequent_pieces(words: DataFrame, frequent: int) -> dict[bytes, int]:
+    """Pieces of the pre-tokens that make up at least 1/``frequent`` of all pairs of text and pre-token."""
+    pairs = words.agg(F.sum("texts")).first()[0] or 0
+    common = words.where((F.col("texts") * frequent >= pairs) & (F.octet_length("word") <= _FREQUENT_BYTES))
+    found = common.select("word", "pieces").toArrow()
+    return dict(zip(found["word"].to_pylist(), found["pieces"].to_pylist()))
+
+
+def _text_totals(texts: DataFrame, words: DataFrame, frequent: int) -> DataFrame:
+    """mark and n_tokens of every distinct text, given rows (text, mark)."""
+    shared = texts.sparkSession.sparkContext.broadcast(_frequent_pieces(words, frequent))
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = shared.value
+        for batch in batches:
+            known, ends, rare, times = [], [0], [], []
+            for text in batch.column("text"):
+                total = 0
+                for word, n in Counter(_pre_tokens(text.as_py().encode())).items():
+                    if word in common:
+                        total += n * common[word]
+                    else:
+                        rare.append(word)
+                        times.append(n)
+                known.append(total)
+                ends.append(len(rare))
+            each = pa.StructArray.from_arrays([pa.array(rare, pa.binary()), pa.array(times, pa.int64())], ["word", "n"])
+            rest = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), each)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("mark"), pa.array(known, pa.int64()), rest], ["mark", "known", "rare"]
+            )
+
+    summed = texts.mapInArrow(sums, "mark struct<a: long, b: long>, known long, rare array<struct<word: binary, n: long>>")
+    distinct = stored(summed.dropDuplicates(["mark"]))
+    rest = (
+        distinct.select("mark", F.inline("rare"))
+        .join(words.select("word", "pieces"), "word")
+        .groupBy("mark")
+        .agg(F.sum(F.col("n") * F.col("pieces")).alias("rest"))
+    )
+    total = F.col("known") + F.coalesce("rest", F.lit(0))
+    return distinct.select("mark", "known").join(rest, "mark", "left").select("mark", total.alias("n_tokens"))
 
 
 def default_tokenizer_file() -> str:
@@ -79,19 +142,24 @@ def default_tokenizer_file() -> str:
 
 
 def count_tokens(
-    docs: DataFrame, tokenizer_file: str | None = None, text: str = "text", limit: int = 2048
+    docs: DataFrame,
+    tokenizer_file: str | None = None,
+    text: str = "text",
+    limit: int = 2048,
+    frequent: int = FREQUENT,
 ) -> DataFrame:
-    """``docs`` with ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens)."""
-    with open(tokenizer_file or default_tokenizer_file(), encoding="utf-8") as f:
-        shared = docs.sparkSession.sparkContext.broadcast(f.read())
+    """``docs`` with ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens).
 
-    @F.arrow_udf("long")
-    def tokens(texts: pa.Array) -> pa.Array:
-        counter = _counter(shared.value)
-        parts = [counter.count(texts[k : k + _TEXTS].to_pylist()) for k in range(0, len(texts), _TEXTS)]
-        return pa.array(np.concatenate([np.zeros(0, np.int64), *parts]))
-
-    counted = docs.withColumns(
-        {"n_bytes": F.octet_length(text_or_empty(text)).cast("long"), "n_tokens": tokens(F.col(f"`{text}`"))}
-    )
-    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+    Texts travel only if the caller keeps their column.
+    """
+    with open(tokenizer_file or default_tokenizer_file(), encoding="utf-8") as f:
+        tokenizer_json = f.read()
+    content = text_or_empty(text)
+    marked = F.struct(F.xxhash64(content).alias("a"), F.xxhash64(F.lit(1), content).alias("b"))
+    texts = docs.select(content.alias("text"), marked.alias("mark")).where("text != ''")
+    totals = _text_totals(texts, _corpus_words(texts.select("text"), tokenizer_json), frequent)
+    mark, tokens = free_name(docs, "mark"), free_name(docs, "tokens")
+    counted = docs.withColumn(mark, marked).join(totals.toDF(mark, tokens), mark, "left")
+    n_tokens = F.coalesce(F.col(tokens), F.lit(0))
+    results = {"n_bytes": F.octet_length(content).cast("long"), "n_tokens": n_tokens, "over_limit": n_tokens > limit}
+    return counted.withColumns(results).drop(mark, tokens)

@@ -74,10 +74,13 @@ def test_counts_equal_the_library_counts(spark):
         assert (row.n_bytes, row.n_tokens, row.over_limit) == (len(text.encode()), want, want > 10)
 
 
-def test_remembered_pieces_do_not_change_counts(monkeypatch):
-    monkeypatch.setattr(token_counts, "REMEMBERED", 3)
+@pytest.mark.parametrize("frequent", [1, 20])
+def test_rare_and_frequent_words_are_counted_alike(spark, monkeypatch, frequent):
+    monkeypatch.setattr(token_counts, "_GATHERED", 3)
     monkeypatch.setattr(token_counts, "_LONG_TEXT", 50)
-    with open(token_counts.default_tokenizer_file(), encoding="utf-8") as f:
-        counter = token_counts.PieceCounter(f.read())
-    first = counter.count(ODD_TEXTS)
-    assert (counter.count(ODD_TEXTS) == first).all() and first[0] == 0
+    library = Tokenizer.from_file(token_counts.default_tokenizer_file())
+    texts = [*ODD_TEXTS, *ODD_TEXTS[:5], "the the end", "the end of the line", "the"]
+    rows = spark.createDataFrame([(t, 0, "x") for t in texts], "text string, n_tokens int, mark string")
+    for row in token_counts.count_tokens(rows, frequent=frequent).collect():
+        assert row.n_tokens == len(library.encode(row.text or "", add_special_tokens=False))
+        assert row.mark == "x"
