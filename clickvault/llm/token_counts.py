@@ -10,7 +10,6 @@ The join of pieces and frequencies is split by how common a pre-token is.  At mo
 ``FREQUENT`` pre-tokens can each make up 1/``FREQUENT`` of all (text, pre-token)
 pairs; these few cover most of every text, are sent to all tasks and are summed
 where the text lies.  Only the rare rest is shuffled, and no key of that join is hot.
-Equal texts are counted once.
 
 This gives the library's own counts for tokenizers that drop white space and
 never merge across it, such as word-level BPE with word ends.  Special strings
@@ -33,17 +32,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clickvault.llm.columns import free_name, stored, text_or_empty
+from clickvault.llm.columns import free_name, text_or_empty
+from clickvault.session import new_run_dir
 
-FREQUENT = 200_000
+FREQUENT = 1_000_000
 # Longer pre-tokens are never sent to all tasks, which bounds the bytes sent.
-_FREQUENT_BYTES = 100
+_FREQUENT_BYTES = 50
 # Distinct pre-tokens that a task gathers before it passes them on.
 _GATHERED = 300_000
 _LONG_TEXT = 1 << 20
 _WORD = re.compile(rb"[^ \t-\r]+")
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` as a table in the shared folder: compressed, and read by column."""
+    path = new_run_dir(df.sparkSession, "token_counts")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _pre_tokens(text: bytes) -> Iterable[bytes]:
     if len(text) < _LONG_TEXT:
         return text.split()
@@ -89,7 +96,7 @@ def _corpus_words(texts: DataFrame, tokenizer_json: str) -> DataFrame:
         return pa.array(map(len, encoded), pa.int64())
 
     words = texts.mapInArrow(_texts_per_word, "word binary, texts long").groupBy("word").agg(F.sum("texts").alias("texts"))
-    return stored(words.withColumn("pieces", pieces("word")))
+    return _written(words.withColumn("pieces", pieces("word")))
 
 
 def _frequent_pieces(words: DataFrame, frequent: int) -> dict[bytes, int]:
@@ -125,15 +132,17 @@ def _text_totals(texts: DataFrame, words: DataFrame, frequent: int) -> DataFrame
             )
 
     summed = texts.mapInArrow(sums, "mark struct<a: long, b: long>, known long, rare array<struct<word: binary, n: long>>")
-    distinct = stored(summed.dropDuplicates(["mark"]))
+    each = _written(summed)
     rest = (
-        distinct.select("mark", F.inline("rare"))
+        each.select("mark", F.inline("rare"))
         .join(words.select("word", "pieces"), "word")
         .groupBy("mark")
         .agg(F.sum(F.col("n") * F.col("pieces")).alias("rest"))
     )
-    total = F.col("known") + F.coalesce("rest", F.lit(0))
-    return distinct.select("mark", "known").join(rest, "mark", "left").select("mark", total.alias("n_tokens"))
+    # Every copy of a text has added the same rest.
+    known = each.groupBy("mark").agg(F.any_value("known").alias("known"), F.count(F.lit(1)).alias("copies"))
+    total = F.expr("known + coalesce(rest div copies, 0)")
+    return known.join(rest, "mark", "left").select("mark", total.alias("n_tokens"))
 
 
 def default_tokenizer_file() -> str:
@@ -159,7 +168,7 @@ def count_tokens(
     texts = docs.select(content.alias("text"), marked.alias("mark")).where("text != ''")
     totals = _text_totals(texts, _corpus_words(texts.select("text"), tokenizer_json), frequent)
     mark, tokens = free_name(docs, "mark"), free_name(docs, "tokens")
-    counted = docs.withColumn(mark, marked).join(totals.toDF(mark, tokens), mark, "left")
+    sized = docs.withColumns({"n_bytes": F.octet_length(content).cast("long"), mark: marked})
     n_tokens = F.coalesce(F.col(tokens), F.lit(0))
-    results = {"n_bytes": F.octet_length(content).cast("long"), "n_tokens": n_tokens, "over_limit": n_tokens > limit}
-    return counted.withColumns(results).drop(mark, tokens)
+    counted = sized.join(totals.toDF(mark, tokens), mark, "left")
+    return counted.withColumns({"n_tokens": n_tokens, "over_limit": n_tokens > limit}).drop(mark, tokens)
