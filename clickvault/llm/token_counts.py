@@ -132,17 +132,16 @@ def _text_totals(texts: DataFrame, words: DataFrame, frequent: int) -> DataFrame
             )
 
     summed = texts.mapInArrow(sums, "mark struct<a: long, b: long>, known long, rare array<struct<word: binary, n: long>>")
-    each = _written(summed)
+    # Row numbers compress well in the shuffle; marks would not.
+    each = _written(summed.withColumn("row", F.monotonically_increasing_id()))
     rest = (
-        each.select("mark", F.inline("rare"))
+        each.select("row", F.inline("rare"))
         .join(words.select("word", "pieces"), "word")
-        .groupBy("mark")
+        .groupBy("row")
         .agg(F.sum(F.col("n") * F.col("pieces")).alias("rest"))
     )
-    # Every copy of a text has added the same rest.
-    known = each.groupBy("mark").agg(F.any_value("known").alias("known"), F.count(F.lit(1)).alias("copies"))
-    total = F.expr("known + coalesce(rest div copies, 0)")
-    return known.join(rest, "mark", "left").select("mark", total.alias("n_tokens"))
+    total = F.any_value(F.col("known") + F.coalesce("rest", F.lit(0)))
+    return each.select("row", "mark", "known").join(rest, "row", "left").groupBy("mark").agg(total.alias("n_tokens"))
 
 
 def default_tokenizer_file() -> str:
