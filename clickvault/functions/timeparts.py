@@ -34,3 +34,11 @@ def utc_midnight(date: Column) -> Column:
 def week_start(date: Column) -> Column:
     """The Monday starting the week of a date (1970-01-01 was a Thursday)."""
     return F.date_sub(date, F.pmod(F.unix_date(date) + F.lit(3), F.lit(7)))
+
+
+def utc_text(ts: Column) -> Column:
+    """ISO 8601 text of a timestamp in UTC with six decimals, such as 2025-06-01T09:30:00.000000Z."""
+    micros = F.pmod(F.unix_micros(ts), F.lit(MICROS_PER_DAY))
+    seconds = F.floor(micros / 1_000_000)
+    clock = (F.floor(seconds / 3600), F.floor(seconds / 60) % 60, seconds % 60, micros % 1_000_000)
+    return F.when(ts.isNotNull(), F.format_string("%sT%02d:%02d:%02d.%06dZ", utc_date(ts).cast("string"), *clock))

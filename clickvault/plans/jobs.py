@@ -25,6 +25,7 @@ from clickvault.functions.masks import (
 )
 from clickvault.functions.masks import mask_failures as _mask_failures
 from clickvault.functions.parse import parse_event_timestamp, type_events
+from clickvault.functions.timeparts import utc_text
 from clickvault.operators import versions
 from clickvault.operators.backup import (
     DEFAULT_BACKUP_SET,
@@ -51,6 +52,7 @@ from clickvault.operators.quality import (
     observe_rules,
     save_rule_counts,
 )
+from clickvault.operators.recommend import recommend_products
 from clickvault.operators.repair import repair_table
 from clickvault.operators.sessions import gap_sessions as _gap_sessions
 from clickvault.plans import gold, journeys, reach, recovery, reports, silver
@@ -778,6 +780,29 @@ def erase_users(
     return counts
 
 
+def export_user_data(spark: SparkSession, tables_dir: str, user_id: str = "USR_1000") -> DataFrame:
+    """Everything stored about one person, unmasked: table_name and the row as a JSON object of texts.
+
+    Repeated rows appear as often as they are stored; NULL columns are left out.  Only the
+    person named may receive the result.
+    """
+
+    def records(name: str) -> DataFrame:
+        rows = read_table(spark, tables_dir, name).where(rows_of_users(name, [user_id]))
+        texts = (
+            (utc_text(F.col(quoted(c))) if kind == "timestamp" else F.col(quoted(c)).cast("string")).alias(c)
+            for c, kind in rows.dtypes
+        )
+        return rows.select(F.lit(name).alias("table_name"), F.to_json(F.struct(*texts)).alias("record"))
+
+    return reduce(DataFrame.unionByName, map(records, (*TABLES_OF_LINES, *TABLES_BY_USER, "product_interactions")))
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products for every user that they have not bought, from all users' views, carts and purchases."""
+    return recommend_products(_bronze(spark, tables_dir), _users(spark, tables_dir))
+
+
 def bronze_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per bronze text column: rows, NULLs, blank values and approximate distinct values."""
     return reports.column_profile(_bronze(spark, tables_dir))
