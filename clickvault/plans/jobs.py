@@ -9,6 +9,7 @@ session's checkpoint root and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Sequence
 from functools import reduce
@@ -26,7 +27,7 @@ from clickvault.functions.masks import (
 from clickvault.functions.masks import mask_failures as _mask_failures
 from clickvault.functions.parse import parse_event_timestamp, type_events
 from clickvault.functions.timeparts import utc_text
-from clickvault.operators import versions
+from clickvault.operators import propensity, versions
 from clickvault.operators.backup import (
     DEFAULT_BACKUP_SET,
     backup_location,
@@ -61,7 +62,7 @@ from clickvault.plans.landing_reports import landing_file_inventory as _inventor
 from clickvault.plans.landing_reports import malformed_landing_lines as _malformed
 from clickvault.plans.landing_reports import schema_drift_by_file as _drift
 from clickvault.plans.medallion import Environment, refresh
-from clickvault.session import FileSystem, new_run_dir, read_table, table_path
+from clickvault.session import FileSystem, new_run_dir, read_table, table_path, written
 from clickvault.sources.landing import LINEAGE, discover_columns, quoted, stream_lines_table, stream_parquet, with_fields
 from clickvault.streaming.pipelines import EventTypeCounts, GoldUserDayStream, SilverStream, silver_stream
 from clickvault.streaming.replicate import ReplicationStreams
@@ -803,6 +804,22 @@ def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend_products(_bronze(spark, tables_dir), _users(spark, tables_dir))
 
 
+PROPENSITY_MOMENT = dt.datetime(2025, 6, 22, tzinfo=dt.timezone.utc)
+
+
+def purchase_propensity(spark: SparkSession, tables_dir: str, moment: dt.datetime = PROPENSITY_MOMENT) -> DataFrame:
+    """Probability of every user to buy in the week from ``moment``, learnt from the weeks before."""
+    return propensity.purchase_propensity(read_table(spark, tables_dir, "product_interactions"), moment)
+
+
+def purchase_propensity_quality(
+    spark: SparkSession, tables_dir: str, moment: dt.datetime = PROPENSITY_MOMENT
+) -> DataFrame:
+    """How well these probabilities foretold the week from ``moment``: order and mean."""
+    scores = written(purchase_propensity(spark, tables_dir, moment), "propensity")
+    return propensity.propensity_quality(scores, read_table(spark, tables_dir, "product_interactions"), moment)
+
+
 def bronze_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per bronze text column: rows, NULLs, blank values and approximate distinct values."""
     return reports.column_profile(_bronze(spark, tables_dir))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -38,6 +38,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/clickvault/{job}/{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` as a table in a new folder of ``job``, for results that several steps read."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a Parquet table ``name`` inside a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
