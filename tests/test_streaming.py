@@ -163,6 +163,15 @@ def test_every_field_becomes_a_column(spark, scratch_dir):
     assert ing.read().select("k1199", "_rescued_data").collect() == [("1199", None)]
 
 
+def test_deliveries_in_several_folders_share_a_checkpoint(spark, scratch_dir):
+    ing = BronzeIngestion(spark, f"{scratch_dir}/bronze", f"{scratch_dir}/ckpt", f"{scratch_dir}/schema.json")
+    for n, folder in enumerate(("first", "second", "second", "first")):
+        if n < 2:
+            _lines(spark, f"{scratch_dir}/{folder}", folder, T0, [json.dumps({"event_id": folder})])
+        ing.run(stream_lines_table(spark, f"{scratch_dir}/{folder}"))
+    assert sorted(r.event_id for r in ing.read().collect()) == ["first", "second"]
+
+
 def test_fixed_schema_rescues_new_fields(spark, scratch_dir):
     lines_path = f"{scratch_dir}/lines"
     _lines(spark, lines_path, "f1", dt.datetime(2025, 6, 1), [json.dumps({"id": 0, "k1": 1, "k2": 2})])
