@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -23,7 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickvault.session import written
+from clickvault.session import new_run_dir, written
 
 WEEKS = 6
 WEEK = dt.timedelta(days=7)
@@ -74,7 +74,10 @@ def purchase_propensity(interactions: DataFrame, moment: dt.datetime) -> DataFra
         return users.select("user_id", F.lit(0.5).alias("probability"))
     names = [c for c in users.columns if c != "user_id"]
     steps = [VectorAssembler(inputCols=names, outputCol="features"), LogisticRegression(regParam=0.01)]
-    scored = Pipeline(stages=steps).fit(examples).transform(users)
+    stored = new_run_dir(users.sparkSession, "propensity")
+    Pipeline(stages=steps).fit(examples).write().save(stored)
+    # A model read back holds no training summary, which would take the whole session along to the tasks.
+    scored = PipelineModel.load(stored).transform(users)
     return scored.select("user_id", vector_to_array("probability")[1].alias("probability"))
 
 

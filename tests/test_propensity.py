@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from clickvault.operators.propensity import propensity_quality, purchase_propensity
@@ -41,6 +42,17 @@ def test_short_histories(spark):
     assert all(r.probability < 0.5 for r in purchase_propensity(never_bought, MOMENT).collect())
 
 
+def observe_something(spark):
+    """Since then the session holds an object that cannot be sent to tasks."""
+    spark.range(1).observe(Observation("rows"), F.count(F.lit(1)).alias("n")).collect()
+
+
+def test_scores_after_an_observation(spark):
+    observe_something(spark)
+    rows = rows_of(spark, (1, "a", "view", -20), (2, "b", "view", -9))
+    assert {r.user_id for r in purchase_propensity(rows, MOMENT).collect()} == {"a", "b"}
+
+
 def test_quality_counts_pairs_with_ties_as_half(spark):
     scores = spark.createDataFrame([("a", 0.9), ("b", 0.5), ("c", 0.5), ("d", 0.1)], "user_id string, probability double")
     week = rows_of(spark, (1, "a", "purchase", 0), (2, "b", "purchase", 6.9), (3, "c", "purchase", 7), (4, "d", "purchase", -1))
