@@ -53,6 +53,12 @@ def test_scores_after_an_observation(spark):
     assert {r.user_id for r in purchase_propensity(rows, MOMENT).collect()} == {"a", "b"}
 
 
+def test_quality_after_an_observation(spark, sf0001):
+    observe_something(spark)
+    found = jobs.purchase_propensity_quality(spark, sf0001).first()
+    assert found.users > 0 and 0 < found.mean_probability < 1
+
+
 def test_quality_counts_pairs_with_ties_as_half(spark):
     scores = spark.createDataFrame([("a", 0.9), ("b", 0.5), ("c", 0.5), ("d", 0.1)], "user_id string, probability double")
     week = rows_of(spark, (1, "a", "purchase", 0), (2, "b", "purchase", 6.9), (3, "c", "purchase", 7), (4, "d", "purchase", -1))
