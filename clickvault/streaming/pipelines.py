@@ -183,7 +183,8 @@ class EventTypeCounts:
         )
 
     def _replace(self, batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(self.result_path)
+        # Not coalesce: one task would then keep the counts of every partition in memory.
+        batch.repartition(1).write.mode("overwrite").parquet(self.result_path)
 
     def run(self, bronze_stream: DataFrame) -> None:
         (

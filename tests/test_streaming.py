@@ -6,11 +6,12 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from clickvault.sources.landing import LINES_SCHEMA, stream_landing_files, stream_lines_table
 from clickvault.streaming.ingest import BronzeIngestion
-from clickvault.streaming.pipelines import SilverStream, silver_stream
+from clickvault.streaming.pipelines import EventTypeCounts, SilverStream, silver_stream
 from helpers import BRONZE_SCHEMA, T0, bronze_row, users
 
 
@@ -137,6 +138,13 @@ def test_running_counts_survive_a_restart(spark, scratch_dir):
     assert got == {("2025-06-01", "view"): 2, ("None", "view"): 1, ("2025-06-02", None): 1}
 
 
+def test_counts_are_computed_in_as_many_tasks_as_before_the_write(spark, scratch_dir):
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "int")
+    batch = spark.range(0, 8, 1, 4).select(task("id").alias("task"))
+    EventTypeCounts(f"{scratch_dir}/counts", f"{scratch_dir}/ckpt")._replace(batch, 0)
+    assert spark.read.parquet(f"{scratch_dir}/counts").distinct().count() == 4
+
+
 def test_stream_enrichment_paths_agree(spark, sf0001, scratch_dir):
     """The broadcast path (few users per batch) and the salted fallback give the same silver."""
     from clickvault.sources.landing import stream_parquet
