@@ -29,6 +29,8 @@ FILE_COLUMN = "_source_file"
 FILE_KEY = "_file_key"
 SIGN = "_sign"
 DIGESTS = "_digests"
+# Up to so many changed landing files are sent to every task by name.
+BROADCAST_FILES = 1_000_000
 
 # The tables backed up by default, with their layer.
 DEFAULT_BACKUP_SET = (
@@ -273,8 +275,10 @@ def sync_backup(spark: SparkSession, source_path: str, backup_path: str) -> dict
     differing = state.where(~F.col("digest").eqNullSafe(F.col("_then"))).checkpoint()
     changed = differing.where("digest IS NOT NULL").select(FILE_KEY)
     removed = [r[FILE_KEY] for r in differing.where("digest IS NULL").select(FILE_KEY).collect()]
-    rewrite = source.withColumn(FILE_KEY, file_key()).join(changed, FILE_KEY, "left_semi")
     n_changed = changed.count()
+    # Rows are shuffled once, for the write, not for the join as well.
+    wanted = F.broadcast(changed) if n_changed <= BROADCAST_FILES else changed
+    rewrite = source.withColumn(FILE_KEY, file_key()).join(wanted, FILE_KEY, "left_semi")
     if n_changed:
         (
             _by_file(rewrite).write.mode("overwrite")
