@@ -10,7 +10,8 @@ Every other comparison of a table with its backup is one aggregation over the un
 of both sides, each row signed +1 (source) or -1 (backup) and grouped by all
 shared columns.  Grouping treats NULL as equal to NULL, the sum of signs is
 the difference in multiplicity, and partial aggregation collapses repeated
-rows before the shuffle.
+rows before the shuffle.  Where only the verdict is asked for, rows are grouped by 128
+bits of hashes of those columns, so the rows themselves are not shuffled.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickvault.session import FileSystem, checkpoint_root
@@ -141,6 +142,13 @@ def shared_columns(source: DataFrame, backup: DataFrame) -> list[str]:
     return [c for c in source.columns if c in set(backup.columns)]
 
 
+def row_hashes(columns: list[str]) -> list[Column]:
+    """Two hashes that together stand for a row's values in ``columns``, NULLs included."""
+    # The hash functions pass over NULL, so each value follows a mark that says whether there is one.
+    values = [part for c in columns for part in (F.col(f"`{c}`").isNull(), F.col(f"`{c}`"))]
+    return [F.xxhash64(F.lit(seed), *values).alias(f"_hash{seed}") for seed in (1, 2)]
+
+
 def multiplicity_diff(source: DataFrame, backup: DataFrame, columns: list[str]) -> DataFrame:
     """Distinct rows whose count differs between the sides, with ``_d`` = source minus backup."""
     return (
@@ -441,7 +449,7 @@ def _compare_copies(copies: list[DataFrame]) -> DataFrame:
     columns = [c for c in copies[0].columns if all(c in other.columns for other in copies)]
     counts = ["source_rows", "backup_rows", "restored_rows"]
     rows = reduce(DataFrame.unionByName, (c.select(*columns, F.lit(n).alias(SIGN)) for c, n in zip(copies, counts)))
-    distinct = rows.groupBy(*columns).agg(*(F.count_if(F.col(SIGN) == n).alias(f"_{n}") for n in counts))
+    distinct = rows.groupBy(*row_hashes(columns)).agg(*(F.count_if(F.col(SIGN) == n).alias(f"_{n}") for n in counts))
     source, *others = (F.col(f"_{n}") for n in counts)
     differing = F.count_if(reduce(lambda a, b: a | b, (source != other for other in others)))
     equal = (differing == 0) & F.lit(same_schema)

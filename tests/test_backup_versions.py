@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -203,3 +204,16 @@ def test_rollback_writes_only_on_request(spark, sf0001, scratch_dir):
         rollback_version(spark, sf0001, 99)
     with pytest.raises(ValueError):
         rollback_timestamp(spark, sf0001, "2020-01-01")
+
+
+def test_copies_are_compared_without_shuffling_their_rows(spark, scratch_dir):
+    path, moved = f"{scratch_dir}/t", f"{scratch_dir}/moved"
+    spark.createDataFrame([("x", None, 1), ("x", None, 1)], "a string, b string, n int").write.parquet(path)
+    spark.createDataFrame([(None, "x", 1), (None, "x", 1)], "a string, b string, n int").write.parquet(moved)
+    same, other = spark.read.parquet(path), spark.read.parquet(moved)
+    equal, different = backup._compare_copies([same, same, same]), backup._compare_copies([same, same, other])
+    assert tuple(equal.first()) == (2, 2, 2, "OK")
+    assert tuple(different.first()) == (2, 2, 2, "FAIL")
+    assert not backup.verify_backup(spark, "t", "l", path, moved).first().content_match
+    shuffles = re.findall(r"hashpartitioning\((.*?), \d+\)", equal._jdf.queryExecution().executedPlan().toString())
+    assert shuffles and all(len(keys.split(", ")) == 2 for keys in shuffles)  # two hashes, not three columns
