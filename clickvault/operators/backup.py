@@ -220,7 +220,10 @@ def verify_backup(
     columns = shared_columns(source, backup)
     union = signed_union(source, backup, columns)
     differing = (
-        union.groupBy(*columns).agg(F.sum(SIGN).alias("_d")).filter(F.col("_d") != 0).select(F.count(F.lit(1)))
+        union.groupBy(*row_hashes(columns))
+        .agg(F.sum(SIGN).alias("_d"))
+        .filter(F.col("_d") != 0)
+        .select(F.count(F.lit(1)))
     )
     counts = union.agg(
         F.count_if(F.col(SIGN) > 0).alias("source_rows"),
