@@ -34,7 +34,7 @@ from clickvault.sources.landing import quoted
 SALT = "_salt"
 SALTS = "_salts"
 # Rows one task handles comfortably; keys with more are salted.
-ROWS_PER_TASK = 2_000_000
+ROWS_PER_TASK = 250_000
 
 
 def _any_null(keys: list[str]):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clickvault.operators.joins import hot_keys, salted_join
+from clickvault.operators.joins import ROWS_PER_TASK, hot_keys, salted_join
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
@@ -26,6 +26,11 @@ def test_hot_keys_are_bounded_by_rows_per_task(spark):
     assert got == {"a": 4, "b": 2}
 
 
+def test_a_key_with_a_million_rows_goes_to_several_tasks(spark):
+    keys = spark.range(1_000_000).selectExpr("'a' AS k")
+    assert hot_keys(keys, "k", ROWS_PER_TASK).first()["_salts"] >= 4
+
+
 def test_salted_join_on_two_keys(spark):
     facts = spark.createDataFrame([("a", 1, i) for i in range(50)] + [("a", 2, 0), (None, 1, 0)], "k string, v int, i int")
     dim = spark.createDataFrame([("a", 1, "x"), ("a", 1, "y"), ("a", 2, "z")], "k string, v int, attr string")
