@@ -10,7 +10,8 @@ listed the files before the step may have to be run again.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,21 +37,39 @@ def rewrite_files(
 ) -> Rewritten:
     """Apply ``change`` to the files of the table at ``path`` that hold a row for which ``matches`` is true.
 
-    ``change`` gets whole files and may drop rows, change values and add columns.
+    ``change`` gets whole files and may drop rows, change values and add columns, each row by itself.
     """
     hit = F.coalesce(matches, F.lit(False))
     table = spark.read.option("mergeSchema", "true").parquet(path)
     per_file = table.groupBy(F.col("_metadata.file_path").alias("file")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(hit).alias("hits")
+        F.count(F.lit(1)).alias("rows"), F.count_if(hit).alias("hits"), F.max("_metadata.file_size").alias("size")
     )
     checkpoint_root(spark)
     per_file = per_file.checkpoint()
     rows, hits = per_file.agg(F.coalesce(F.sum("rows"), F.lit(0)), F.coalesce(F.sum("hits"), F.lit(0))).first()
     # File names only; Spark's own list of the table's files is longer.
-    files = [r.file for r in per_file.where("hits > 0").select("file").collect()]
-    if files:
-        _rewrite(spark, path, files, change)
-    return Rewritten(rows, hits, len(files))
+    found = per_file.where("hits > 0").select("file", "size").collect()
+    if found:
+        with _unsplit_files(spark, max(r.size for r in found)):
+            _rewrite(spark, path, [r.file for r in found], change)
+    return Rewritten(rows, hits, len(found))
+
+
+@contextmanager
+def _unsplit_files(spark: SparkSession, largest: int) -> Iterator[None]:
+    """Meanwhile files of up to ``largest`` bytes are each read by one task, so their rows need no shuffle."""
+    wanted = {"spark.sql.files.maxPartitionBytes": str(largest), "spark.sql.files.minPartitionNum": "1"}
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _rewrite(spark: SparkSession, path: str, files: list[str], change: Callable[[DataFrame], DataFrame]) -> None:
@@ -59,7 +78,7 @@ def _rewrite(spark: SparkSession, path: str, files: list[str], change: Callable[
     given = spark.read.option("mergeSchema", "true").parquet(*files)
     changed = change(given.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")))
     key = F.lower(F.hex(F.xxhash64("_file")))
-    placed = changed.withColumn("_key", key).repartition("_file").sortWithinPartitions("_file", "_row")
+    placed = changed.withColumn("_key", key).sortWithinPartitions("_key", "_row")
     placed.drop("_file", "_row").write.partitionBy("_key").option("maxRecordsPerFile", 0).parquet(staging)
     names = spark.createDataFrame([(f,) for f in files], "_file string").select("_file", key.alias("key"))
     left = set(fs.list_dirs(staging))

@@ -63,3 +63,20 @@ def test_users_vanish_from_every_table_and_layer(spark, scratch_dir):
         assert {r.user_id for r in spark.read.parquet(f"{path.rsplit('/', 1)[0]}/{kept_copy}").collect()} == {"USR_1", "USR_420"}
     again = jobs.erase_users(spark, scratch_dir, layers, [*jobs.ERASED_USERS, "USR_42"])
     assert {r.rows_erased for r in again.collect()} == {0}
+
+
+def test_rows_of_large_files_keep_their_order(spark, scratch_dir):
+    spark.range(300_000).selectExpr("id", "id % 1000 AS user").repartitionByRange(3, "id").sortWithinPartitions("id").write.parquet(scratch_dir)
+    files = set(spark.read.parquet(scratch_dir).inputFiles())
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert erase_rows(spark, scratch_dir, F.col("user") == 7).files_rewritten == 3
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "64k"
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    left = spark.read.parquet(scratch_dir)
+    assert set(left.inputFiles()) == files and left.count() == 299_700
+    for file in files:
+        ids = [r.id for r in spark.read.parquet(file).coalesce(1).collect()]
+        assert ids == sorted(ids)

@@ -7,7 +7,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from clickvault.operators.dedup import dedup_first_arrival
+from clickvault.operators import dedup
+from clickvault.operators.dedup import bronze_arrival_order, dedup_first_arrival, keep_first, keep_first_stored
 from clickvault.operators.quality import SILVER_RULES, all_pass, expectation_report
 from clickvault.plans import gold, reports
 from clickvault.plans.silver import silver_batch, silver_candidates
@@ -135,3 +136,18 @@ def test_silver_job_records_rule_counts(spark, sf0001):
     assert set(counts) == {r.name for r in SILVER_RULES}
     rows = {r["passed"] + r["failed"] for r in counts.values()}
     assert len(rows) == 1 and rows.pop() >= out.count()
+
+
+def test_only_repeated_keys_are_compared(spark, monkeypatch):
+    rows = [bronze_row(k, e, qty=str(k)) for k, e in enumerate(["a", "b", "a", None, None, "", "c", "", "a"], 1)]
+    stored = bronze(spark, rows).withColumn("odd.name", F.lit(1))
+    found = keep_first_stored(stored, ["event_id"], bronze_arrival_order())
+    want = {("a", "1"), ("b", "2"), (None, "4"), ("", "6"), ("c", "7")}
+    assert found.columns == stored.columns
+    assert found.count() == 5 and {(r.event_id, r.quantity) for r in found.collect()} == want
+    compared = []
+    monkeypatch.setattr(dedup, "keep_first", lambda df, *more: compared.append(df.count()) or keep_first(df, *more))
+    dedup.keep_first_stored(stored, ["event_id"], bronze_arrival_order())
+    monkeypatch.setattr(dedup, "BROADCAST_KEYS", 2)
+    assert dedup.keep_first_stored(stored, ["event_id"], bronze_arrival_order()).count() == 5
+    assert compared == [7, 9]
