@@ -1,11 +1,14 @@
 """Backups of Parquet tables: create, verify, diff, sync, restore and list.
 
 A backup lives at ``<backup_root>/<layer>/<table>``.  Tables that carry the
-landing file (``_source_file``) are backed up partitioned by a short hash of
-that path (``_file_key``), so a sync rewrites only the partitions of files
-whose rows changed and removes those of files the source no longer has.
-
-A sync compares one digest per landing file; those of the backup are kept with it.
+landing file (``_source_file``) are backed up in folders (``_file_key``) that many
+landing files share, so the time a backup takes follows its rows, not the number of
+landing files.
+
+A sync compares one digest per landing file; those of the backup are kept with it,
+together with the folder that holds the file's rows.  Rows of changed files are written
+to new folders, and readers pass over the rows that these replace, so a sync rewrites no
+landing file that is unchanged.
 Every other comparison of a table with its backup is one aggregation over the union
 of both sides, each row signed +1 (source) or -1 (backup) and grouped by all
 shared columns.  Grouping treats NULL as equal to NULL, the sum of signs is
@@ -28,6 +31,9 @@ from clickvault.session import FileSystem, checkpoint_root
 
 FILE_COLUMN = "_source_file"
 FILE_KEY = "_file_key"
+# All landing files written at once share so many folders; Spark splits large folders into several files.
+FOLDERS = 64
+FOLDER = "_folder"
 SIGN = "_sign"
 DIGESTS = "_digests"
 # Up to so many changed landing files are sent to every task by name.
@@ -48,25 +54,46 @@ def backup_location(backup_root: str, layer: str, table: str) -> str:
 
 
 def file_key(column: str = FILE_COLUMN):
-    """Short, path-safe partition key for a landing file path."""
-    return F.lower(F.hex(F.xxhash64(F.col(column))))
+    """Short, path-safe partition key for a landing file path, shared by many of them."""
+    return F.lower(F.hex(F.pmod(F.xxhash64(F.col(column)), F.lit(FOLDERS))))
 
 
 def read_backup(spark: SparkSession, path: str) -> DataFrame:
-    """A backup as a table: schemas of all partitions merged, partition key dropped."""
-    df = spark.read.option("mergeSchema", "true").parquet(path)
-    return df.drop(FILE_KEY)
+    """A backup as a table: schemas of all partitions merged, without replaced rows and partition key."""
+    rows = _stored_rows(spark, path)
+    digests = read_digests(spark, path)
+    if digests is not None:
+        rows = _rows_of_files(rows, digests, FOLDER)
+    return rows.drop(FOLDER)
+
+
+def _stored_rows(spark: SparkSession, path: str) -> DataFrame:
+    """All rows in a backup's folders, replaced ones too, each with the name of its folder."""
+    rows = spark.read.option("mergeSchema", "true").parquet(path)
+    # Taken from the path: as a column, Spark would read a name of digits as a number.
+    folder = F.regexp_extract("_metadata.file_path", f"/{FILE_KEY}=([^/]+)/", 1)
+    return rows.withColumn(FOLDER, folder).drop(FILE_KEY)
 
 
-def _by_file(df: DataFrame) -> DataFrame:
-    """Rows of a landing file brought together, so each has few files; large ones are split again."""
-    return df.hint("rebalance", FILE_KEY)
+def _rows_of_files(rows: DataFrame, files: DataFrame, *also: str) -> DataFrame:
+    """The rows whose landing file is in ``files``, with equal values in the columns ``also``."""
+    keys = (FILE_COLUMN, *also)
+    wanted = files.select(*(F.col(k).alias(f"_wanted{k}") for k in keys))
+    # The files are few beside the rows, which then need no shuffle.
+    wanted = F.broadcast(wanted) if files.count() <= BROADCAST_FILES else wanted
+    equal = (F.col(k).eqNullSafe(F.col(f"_wanted{k}")) for k in keys)
+    return rows.join(wanted, reduce(lambda a, b: a & b, equal), "left_semi")
 
 
-def write_backup(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write rows in the backup layout (partitioned by file key when possible)."""
+def write_backup(df: DataFrame, path: str, mode: str = "errorifexists", run: str = "") -> None:
+    """Write rows in the backup layout (partitioned by file key when possible).
+
+    The names of the folders end in ``run``, which sets them apart from those already there.
+    """
     if FILE_COLUMN in df.columns:
-        _by_file(df.withColumn(FILE_KEY, file_key())).write.mode(mode).partitionBy(FILE_KEY).parquet(path)
+        keyed = df.withColumn(FILE_KEY, F.concat(file_key(), F.lit(run)))
+        # Each folder gets few files: its rows are brought together, and split again where they are many.
+        keyed.hint("rebalance", FILE_KEY).write.mode(mode).partitionBy(FILE_KEY).parquet(path)
     else:
         df.write.mode(mode).parquet(path)
 
@@ -75,31 +102,37 @@ def file_digests(df: DataFrame) -> DataFrame:
     """One digest per landing file: its number of rows and two sums of row hashes.
 
     The order of rows and columns makes no difference, nor do columns without values, so a
-    column that the table gained later changes only the files that use it.
+    column that the table gained later changes only the files that use it.  Rows read from a
+    backup's folders also give the folder of each file.
     """
+    columns = [c for c in df.columns if c != FOLDER]
+    folder = [F.max(FOLDER).alias(FOLDER)] if FOLDER in df.columns else []
 
     def row_hash(seed: int):
-        values = (F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(F.lit(c), f"`{c}`")).otherwise(0) for c in df.columns)
+        values = (F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(F.lit(c), f"`{c}`")).otherwise(0) for c in columns)
         # Hashed once more: a sum of plain combinations could not tell which values stand together.
         mixed = F.xxhash64(F.lit(seed), reduce(lambda a, b: a.bitwiseXOR(b), values))
         return F.sum(mixed.cast("decimal(20,0)"))
 
     digest = F.struct(F.count(F.lit(1)).alias("rows"), row_hash(1).alias("a"), row_hash(2).alias("b"))
-    return df.groupBy(FILE_COLUMN).agg(digest.alias("digest"))
+    return df.groupBy(FILE_COLUMN).agg(digest.alias("digest"), *folder)
 
 
 def save_digests(digests: DataFrame, backup_path: str) -> None:
-    """Keep the digests of a backup's files in a hidden folder beside its rows."""
+    """Keep the digests and folders of a backup's files in a hidden folder beside its rows."""
     folder = f"{backup_path.rstrip('/')}/{DIGESTS}"
     latest = max(map(int, FileSystem(digests.sparkSession).list_dirs(folder)), default=-1)
     digests.coalesce(1).write.parquet(f"{folder}/{latest + 1}")
 
 
 def read_digests(spark: SparkSession, backup_path: str) -> DataFrame | None:
-    """The digests stored last, None if a backup has none."""
+    """The digests stored last, None if a backup has none or they do not name the files' folders."""
     fs, folder = FileSystem(spark), f"{backup_path.rstrip('/')}/{DIGESTS}"
+    if not fs.is_dir(backup_path):
+        return None
     complete = [n for n in map(int, fs.list_dirs(folder)) if fs.exists(f"{folder}/{n}/_SUCCESS")]
-    return spark.read.parquet(f"{folder}/{max(complete)}") if complete else None
+    digests = spark.read.parquet(f"{folder}/{max(complete)}") if complete else None
+    return digests if digests is not None and FOLDER in digests.columns else None
 
 
 @dataclass
@@ -253,19 +286,19 @@ def sync_backup(spark: SparkSession, source_path: str, backup_path: str) -> dict
     Creates the backup when absent.  Otherwise the files whose rows differ (or
     that only one side has) are found by comparing digests: those of the source are
     computed, those of the backup were stored by the last sync, so the backup's rows are
-    not read (``verify_backup`` does read them).  Partitions
-    of changed and new files are replaced through a dynamic partition
-    overwrite, partitions of files gone from the source are moved into the
-    hidden ``_retired/<run>`` folder of the backup (readers skip it; nothing is
-    deleted), and the backup's schema grows to the source's.  A second run finds no difference
-    and writes nothing.  Tables without ``_source_file`` are overwritten whole.
+    not read (``verify_backup`` does read them).  Rows of changed and new files are written to
+    new folders.  They count, and the rows they replace no longer do, once the new digests are
+    stored; a sync that stops before changes nothing for readers.  Folders without a
+    row that counts are then moved into the hidden ``_retired/<run>`` folder of the backup
+    (nothing is deleted).  The backup's schema grows to the source's.  A second run finds no
+    difference and writes nothing.  Tables without ``_source_file`` are overwritten whole.
     """
     fs = FileSystem(spark)
     source = spark.read.parquet(source_path)
     if not fs.is_table(backup_path):
         write_backup(source, backup_path)
         if FILE_COLUMN in source.columns:
-            save_digests(file_digests(source), backup_path)
+            save_digests(file_digests(source).withColumn(FOLDER, file_key()), backup_path)
         return {"action": "created", "rewritten": None, "removed": 0}
     if FILE_COLUMN not in source.columns:
         backup = read_backup(spark, backup_path)
@@ -277,36 +310,36 @@ def sync_backup(spark: SparkSession, source_path: str, backup_path: str) -> dict
 
     checkpoint_root(spark)
     now = file_digests(source).checkpoint()
-    then = read_digests(spark, backup_path)
-    if then is None:
-        then = file_digests(read_backup(spark, backup_path))
-    state = now.select(file_key().alias(FILE_KEY), "digest").join(
-        then.select(file_key().alias(FILE_KEY), F.col("digest").alias("_then")), FILE_KEY, "full"
+    if read_digests(spark, backup_path) is None:
+        save_digests(file_digests(_stored_rows(spark, backup_path)), backup_path)
+    then = read_digests(spark, backup_path).select(F.col(FILE_COLUMN).alias("_file"), F.col("digest").alias("_then"), FOLDER)
+    run = uuid.uuid4().hex
+    differs = ~F.col("digest").eqNullSafe(F.col("_then"))
+    state = (
+        now.join(then, F.col(FILE_COLUMN).eqNullSafe(F.col("_file")), "full")
+        .withColumn("_differs", differs)
+        .withColumn(FOLDER, F.when(differs, F.concat(file_key(), F.lit(f"-{run}"))).otherwise(F.col(FOLDER)))
+        .checkpoint()
     )
-    differing = state.where(~F.col("digest").eqNullSafe(F.col("_then"))).checkpoint()
-    changed = differing.where("digest IS NOT NULL").select(FILE_KEY)
-    removed = [r[FILE_KEY] for r in differing.where("digest IS NULL").select(FILE_KEY).collect()]
-    n_changed = changed.count()
-    # Rows are shuffled once, for the write, not for the join as well.
-    wanted = F.broadcast(changed) if n_changed <= BROADCAST_FILES else changed
-    rewrite = source.withColumn(FILE_KEY, file_key()).join(wanted, FILE_KEY, "left_semi")
+    kept = state.where("digest IS NOT NULL")
+    changed = kept.where("_differs")
+    n_changed, n_removed = changed.count(), state.where("digest IS NULL").count()
     if n_changed:
-        (
-            _by_file(rewrite).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(FILE_KEY)
-            .parquet(backup_path)
-        )
-    if removed:
-        retired = f"{backup_path.rstrip('/')}/_retired/{uuid.uuid4().hex}"
-        fs.mkdirs(retired)
-        for key in removed:
-            name = f"{FILE_KEY}={key}"
-            if fs.exists(f"{backup_path.rstrip('/')}/{name}"):  # a stopped run may have moved it
-                fs.rename(f"{backup_path.rstrip('/')}/{name}", f"{retired}/{name}")
-    if n_changed or removed or not fs.list_dirs(f"{backup_path.rstrip('/')}/{DIGESTS}"):
-        save_digests(now, backup_path)
-    return {"action": "synced", "rewritten": n_changed, "removed": len(removed)}
+        write_backup(_rows_of_files(source, changed), backup_path, mode="append", run=f"-{run}")
+    if n_changed or n_removed:
+        save_digests(kept.select(FILE_COLUMN, "digest", FOLDER), backup_path)
+    _retire_folders(fs, backup_path, {r[FOLDER] for r in kept.select(FOLDER).distinct().collect()}, run)
+    return {"action": "synced", "rewritten": n_changed, "removed": n_removed}
+
+
+def _retire_folders(fs: FileSystem, backup_path: str, used: set[str], run: str) -> None:
+    """Move a backup's folders that are not in ``used`` out of the way of readers."""
+    base = backup_path.rstrip("/")
+    unused = [n for n in fs.list_dirs(base) if n.startswith(f"{FILE_KEY}=") and n.split("=", 1)[1] not in used]
+    if unused:
+        fs.mkdirs(f"{base}/_retired/{run}")
+    for name in unused:
+        fs.rename(f"{base}/{name}", f"{base}/_retired/{run}/{name}")
 
 
 def restore_table(spark: SparkSession, table_path: str, backup_path: str) -> str:

@@ -217,3 +217,31 @@ def test_copies_are_compared_without_shuffling_their_rows(spark, scratch_dir):
     assert not backup.verify_backup(spark, "t", "l", path, moved).first().content_match
     shuffles = re.findall(r"hashpartitioning\((.*?), \d+\)", equal._jdf.queryExecution().executedPlan().toString())
     assert shuffles and all(len(keys.split(", ")) == 2 for keys in shuffles)  # two hashes, not three columns
+
+
+def test_a_backup_of_many_landing_files_has_few_folders(spark, scratch_dir):
+    src, root = f"{scratch_dir}/src", f"{scratch_dir}/backups"
+    rows = [bronze_row(k % 5, f"E{k}", file=f"f{k // 2}") for k in range(1000)]
+    _table(spark, src, [*rows, rows[0]])
+    backup.create_backup(spark, "t", "bronze", src, root)
+    bk = backup.backup_location(root, "bronze", "t")
+    created = _files_by_partition(spark, bk)
+    assert len(created) <= backup.FOLDERS
+
+    # One landing file changes, one goes; the others share folders with them and are not written again.
+    changed = [r for r in [*rows, rows[0]] if r[12] != "f7"]
+    changed[4] = (*changed[4][:7], "77.00", *changed[4][8:])
+    _table(spark, src, changed)
+    assert backup.sync_backup(spark, src, bk) == {"action": "synced", "rewritten": 1, "removed": 1}
+    synced = _files_by_partition(spark, bk)
+    (added,) = synced.keys() - created.keys()
+    assert {k: v for k, v in synced.items() if k != added} == created
+    assert spark.read.parquet(f"{bk}/{added}").count() == 2
+    assert backup.verify_backup(spark, "t", "bronze", src, bk).first().content_match
+    assert backup.sync_backup(spark, src, bk) == {"action": "synced", "rewritten": 0, "removed": 0}
+
+    # A sync that stopped before it stored its digests leaves rows that do not count.
+    backup.write_backup(spark.read.parquet(src).limit(5), bk, mode="append", run="-stopped")
+    assert backup.verify_backup(spark, "t", "bronze", src, bk).first().content_match
+    assert backup.restore_table(spark, f"{scratch_dir}/restored", bk) == "OK"
+    assert spark.read.parquet(f"{scratch_dir}/restored").count() == len(changed)
