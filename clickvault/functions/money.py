@@ -36,9 +36,14 @@ def price_total(price: Column, quantity: Column | None = None) -> Column:
     if quantity is not None:
         times, amount = quantity.cast("decimal(10,0)"), price * quantity
     small = F.abs(amount) < 1e9
-    fine = _cut(F.sum(F.when(small, times * price.try_cast(_SMALL_PRICE))), 8).cast("decimal(30,8)")
+    fine = F.sum(F.when(small, times * price.try_cast(_SMALL_PRICE)))
     large = F.sum(F.when(~small, times * price.try_cast(PRICE))).cast("decimal(36,8)")
-    return _cut(F.coalesce(fine + large, fine, large), 6).cast(_WORK)
+    below, above = (
+        F.coalesce(part.cast("decimal(30,8)") + large, part.cast("decimal(30,8)"), large)
+        for part in (F.floor(fine, F.lit(8)), F.ceil(fine, F.lit(8)))
+    )
+    # The small amounts may have another sign than the whole sum, which is what is cut towards zero.
+    return _cut(F.when(below < 0, above).otherwise(below), 6).cast(_WORK)
 
 
 def _cut(value: Column, places: int) -> Column:

@@ -145,3 +145,10 @@ def test_prices_are_rounded_once(spark, groups):
             spend = sum(Decimal(repr(p)) * q for p, q in items)
             want = [x.quantize(Decimal("0.01"), ROUND_HALF_UP) for x in (mean, spend)]
         assert list(got[g]) == want
+
+
+def test_small_amounts_against_the_sign_of_the_total(spark):
+    rows = [(g, sign * p) for g, sign in enumerate((1, -1)) for p in (0.0049999999, -9999.0, 1e9)]
+    totals = spark.createDataFrame(rows, "g int, p double").groupBy("g").agg(F.round(price_total(F.col("p")), 2).alias("s"))
+    # 999990001.0049999999 is a hair below half a cent
+    assert {r.g: r.s for r in totals.collect()} == {0: Decimal("999990001.00"), 1: Decimal("-999990001.00")}
